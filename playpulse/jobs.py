@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playpulse.plans import core, reports
+from playpulse.plans import core, diagnostics, quality, reports, warehouse
 from playpulse.plans.core import DEFAULT_AS_OF
 from playpulse.plans.staging import Staging
+from playpulse.sources.publish import register_raw_tables, store_failures
 from playpulse.sources.tables import RawTables
 
 
@@ -121,3 +122,177 @@ def retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retention_by_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = _staging(spark, tables_dir)
     return reports.retention_by_membership(st.players, st.sessions)
+
+
+# -- shared inputs ---------------------------------------------------------------
+
+
+def _raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    raw = RawTables(spark, tables_dir)
+    return {"raw_players": raw.players, "raw_sessions": raw.sessions, "raw_game_events": raw.events}
+
+
+def _staged(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    st = _staging(spark, tables_dir)
+    return {"stg_players": st.players, "stg_sessions": st.sessions, "stg_game_events": st.events}
+
+
+def _marts(spark: SparkSession, tables_dir: str, materialize: bool = False) -> dict[str, DataFrame]:
+    """The six marts over one set of raw tables.
+
+    With ``materialize`` each mart is checkpointed to the cluster's checkpoint
+    folder once, so jobs that read a mart several times do not recompute it.
+    """
+    from playpulse.config import checkpoint_root
+    from playpulse.plans.warehouse import MARTS, build_mart
+
+    staging = _staged(spark, tables_dir)
+    marts = {name: build_mart(name, staging, DEFAULT_AS_OF) for name in MARTS}
+    if materialize:
+        checkpoint_root(spark)
+        marts = {name: df.checkpoint(eager=True) for name, df in marts.items()}
+    return marts
+
+
+# -- quality checks ------------------------------------------------------------------
+
+
+def source_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.source_checks(_raw(spark, tables_dir))
+
+
+def staging_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.staging_checks(_staged(spark, tables_dir))
+
+
+def mart_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.mart_checks(_marts(spark, tables_dir, materialize=True))
+
+
+def overlapping_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overlapping raw session pairs, stored as the failures table ``audit.sessions_no_overlap``."""
+    pairs = quality.overlapping_sessions(_raw(spark, tables_dir)["raw_sessions"])
+    location = store_failures(pairs, f"audit.{quality.OVERLAP_CHECK_KIND}")
+    return spark.read.parquet(location)
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All 122 checks; the overlap pairs are stored as a failures table first."""
+    pairs = overlapping_sessions(spark, tables_dir)
+    return quality.quality_report(
+        _raw(spark, tables_dir), _staged(spark, tables_dir), _marts(spark, tables_dir, materialize=True), pairs
+    )
+
+
+# -- warehouse refreshes ---------------------------------------------------------------
+
+
+def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.refresh_warehouse(spark, tables_dir, DEFAULT_AS_OF)
+
+
+def run_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.run_warehouse(spark, tables_dir, DEFAULT_AS_OF)
+
+
+def refresh_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    register_raw_tables(spark, tables_dir)
+    return warehouse.refresh_staging(spark)
+
+
+def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the marts from the staging views that already exist (it fails when they do not)."""
+    register_raw_tables(spark, tables_dir)
+    return warehouse.refresh_marts(spark, as_of=DEFAULT_AS_OF)
+
+
+# -- diagnostics -------------------------------------------------------------------------
+
+
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw, st = _raw(spark, tables_dir), _staged(spark, tables_dir)
+    return diagnostics.duplicate_keys(
+        {
+            "raw_players": (raw["raw_players"], "player_id"),
+            "stg_players": (st["stg_players"], "player_id"),
+            "raw_sessions": (raw["raw_sessions"], "session_id"),
+            "stg_sessions": (st["stg_sessions"], "session_id"),
+            "raw_game_events": (raw["raw_game_events"], "event_id"),
+            "stg_game_events": (st["stg_game_events"], "event_id"),
+        }
+    )
+
+
+def orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw, st = _raw(spark, tables_dir), _staged(spark, tables_dir)
+    return diagnostics.orphan_rows(
+        {
+            "raw_sessions": (raw["raw_sessions"], "session_id", raw["raw_players"]),
+            "raw_game_events": (raw["raw_game_events"], "event_id", raw["raw_players"]),
+            "stg_sessions": (st["stg_sessions"], "session_id", st["stg_players"]),
+            "stg_game_events": (st["stg_game_events"], "event_id", st["stg_players"]),
+        }
+    )
+
+
+def unaccepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.unaccepted_values(diagnostics.category_columns(_raw(spark, tables_dir), _staged(spark, tables_dir)))
+
+
+def unparseable_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.unparseable_times(_raw(spark, tables_dir))
+
+
+def report_grain_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = _staging(spark, tables_dir)
+    return diagnostics.report_grain_duplicates(
+        {
+            "daily_active_players": reports.daily_active_players(st.sessions, st.players),
+            "funnel_sessions": reports.funnel_sessions(st.sessions, st.events, st.players),
+            "retention": reports.retention(st.players, st.sessions),
+        }
+    )
+
+
+def raw_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    raw["raw_event_files"] = RawTables(spark, tables_dir).event_files
+    return diagnostics.raw_table_profile(raw)
+
+
+def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.column_null_profile(_raw(spark, tables_dir))
+
+
+def conflicting_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.conflicting_duplicates(_raw(spark, tables_dir))
+
+
+def player_platform_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.player_platform_days(_staging(spark, tables_dir).sessions)
+
+
+def sessions_before_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = _staging(spark, tables_dir)
+    return diagnostics.sessions_before_first_seen(st.sessions, st.players)
+
+
+def heaviest_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = _staging(spark, tables_dir)
+    return diagnostics.heaviest_players(st.events, st.sessions, st.players)
+
+
+def daily_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.daily_event_counts(_staging(spark, tables_dir).events)
+
+
+def daily_version_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.daily_version_activity(_staging(spark, tables_dir).events)
+
+
+def play_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.play_spans(_staging(spark, tables_dir).sessions)
+
+
+def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.mart_reconciliation(_marts(spark, tables_dir, materialize=True), _staging(spark, tables_dir).events)
