@@ -210,7 +210,10 @@ def merge_intervals(
     prev_end = F.greatest("prev_local_end", "prev_bucket_end")
     flagged = flagged.withColumn("starts_span", F.when(prev_end.isNull() | (F.col("s") > prev_end), 1).otherwise(0))
 
-    running = Window.partitionBy("k", "b").orderBy("s", "e").rowsBetween(Window.unboundedPreceding, 0)
+    # Rows sharing a start always share a span and at most one of them is
+    # flagged, so summing over the whole peer group (a RANGE frame) numbers
+    # them alike whatever order the sort gives ties.
+    running = Window.partitionBy("k", "b").orderBy("s").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = flagged.withColumn("local_spans", F.sum("starts_span").over(running))
     bucket_spans = (
         flagged.groupBy("k", "b")
