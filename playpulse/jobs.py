@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playpulse.plans import core, diagnostics, quality, reports, warehouse
+from playpulse.plans import core, diagnostics, landing, payloads, quality, reports, warehouse
 from playpulse.plans.core import DEFAULT_AS_OF
 from playpulse.plans.staging import Staging
-from playpulse.sources.publish import register_raw_tables, store_failures
+from playpulse.sources.publish import publish_table, register_raw_tables, store_failures
 from playpulse.sources.tables import RawTables
 
 
@@ -296,3 +296,60 @@ def play_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.mart_reconciliation(_marts(spark, tables_dir, materialize=True), _staging(spark, tables_dir).events)
+
+
+# -- payloads ------------------------------------------------------------------------------
+
+
+def invalid_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.invalid_payloads(RawTables(spark, tables_dir).events)
+
+
+def payload_key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.payload_key_coverage(_staging(spark, tables_dir).events)
+
+
+def payload_typed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.payload_typed_events(_staging(spark, tables_dir).events)
+
+
+# -- landed files ---------------------------------------------------------------------------
+
+LANDED_TABLE = "landing.landed_game_events"
+QUARANTINE_TABLE = "landing.event_file_quarantine"
+
+
+def ingest_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines read into raw event rows (stored as ``landing.landed_game_events``).
+
+    Rejected lines are stored as ``landing.event_file_quarantine``.  Each run
+    rereads every line once and replaces both tables, so reading a file
+    again adds nothing.
+    """
+    files = RawTables(spark, tables_dir).event_files
+    publish_table(landing.event_file_quarantine(files), QUARANTINE_TABLE)
+    publish_table(landing.ingest_event_files(files), LANDED_TABLE)
+    return spark.table(LANDED_TABLE)
+
+
+def event_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = RawTables(spark, tables_dir).event_files
+    publish_table(landing.event_file_quarantine(files), QUARANTINE_TABLE)
+    return spark.table(QUARANTINE_TABLE)
+
+
+def landed_event_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.landed_event_lateness(landing.ingest_event_files(RawTables(spark, tables_dir).event_files))
+
+
+def merge_landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert landed events into the catalog's raw event table and return the merged table.
+
+    The raw tables of ``tables_dir`` are registered first, so each run merges
+    the same files into the same starting table and ends in the same result.
+    """
+    register_raw_tables(spark, tables_dir)
+    landed = ingest_event_files(spark, tables_dir)
+    merged = landing.merge_landed_events(spark.table("raw.raw_game_events"), landed)
+    publish_table(merged, "raw.raw_game_events")
+    return spark.table("raw.raw_game_events")
