@@ -19,7 +19,7 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "playpulse", extra: dict | None = None) -> SparkSession:
+def local_session(cores: int | str = 8, shuffle_partitions: int = 8, app: str = "playpulse", extra: dict | None = None) -> SparkSession:
     """A local session for development and tests, with the UI off."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # An ISO 8601 date-time: date, a space or T, hh:mm:ss, an optional fraction of
 # up to six digits and an optional Z or +hh:mm / -hh:mm suffix.
-ISO_DATETIME_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+# The pattern ends in \z, the very end of the text: Java's $ also matches before a final newline.
+ISO_DATETIME_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\\z"
 # The zone suffix that is dropped, keeping the wall-clock time.
 ZONE_SUFFIX_PATTERN = "(Z|[+-][0-9]{2}:[0-9]{2})$"
 
@@ -22,8 +23,9 @@ def parse_timestamp_sql(column: str) -> str:
     The text must match the ISO shape and name a real calendar date and time;
     a zone suffix is removed, not applied.
     """
+    pattern = ISO_DATETIME_PATTERN.replace("\\", "\\\\")
     return (
-        f"CASE WHEN {column} RLIKE '{ISO_DATETIME_PATTERN}' "
+        f"CASE WHEN {column} RLIKE '{pattern}' "
         f"THEN try_cast(regexp_replace({column}, '{ZONE_SUFFIX_PATTERN}', '') AS TIMESTAMP_NTZ) END"
     )
 
