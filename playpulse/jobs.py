@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playpulse.plans import core, diagnostics, landing, payloads, quality, reports, warehouse
+from playpulse.plans import approximate, core, diagnostics, incremental, landing, payloads, quality, reports, warehouse
 from playpulse.plans.core import DEFAULT_AS_OF
 from playpulse.plans.staging import Staging
 from playpulse.sources.publish import publish_table, register_raw_tables, store_failures
@@ -353,3 +353,71 @@ def merge_landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = landing.merge_landed_events(spark.table("raw.raw_game_events"), landed)
     publish_table(merged, "raw.raw_game_events")
     return spark.table("raw.raw_game_events")
+
+
+# -- approximate reports ------------------------------------------------------------------------
+
+
+def approx_daily_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = _staging(spark, tables_dir)
+    return approximate.approx_daily_active_players(st.sessions, st.players)
+
+
+def approx_session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_session_duration_quantiles(_staging(spark, tables_dir).sessions)
+
+
+def approx_cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = _staging(spark, tables_dir)
+    return approximate.approx_cohort_activity(st.players, st.sessions)
+
+
+def approx_top_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_top_players(_staging(spark, tables_dir).events)
+
+
+# -- incremental facts after a landed-file merge -------------------------------------------------
+
+LIVE = "live"
+
+
+def _merge_inputs(spark: SparkSession, tables_dir: str):
+    raw = RawTables(spark, tables_dir)
+    landed = landing.ingest_event_files(raw.event_files)
+    merged = landing.merge_landed_events(raw.events, landed)
+    return raw, landed, merged
+
+
+def _contract_columns(spark: SparkSession, name: str) -> DataFrame:
+    table = spark.table(name)
+    return table.select(*[c for c in table.columns if c != incremental.PART])
+
+
+def incremental_fct_game_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the event fact over the raw events, then update it in place after the landed merge."""
+    raw, landed, merged = _merge_inputs(spark, tables_dir)
+    st = _staging(spark, tables_dir)
+    name = f"{LIVE}.fct_game_events"
+    incremental.store_event_fact(core.fct_game_events(st.events, st.sessions, st.players), name)
+    incremental.update_event_fact(name, merged, landing.changed_event_ids(landed), st.sessions, st.players)
+    return _contract_columns(spark, name)
+
+
+def incremental_fct_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the session fact over the raw events, then update the sessions the landed merge touches."""
+    raw, landed, merged = _merge_inputs(spark, tables_dir)
+    st = _staging(spark, tables_dir)
+    name = f"{LIVE}.fct_sessions"
+    incremental.store_session_fact(core.fct_sessions(st.sessions, st.players, st.events), name)
+    incremental.update_session_fact(name, raw.events, merged, landing.changed_event_ids(landed), st.sessions, st.players)
+    return _contract_columns(spark, name)
+
+
+def incremental_funnel_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the funnel over the raw events, then recompute the slices the landed merge touches."""
+    raw, landed, merged = _merge_inputs(spark, tables_dir)
+    st = _staging(spark, tables_dir)
+    name = f"{LIVE}.funnel_sessions"
+    incremental.store_funnel(reports.funnel_sessions(st.sessions, st.events, st.players), name)
+    incremental.update_funnel(name, raw.events, merged, landing.changed_event_ids(landed), st.sessions, st.players)
+    return _contract_columns(spark, name)

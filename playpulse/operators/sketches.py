@@ -1,0 +1,67 @@
+"""Heavy hitters in one pass: Misra-Gries summaries per partition, merged by key.
+
+Each task keeps at most ``k`` counters over its rows.  A batch is counted
+exactly, added to the counters, and when more than ``k`` remain every counter
+is lowered by the (k+1)-th largest value and the non-positive ones dropped.
+The summaries then merge by summing counts per key.  Every estimate is at
+most the true count and at most N/(k+1) below it, N being all rows, so a key
+holding a share s of the rows has an estimate of at least (s - 1/(k+1)) N.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Ship this module's code with the task so Python workers need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SUMMARY_SCHEMA = "key string, estimate long, rows long"
+
+
+def _prune(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    lowered = counts - cut
+    return lowered[lowered > 0]
+
+
+def _summaries(k: int):
+    def summarize(batches):
+        counts = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            keys = batch["key"]
+            rows += len(keys)
+            counts = counts.add(keys.value_counts(), fill_value=0).astype("int64")
+            counts = _prune(counts, k)
+        out = pd.DataFrame({"key": counts.index.astype(object), "estimate": counts.values.astype("int64"), "rows": 0})
+        total = pd.DataFrame({"key": [None], "estimate": [0], "rows": [rows]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    return summarize
+
+
+def heavy_hitters(keys: DataFrame, key: str, min_share: float, error: float) -> DataFrame:
+    """Keys holding at least ``min_share`` of the non-NULL rows, with estimated counts.
+
+    Guarantees: every key with share >= ``min_share`` is returned, no key with
+    share < ``min_share - error`` is, and each estimate is within ``error``·N
+    below the true count.  Output: key, estimated count.
+    """
+    k = int(1 / error)
+    summaries = keys.select(F.col(key).cast("string").alias("key")).where(F.col("key").isNotNull()).mapInPandas(
+        _summaries(k), SUMMARY_SCHEMA
+    )
+    merged = summaries.groupBy("key").agg(F.sum("estimate").alias("estimate"), F.sum("rows").alias("rows"))
+    total = merged.where(F.col("key").isNull()).select(F.col("rows").alias("_n"), F.lit(0).alias("_j"))
+    candidates = merged.where(F.col("key").isNotNull()).withColumn("_j", F.lit(0))
+    # The total is a single row, so broadcasting it is bounded.
+    flagged = candidates.join(F.broadcast(total), "_j")
+    threshold = (F.lit(min_share) - F.lit(error)) * F.col("_n")
+    return flagged.where(F.col("estimate") >= threshold).select(F.col("key").alias(key), F.col("estimate").alias("estimated_count"))

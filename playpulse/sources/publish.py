@@ -10,7 +10,10 @@ retention policy to expire.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playpulse.config import run_id, warehouse_root
@@ -97,3 +100,96 @@ def register_raw_tables(spark: SparkSession, tables_dir: str, namespace: str = "
     ensure_namespace(spark, namespace)
     for name in names or ["raw_players", "raw_sessions", "raw_game_events"]:
         point_table(spark, f"{namespace}.{name}", table_path(tables_dir, name, fmt), RAW_SCHEMAS[name], fmt)
+
+
+# ---------------------------------------------------------------------------
+# Partitioned tables maintained in place
+# ---------------------------------------------------------------------------
+
+
+def _partition_spec(column: str, value: str) -> str:
+    escaped = value.replace("'", "\\'")
+    return f"PARTITION (`{column}` = '{escaped}')"
+
+
+def publish_partitioned(df: DataFrame, name: str, partition_col: str, root: str | None = None) -> str:
+    """Replace table ``name`` whole with ``df`` stored in one folder per ``partition_col`` value.
+
+    The partition column must be a non-NULL string.  Each partition is a
+    catalog entry with its own location, so later updates can repoint single
+    partitions without touching the others.
+    """
+    spark = df.sparkSession
+    location = version_folder(spark, name, root)
+    # Rebalancing on the partition column lets adaptive execution write few
+    # files per partition and still split a partition that is very large.
+    df.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(location)
+    if "." in name:
+        ensure_namespace(spark, name.split(".")[0])
+    if table_exists(spark, name):
+        if _table_type(spark, name) != "EXTERNAL":
+            raise RuntimeError(f"{name} is not an external table; refusing to replace it")
+        spark.sql(f"DROP TABLE {quote(name)}")
+    data_fields = [f for f in df.schema.fields if f.name != partition_col]
+    part_field = df.schema[partition_col]
+    spark.sql(
+        f"CREATE TABLE {quote(name)} ({schema_ddl(T.StructType(data_fields + [part_field]))}) USING parquet "
+        f"PARTITIONED BY (`{partition_col}`) LOCATION '{location}'"
+    )
+    spark.sql(f"ALTER TABLE {quote(name)} RECOVER PARTITIONS")
+    return location
+
+
+def replace_partitions(df: DataFrame, name: str, partition_col: str, touched: list[str], root: str | None = None) -> None:
+    """Make ``df`` the complete new contents of the ``touched`` partitions of ``name``.
+
+    The rows go to a fresh version folder; each touched partition is then
+    pointed at its new folder, added, or dropped from the catalog when it has
+    no rows left.  Files of earlier versions stay where they are.
+    """
+    spark = df.sparkSession
+    if not touched:
+        return
+    location = version_folder(spark, name, root)
+    df.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(location)
+    # Partition values come back from the folder names; a string schema keeps
+    # them as written instead of inferring dates or numbers.
+    part_schema = T.StructType([T.StructField(partition_col, T.StringType(), True)])
+    written = {r[0] for r in spark.read.schema(part_schema).parquet(location).distinct().collect()}
+    existing = {unquote(r["partition"].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {quote(name)}").collect()}
+    for value in touched:
+        spec = _partition_spec(partition_col, value)
+        if value in written:
+            folder = f"{location}/{partition_col}={value}"
+            if value in existing:
+                spark.sql(f"ALTER TABLE {quote(name)} {spec} SET LOCATION '{folder}'")
+            else:
+                spark.sql(f"ALTER TABLE {quote(name)} ADD {spec} LOCATION '{folder}'")
+        elif value in existing:
+            spark.sql(f"ALTER TABLE {quote(name)} DROP IF EXISTS {spec}")
+    spark.catalog.refreshTable(name)
+
+
+def upsert_by_key(updates: DataFrame, name: str, keys: list[str], partition_col: str, root: str | None = None) -> None:
+    """Replace the rows of ``name`` whose keys appear in ``updates`` with the update rows.
+
+    Keys compare NULL-safely.  Only partitions holding an old row of an
+    updated key, or receiving a new row, are rewritten; their untouched rows
+    are carried over unchanged.
+    """
+    spark = updates.sparkSession
+    current = spark.table(name)
+    changed = updates.select(*keys).distinct()
+    cond = [current[k].eqNullSafe(changed[k]) for k in keys]
+    old_parts = current.join(changed, cond, "left_semi").select(partition_col)
+    new_parts = updates.select(partition_col)
+    touched = sorted({r[0] for r in old_parts.union(new_parts).distinct().collect()})
+    if not touched:
+        return
+    in_touched = current.where(F.col(partition_col).isin(touched))
+    keep_cond = [in_touched[k].eqNullSafe(changed[k]) for k in keys]
+    keep = in_touched.join(changed, keep_cond, "left_anti")
+    replacement = keep.unionByName(updates.select(*current.columns))
+    # The replacement is written to a new folder before any partition is
+    # repointed, so reading the old partitions while writing is safe.
+    replace_partitions(replacement, name, partition_col, touched, root)
