@@ -14,6 +14,10 @@ from playpulse.plans.core import DEFAULT_AS_OF
 from playpulse.plans.staging import Staging
 from playpulse.sources.publish import publish_table, register_raw_tables, store_failures
 from playpulse.sources.tables import RawTables
+from playpulse.streaming import checks as stream_checks
+from playpulse.streaming import facts as stream_facts
+from playpulse.streaming import landed as stream_landed
+from playpulse.streaming.common import checkpoint_for, raw_stream, run_until_caught_up
 
 
 def _staging(spark: SparkSession, tables_dir: str) -> Staging:
@@ -421,3 +425,74 @@ def incremental_funnel_sessions(spark: SparkSession, tables_dir: str) -> DataFra
     incremental.store_funnel(reports.funnel_sessions(st.sessions, st.events, st.players), name)
     incremental.update_funnel(name, raw.events, merged, landing.changed_event_ids(landed), st.sessions, st.players)
     return _contract_columns(spark, name)
+
+
+# -- streams ---------------------------------------------------------------------------------------
+#
+# Each job starts its stream from an empty result and fresh progress, runs it
+# until everything present has been processed, and returns the stored table.
+# The streaming functions themselves take a checkpoint folder and can resume.
+
+
+def stream_game_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = _staging(spark, tables_dir)
+    table = f"{LIVE}.stream_fct_game_events"
+    query = stream_facts.start_event_fact_stream(
+        spark, raw_stream(spark, tables_dir, "raw_game_events"), st.sessions, st.players, table,
+        checkpoint_for(spark, "game_events", tables_dir),
+    )
+    run_until_caught_up(query)
+    return _contract_columns(spark, table)
+
+
+def stream_session_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = _staging(spark, tables_dir)
+    table = f"{LIVE}.stream_fct_sessions"
+    query = stream_facts.start_session_fact_stream(
+        spark, raw_stream(spark, tables_dir, "raw_game_events"), st.sessions, st.players, table,
+        checkpoint_for(spark, "session_facts", tables_dir),
+    )
+    run_until_caught_up(query)
+    return _contract_columns(spark, table)
+
+
+def stream_funnel_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = _staging(spark, tables_dir)
+    flags, funnel = f"{LIVE}.stream_session_step_flags", f"{LIVE}.stream_funnel_sessions"
+    query = stream_facts.start_funnel_stream(
+        spark, raw_stream(spark, tables_dir, "raw_game_events"), st.sessions, st.players, flags, funnel,
+        checkpoint_for(spark, "funnel", tables_dir),
+    )
+    run_until_caught_up(query)
+    return _contract_columns(spark, funnel)
+
+
+def stream_daily_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = _staging(spark, tables_dir)
+    days, report = f"{LIVE}.stream_player_day_activity", f"{LIVE}.stream_daily_active_players"
+    query = stream_facts.start_daily_active_players_stream(
+        spark, raw_stream(spark, tables_dir, "raw_sessions"), st.players, days, report,
+        checkpoint_for(spark, "daily_active_players", tables_dir),
+    )
+    run_until_caught_up(query)
+    return _contract_columns(spark, report)
+
+
+def stream_event_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = f"{LIVE}.stream_event_check_counts"
+    query = stream_checks.start_event_checks_stream(
+        spark, raw_stream(spark, tables_dir, "raw_game_events"), RawTables(spark, tables_dir).players, log,
+        checkpoint_for(spark, "event_checks", tables_dir),
+    )
+    run_until_caught_up(query)
+    return stream_checks.event_check_report(spark.table(log))
+
+
+def stream_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    accepted, rejected = f"{LIVE}.stream_landed_game_events", f"{LIVE}.stream_event_file_quarantine"
+    query = stream_landed.start_event_files_stream(
+        spark, raw_stream(spark, tables_dir, "raw_event_files"), accepted, rejected,
+        checkpoint_for(spark, "event_files", tables_dir),
+    )
+    run_until_caught_up(query)
+    return stream_landed.accepted_rows(spark, accepted)

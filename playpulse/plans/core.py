@@ -141,8 +141,9 @@ FCT_GAME_EVENTS_COLUMNS = [
 ]
 
 # Order of a containing session: earliest start first, no session last, then
-# a total order over the candidate's own columns so the result is deterministic.
-_EVENT_CANDIDATE_ORDER = [
+# a total order over the candidate's own columns so the result is deterministic
+# (the session end last, for repeated session ids with equal starts).
+EVENT_CANDIDATE_ORDER = [
     "session_start_at",
     "session_id",
     "event_at",
@@ -151,6 +152,7 @@ _EVENT_CANDIDATE_ORDER = [
     "platform",
     "game_version",
     "properties",
+    "session_end_at",
 ]
 
 
@@ -176,15 +178,20 @@ def fct_game_events(events: DataFrame, sessions: DataFrame, players: DataFrame,
     row of its player afterwards; this ranks one row per (event, session)
     instead of one per (event, session, player profile).
     """
-    s = sessions.select(
-        F.col("session_id"),
-        F.col("player_id"),
-        F.col("session_start_at"),
-        F.col("session_end_at"),
-    )
+    candidates = event_candidates(events, sessions, bucket_seconds)
+    best = keep_first_match(candidates, "event_id", [F.col(c).asc_nulls_last() for c in EVENT_CANDIDATE_ORDER])
+    return finish_event_fact(best, players)
+
+
+def event_candidates(events: DataFrame, sessions: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Each staged event row with every session of its player that contains it, or alone."""
+    s = sessions.select("session_id", "player_id", "session_start_at", "session_end_at")
     e = events.select("event_id", "event_at", "player_id", "event_name", "platform", "game_version", "properties")
-    candidates = interval_join(s, e, "player_id", "session_start_at", "session_end_at", "event_at", "left", bucket_seconds)
-    best = keep_first_match(candidates, "event_id", [F.col(c).asc_nulls_last() for c in _EVENT_CANDIDATE_ORDER])
+    return interval_join(s, e, "player_id", "session_start_at", "session_end_at", "event_at", "left", bucket_seconds)
+
+
+def finish_event_fact(best: DataFrame, players: DataFrame) -> DataFrame:
+    """Add player attributes and the offset into the session to the chosen candidates."""
     attributed = best.join(best_player_rows(players), "player_id", "left")
     return attributed.select(
         *FCT_GAME_EVENTS_COLUMNS[:-1],

@@ -41,7 +41,12 @@ def slice_attributes(players: DataFrame) -> DataFrame:
 
 def daily_active_players(sessions: DataFrame, players: DataFrame) -> DataFrame:
     """Active players, sessions and playtime per start date, platform, country and difficulty."""
-    per_player = player_day_activity(sessions).join(slice_attributes(players), "player_id", "left")
+    return daily_active_players_from_player_days(player_day_activity(sessions), players)
+
+
+def daily_active_players_from_player_days(player_days: DataFrame, players: DataFrame) -> DataFrame:
+    """Roll per-player day activity up per slice."""
+    per_player = player_days.join(slice_attributes(players), "player_id", "left")
     return per_player.groupBy("session_date", "platform", "country_code", "difficulty_selected").agg(
         F.count_distinct("player_id").alias("active_players"),
         F.sum("sessions_count").cast("bigint").alias("total_sessions"),
