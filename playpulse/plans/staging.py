@@ -20,15 +20,22 @@ STG_PLAYERS_EXPRS = [
     "lower(difficulty_selected) AS difficulty_selected",
 ]
 
-STG_SESSIONS_EXPRS = [
+# Sessions are parsed in two steps so each bound is read once and the
+# duration is computed from the parsed bounds.
+STG_SESSIONS_PARSE_EXPRS = [
     "session_id",
     "player_id",
     f"{parse_timestamp_sql('session_start')} AS session_start_at",
     f"{parse_timestamp_sql('session_end')} AS session_end_at",
     "lower(platform) AS platform",
-    "CAST({} AS BIGINT) AS session_duration_minutes".format(
-        minutes_between_sql(parse_timestamp_sql("session_start"), parse_timestamp_sql("session_end"))
-    ),
+]
+STG_SESSIONS_EXPRS = [
+    "session_id",
+    "player_id",
+    "session_start_at",
+    "session_end_at",
+    "platform",
+    "CAST({} AS BIGINT) AS session_duration_minutes".format(minutes_between_sql("session_start_at", "session_end_at")),
 ]
 
 STG_GAME_EVENTS_EXPRS = [
@@ -55,7 +62,7 @@ def stg_players(raw_players: DataFrame) -> DataFrame:
 
 def stg_sessions(raw_sessions: DataFrame) -> DataFrame:
     """Parse both ends; lower-case platform; add the duration in minute boundaries crossed."""
-    return raw_sessions.selectExpr(*STG_SESSIONS_EXPRS)
+    return raw_sessions.selectExpr(*STG_SESSIONS_PARSE_EXPRS).selectExpr(*STG_SESSIONS_EXPRS)
 
 
 def stg_game_events(raw_events: DataFrame) -> DataFrame:
@@ -66,6 +73,9 @@ def stg_game_events(raw_events: DataFrame) -> DataFrame:
 def staging_view_sql(name: str, source: str) -> str:
     """``CREATE OR REPLACE VIEW`` text for one staging relation over a catalog table."""
     _, exprs = STAGING_EXPRS[name]
+    if name == "stg_sessions":
+        inner = f"SELECT {', '.join(STG_SESSIONS_PARSE_EXPRS)} FROM {source}"
+        return f"SELECT {', '.join(exprs)} FROM ({inner}) AS parsed"
     return f"SELECT {', '.join(exprs)} FROM {source}"
 
 

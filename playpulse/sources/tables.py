@@ -29,6 +29,20 @@ def scan_raw(spark: SparkSession, location: str, name: str, fmt: str = "parquet"
     return reader.format(fmt).load(table_path(location, name, fmt))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    A file written as one large row group is read by a single task, and the
+    parsing after it would run on one core.  Inputs split into at least as
+    many partitions as there are cores, the usual case for large tables, are
+    returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def scan_players(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
     return scan_raw(spark, location, "raw_players", fmt)
 
@@ -63,7 +77,7 @@ class RawTables:
 
     @property
     def events(self) -> DataFrame:
-        return scan_events(self.spark, self.location, self.fmt)
+        return spread_scan(scan_events(self.spark, self.location, self.fmt))
 
     @property
     def event_files(self) -> DataFrame:
