@@ -56,3 +56,26 @@ def run_id() -> str:
     """A fresh, sortable identifier for one write, used to version table folders."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+# Independent Spark jobs submitted together (for example the six mart builds).
+DEFAULT_CONCURRENT_JOBS = 6
+
+
+def run_concurrently(tasks: dict, parallelism: int = DEFAULT_CONCURRENT_JOBS) -> dict:
+    """Run independent driver-side callables (each submitting its own Spark jobs) on a thread pool.
+
+    Spark schedules the jobs of all threads on the same executors, so small
+    stages of one job fill the cores another leaves idle.  Results come back
+    by key; the first failure is raised after all tasks finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if parallelism <= 1 or len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        errors = [f.exception() for f in futures.values() if f.exception() is not None]
+        if errors:
+            raise errors[0]
+        return {name: f.result() for name, f in futures.items()}

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playpulse.operators.checks import collect_checks
 from playpulse.plans import approximate, core, diagnostics, incremental, landing, payloads, quality, reports, warehouse
 from playpulse.plans.core import DEFAULT_AS_OF
 from playpulse.plans.staging import Staging
+from playpulse.sources.publish import materialize as materialize_frame
 from playpulse.sources.publish import publish_table, register_raw_tables, store_failures
 from playpulse.sources.tables import RawTables
 from playpulse.streaming import checks as stream_checks
@@ -144,17 +146,17 @@ def _staged(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 def _marts(spark: SparkSession, tables_dir: str, materialize: bool = False) -> dict[str, DataFrame]:
     """The six marts over one set of raw tables.
 
-    With ``materialize`` each mart is checkpointed to the cluster's checkpoint
-    folder once, so jobs that read a mart several times do not recompute it.
+    With ``materialize`` each mart is written once to the cluster's checkpoint
+    folder (all six side by side), so jobs that read a mart several times do
+    not recompute it.
     """
-    from playpulse.config import checkpoint_root
+    from playpulse.config import run_concurrently
     from playpulse.plans.warehouse import MARTS, build_mart
 
     staging = _staged(spark, tables_dir)
     marts = {name: build_mart(name, staging, DEFAULT_AS_OF) for name in MARTS}
     if materialize:
-        checkpoint_root(spark)
-        marts = {name: df.checkpoint(eager=True) for name, df in marts.items()}
+        marts = run_concurrently({name: (lambda df=df, name=name: materialize_frame(df, name)) for name, df in marts.items()})
     return marts
 
 
@@ -170,7 +172,7 @@ def staging_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.mart_checks(_marts(spark, tables_dir, materialize=True))
+    return collect_checks(quality.MART_CHECKS, _marts(spark, tables_dir, materialize=True))
 
 
 def overlapping_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +185,7 @@ def overlapping_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All 122 checks; the overlap pairs are stored as a failures table first."""
     pairs = overlapping_sessions(spark, tables_dir)
-    return quality.quality_report(
+    return quality.collect_quality_report(
         _raw(spark, tables_dir), _staged(spark, tables_dir), _marts(spark, tables_dir, materialize=True), pairs
     )
 

@@ -174,3 +174,22 @@ def single_result(relation: str, kind: str, column: str | None, failures: DataFr
     """A report row for a check whose violations are given as a DataFrame (its row count)."""
     counted = failures.agg(F.count(F.lit(1)).alias("_n"))
     return with_status(counted.select(_report_row(Check(relation, kind, column), F.col("_n")).alias("r")).select("r.*"))
+
+
+def collect_checks(checks: list[Check], relations: dict[str, DataFrame], parallelism: int = 6) -> DataFrame:
+    """``run_checks`` evaluated eagerly, one concurrent Spark job per relation.
+
+    Only one small row per check reaches the Spark driver; the rows are
+    returned as a DataFrame in the same shape as ``run_checks``.
+    """
+    from playpulse.config import run_concurrently
+
+    by_relation: dict[str, list[Check]] = {}
+    for check in checks:
+        by_relation.setdefault(check.relation, []).append(check)
+    tasks = {rel: (lambda group=group: run_checks(group, relations).collect()) for rel, group in by_relation.items()}
+    results = run_concurrently(tasks, parallelism)
+    rows = [tuple(r[c] for c in REPORT_COLUMNS) for rel in by_relation for r in results[rel]]
+    spark = next(iter(relations.values())).sparkSession
+    schema = "relation string, check_kind string, column_name string, failures bigint, status string"
+    return spark.createDataFrame(rows, schema)

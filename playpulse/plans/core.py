@@ -85,7 +85,9 @@ def session_event_summary(pairs: DataFrame) -> DataFrame:
     name = F.col("event_name")
     return pairs.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.count_distinct(name).alias("unique_event_types"),
+        # Names per session are few, so a set per group replaces a distinct
+        # count (which would add an aggregation level and a shuffle).
+        F.size(F.collect_set(name)).cast("bigint").alias("unique_event_types"),
         F.count_if(name == "player_died").alias("deaths_count"),
         F.count_if(name == "enemy_killed").alias("enemies_killed"),
         F.count_if(name == "chapter_completed").alias("chapters_completed"),

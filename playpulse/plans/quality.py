@@ -14,6 +14,7 @@ from playpulse.operators.checks import (
     Check,
     accepted_range,
     accepted_values,
+    collect_checks,
     not_null,
     relationships,
     run_checks,
@@ -184,6 +185,15 @@ def quality_report(raw: dict[str, DataFrame], staging: dict[str, DataFrame], mar
     )
 
 
+def collect_quality_report(
+    raw: dict[str, DataFrame], staging: dict[str, DataFrame], marts: dict[str, DataFrame], pairs: DataFrame
+) -> DataFrame:
+    """``quality_report`` evaluated eagerly, the relations' checks running as concurrent jobs."""
+    relations = {**raw, **staging, **marts}
+    checks = collect_checks(SOURCE_CHECKS + STAGING_CHECKS + MART_CHECKS, relations, parallelism=8)
+    return checks.unionByName(overlap_check(pairs))
+
+
 def checks_on(checks: list[Check], relations: set[str]) -> list[Check]:
     """The checks that read only the given relations."""
     return [c for c in checks if c.reads <= relations]

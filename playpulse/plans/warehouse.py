@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playpulse.config import DEFAULT_CONCURRENT_JOBS, run_concurrently
 from playpulse.operators.checks import REPORT_COLUMNS
 from playpulse.plans import core, quality, reports
 from playpulse.plans.core import DEFAULT_AS_OF
@@ -99,16 +100,36 @@ def refresh_staging(spark: SparkSession, raw_namespace: str = "raw", layer: str
     return _summary(spark, rows)
 
 
+def _publish_marts(
+    spark: SparkSession, names: list[str], staging: dict[str, DataFrame], marts_layer: str, as_of, root, parallelism: int
+) -> dict[str, int]:
+    """Build and publish independent marts side by side; returns the rows of each published table."""
+
+    def build(name: str):
+        def task() -> int:
+            publish_table(build_mart(name, staging, as_of), f"{marts_layer}.{name}", root)
+            return spark.table(f"{marts_layer}.{name}").count()
+
+        return task
+
+    return run_concurrently({name: build(name) for name in names}, parallelism)
+
+
 def refresh_marts(
-    spark: SparkSession, staging_layer: str = "staging", marts_layer: str = "marts", as_of: str | None = DEFAULT_AS_OF, root: str | None = None
+    spark: SparkSession,
+    staging_layer: str = "staging",
+    marts_layer: str = "marts",
+    as_of: str | None = DEFAULT_AS_OF,
+    root: str | None = None,
+    parallelism: int = DEFAULT_CONCURRENT_JOBS,
 ) -> DataFrame:
-    """Rebuild the six mart tables whole from the existing staging views."""
+    """Rebuild the six mart tables whole from the existing staging views.
+
+    No mart reads another, so they are built concurrently.
+    """
     staging = staging_from_catalog(spark, staging_layer)
-    rows = []
-    for name in MARTS:
-        publish_table(build_mart(name, staging, as_of), f"{marts_layer}.{name}", root)
-        rows.append((name, "marts", "built", spark.table(f"{marts_layer}.{name}").count()))
-    return _summary(spark, rows)
+    counts = _publish_marts(spark, MARTS, staging, marts_layer, as_of, root, parallelism)
+    return _summary(spark, [(name, "marts", "built", counts[name]) for name in MARTS])
 
 
 def run_warehouse(
@@ -168,14 +189,10 @@ def refresh_warehouse(
         report_rows.extend(staged_rows)
         failed |= {r[0] for r in staged_rows if r[4] == "fail"}
 
-    built_marts = []
+    built_marts = [n for n in MARTS if not (upstream(n) & failed) and set(READS[n]) <= set(built_staging)]
+    counts = _publish_marts(spark, built_marts, staging, marts_layer, as_of, root, DEFAULT_CONCURRENT_JOBS)
     for name in MARTS:
-        if upstream(name) & failed or not set(READS[name]) <= set(built_staging):
-            summary.append((name, "marts", "skipped", None))
-            continue
-        publish_table(build_mart(name, staging, as_of), f"{marts_layer}.{name}", root)
-        built_marts.append(name)
-        summary.append((name, "marts", "built", spark.table(f"{marts_layer}.{name}").count()))
+        summary.append((name, "marts", "built", counts[name]) if name in built_marts else (name, "marts", "skipped", None))
 
     marts = {n: spark.table(f"{marts_layer}.{n}") for n in built_marts}
     mart_suite = quality.checks_on(quality.MART_CHECKS, set(built_marts))

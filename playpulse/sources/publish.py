@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playpulse.config import run_id, warehouse_root
+from playpulse.config import checkpoint_root, run_id, warehouse_root
 from playpulse.sources.schemas import RAW_SCHEMAS
 from playpulse.sources.tables import table_path
 
@@ -193,3 +193,16 @@ def upsert_by_key(updates: DataFrame, name: str, keys: list[str], partition_col:
     # The replacement is written to a new folder before any partition is
     # repointed, so reading the old partitions while writing is safe.
     replace_partitions(replacement, name, partition_col, touched, root)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the cluster's checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the rows a
+    single time (an eager checkpoint counts them in one job and writes them
+    in another).
+    """
+    spark = df.sparkSession
+    location = f"{checkpoint_root(spark)}/playpulse-materialized/{label}-{run_id()}"
+    df.write.mode("errorifexists").parquet(location)
+    return spark.read.parquet(location)
