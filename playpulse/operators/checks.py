@@ -92,6 +92,18 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, parent
     return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
 
 
+def orphan_count(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """One row ``_n``: child rows whose non-NULL key has no parent.
+
+    Child keys are counted first, so a key held by very many rows crosses the
+    shuffle as one partial count per task rather than row by row.
+    """
+    per_key = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("_rows"))
+    keys = parent.where(F.col(parent_column).isNotNull()).select(F.col(parent_column).alias("_parent_key")).distinct()
+    missing = per_key.join(keys, F.col("_k") == F.col("_parent_key"), "left_anti")
+    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_n"))
+
+
 def _out_of_range(column: str, min_value, max_value, inclusive: bool) -> Column:
     c = F.col(column)
     bad = F.lit(False)
@@ -163,9 +175,13 @@ def run_checks(checks: list[Check], relations: dict[str, DataFrame]) -> DataFram
             rows = F.array(*[_report_row(c, F.col(f"_f{i}")) for i, c in enumerate(row_checks)])
             parts.append(aggregated.select(F.explode(rows).alias("r")).select("r.*"))
         for c in group:
-            if c.kind in ("unique", "relationships"):
+            if c.kind == "unique":
                 counted = violations(c, relations).agg(F.count(F.lit(1)).alias("_n"))
-                parts.append(counted.select(_report_row(c, F.col("_n")).alias("r")).select("r.*"))
+            elif c.kind == "relationships":
+                counted = orphan_count(df, c.column, relations[c.parent], c.parent_column)
+            else:
+                continue
+            parts.append(counted.select(_report_row(c, F.col("_n")).alias("r")).select("r.*"))
     report = reduce(DataFrame.unionByName, parts)
     return with_status(report)
 

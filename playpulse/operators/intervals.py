@@ -151,8 +151,10 @@ def overlap_pairs(
     # Path 2: at least one row compared directly against every row of its key.
     d = staged.where(F.col("direct")).alias("d")
     a = staged.alias("a")
-    joined = d.join(
-        a,
+    # Every row streams past the few direct rows of its key, which are the
+    # side a sort-merge join buffers (or a broadcast join ships).
+    joined = a.join(
+        d,
         (F.col("d.k") == F.col("a.k"))
         & (~F.col("a.direct") | (F.col("d.id") < F.col("a.id")))
         & (matches("d", "a") | matches("a", "d")),
