@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playpulse.sources.schemas import RAW_SCHEMAS
 
@@ -29,18 +30,20 @@ def scan_raw(spark: SparkSession, location: str, name: str, fmt: str = "parquet"
     return reader.format(fmt).load(table_path(location, name, fmt))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
+def spread_scan(df: DataFrame, columns: list[str]) -> DataFrame:
     """Spread a scan that arrives in fewer splits than the session has cores.
 
     A file written as one large row group is read by a single task, and the
-    parsing after it would run on one core.  Inputs split into at least as
-    many partitions as there are cores, the usual case for large tables, are
-    returned unchanged.
+    parsing after it would run on one core.  Rows are hashed on ``columns``
+    (ones every consumer reads anyway, so column pruning is kept), which is
+    deterministic under retries and needs no sort.  Inputs split into at
+    least as many partitions as there are cores, the usual case for large
+    tables, are returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, F.xxhash64(*columns))
 
 
 def scan_players(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
@@ -77,7 +80,7 @@ class RawTables:
 
     @property
     def events(self) -> DataFrame:
-        return spread_scan(scan_events(self.spark, self.location, self.fmt))
+        return spread_scan(scan_events(self.spark, self.location, self.fmt), ["player_id", "event_time"])
 
     @property
     def event_files(self) -> DataFrame:
