@@ -498,3 +498,15 @@ def stream_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     run_until_caught_up(query)
     return stream_landed.accepted_rows(spark, accepted)
+
+
+# -- further activity reports -------------------------------------------------------------------------
+
+
+def version_crash_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.version_crash_rate(_staging(spark, tables_dir).events)
+
+
+def daily_attribution_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = _staging(spark, tables_dir)
+    return diagnostics.daily_attribution_coverage(st.events, st.sessions)

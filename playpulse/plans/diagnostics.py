@@ -381,3 +381,31 @@ def mart_reconciliation(marts: dict[str, DataFrame], stg_game_events: DataFrame)
             )
         )
     return _union(parts)
+
+
+def daily_attribution_coverage(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per event date: staged event rows, rows inside some session of their player, and the share.
+
+    Containment depends only on (player, time), so distinct points are
+    matched once and joined back to the rows.
+    """
+    from playpulse.operators.intervals import interval_join
+
+    points = events.select("player_id", "event_at").distinct()
+    bounds = sessions.select("player_id", "session_start_at", "session_end_at").distinct()
+    inside = (
+        interval_join(bounds, points, "player_id", "session_start_at", "session_end_at", "event_at", "inner")
+        .select("player_id", "event_at")
+        .distinct()
+        .withColumn("_inside", F.lit(True))
+    )
+    rows = events.select("player_id", "event_at").join(inside, ["player_id", "event_at"], "left")
+    grouped = rows.groupBy(calendar_date("event_at").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("_inside").isNotNull()).alias("attributed_events")
+    )
+    return grouped.select(
+        "event_date",
+        F.col("events").cast("bigint"),
+        F.col("attributed_events").cast("bigint"),
+        safe_percent("attributed_events", "events").alias("attributed_pct"),
+    )

@@ -75,3 +75,24 @@ def payload_typed_events(events: DataFrame, event_name: str | None = None) -> Da
     if event_name:
         out = out.where(name == event_name)
     return out
+
+
+def version_crash_rate(events: DataFrame) -> DataFrame:
+    """Per event date and client version: game closes, closes whose reason is ``crash``, and the share.
+
+    The reason is read from the close event's payload; a payload that is not
+    JSON or has no reason counts as a close without a crash.
+    """
+    closes = events.where(F.col("event_name") == "game_closed").withColumn(
+        "_reason", F.from_json("properties", "reason string").getField("reason")
+    )
+    grouped = closes.groupBy(F.col("event_at").cast("date").alias("event_date"), "game_version").agg(
+        F.count(F.lit(1)).alias("closes"), F.count_if(F.col("_reason") == "crash").alias("crashes")
+    )
+    return grouped.select(
+        "event_date",
+        "game_version",
+        F.col("closes").cast("bigint"),
+        F.col("crashes").cast("bigint"),
+        safe_percent("crashes", "closes").alias("crash_rate_pct"),
+    )

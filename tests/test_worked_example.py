@@ -130,3 +130,20 @@ def test_all_checks_pass_on_the_example(spark, staged):
     report = quality.quality_report(raw, stg, marts, quality.overlapping_sessions(s)).collect()
     assert len(report) == 122
     assert [tuple(r) for r in report if r.status != "pass"] == []
+
+
+def test_version_crash_rate(spark):
+    from playpulse.plans import payloads
+
+    # Made-up close events: two crashes, one quit, one payload cut off.
+    events = [
+        ("c1", "2024-01-01 10:00:00", "p1", "game_closed", "pc", "1.0.0", '{"reason":"crash"}'),
+        ("c2", "2024-01-01 11:00:00", "p1", "game_closed", "pc", "1.0.0", '{"reason":"quit_to_menu"}'),
+        ("c3", "2024-01-01 12:00:00", "p2", "game_closed", "pc", "1.0.0", '{"reason":"crash","total_deaths":2}'),
+        ("c4", "2024-01-01 13:00:00", "p2", "game_closed", "pc", "1.0.0", '{"reason":"cra'),
+        ("c5", "2024-01-01 13:00:00", "p2", "game_closed", "pc", "1.1.0", '{"reason":"crash"}'),
+        ("x1", "2024-01-01 13:00:00", "p2", "player_died", "pc", "1.0.0", '{"reason":"crash"}'),
+    ]
+    st = Staging(*raw_frames(spark, events=events))
+    got = {(str(r.event_date), r.game_version): (r.closes, r.crashes, r.crash_rate_pct) for r in payloads.version_crash_rate(st.events).collect()}
+    assert got == {("2024-01-01", "1.0.0"): (4, 2, 50.0), ("2024-01-01", "1.1.0"): (1, 1, 100.0)}
