@@ -394,7 +394,7 @@ def _merge_inputs(spark: SparkSession, tables_dir: str):
     return raw, landed, merged
 
 
-def _contract_columns(spark: SparkSession, name: str) -> DataFrame:
+def _stored_columns(spark: SparkSession, name: str) -> DataFrame:
     table = spark.table(name)
     return table.select(*[c for c in table.columns if c != incremental.PART])
 
@@ -406,7 +406,7 @@ def incremental_fct_game_events(spark: SparkSession, tables_dir: str) -> DataFra
     name = f"{LIVE}.fct_game_events"
     incremental.store_event_fact(core.fct_game_events(st.events, st.sessions, st.players), name)
     incremental.update_event_fact(name, merged, landing.changed_event_ids(landed), st.sessions, st.players)
-    return _contract_columns(spark, name)
+    return _stored_columns(spark, name)
 
 
 def incremental_fct_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,7 +416,7 @@ def incremental_fct_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = f"{LIVE}.fct_sessions"
     incremental.store_session_fact(core.fct_sessions(st.sessions, st.players, st.events), name)
     incremental.update_session_fact(name, raw.events, merged, landing.changed_event_ids(landed), st.sessions, st.players)
-    return _contract_columns(spark, name)
+    return _stored_columns(spark, name)
 
 
 def incremental_funnel_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,7 +426,7 @@ def incremental_funnel_sessions(spark: SparkSession, tables_dir: str) -> DataFra
     name = f"{LIVE}.funnel_sessions"
     incremental.store_funnel(reports.funnel_sessions(st.sessions, st.events, st.players), name)
     incremental.update_funnel(name, raw.events, merged, landing.changed_event_ids(landed), st.sessions, st.players)
-    return _contract_columns(spark, name)
+    return _stored_columns(spark, name)
 
 
 # -- streams ---------------------------------------------------------------------------------------
@@ -444,7 +444,7 @@ def stream_game_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         checkpoint_for(spark, "game_events", tables_dir),
     )
     run_until_caught_up(query)
-    return _contract_columns(spark, table)
+    return _stored_columns(spark, table)
 
 
 def stream_session_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -455,7 +455,7 @@ def stream_session_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
         checkpoint_for(spark, "session_facts", tables_dir),
     )
     run_until_caught_up(query)
-    return _contract_columns(spark, table)
+    return _stored_columns(spark, table)
 
 
 def stream_funnel_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -466,7 +466,7 @@ def stream_funnel_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
         checkpoint_for(spark, "funnel", tables_dir),
     )
     run_until_caught_up(query)
-    return _contract_columns(spark, funnel)
+    return _stored_columns(spark, funnel)
 
 
 def stream_daily_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -477,7 +477,7 @@ def stream_daily_active_players(spark: SparkSession, tables_dir: str) -> DataFra
         checkpoint_for(spark, "daily_active_players", tables_dir),
     )
     run_until_caught_up(query)
-    return _contract_columns(spark, report)
+    return _stored_columns(spark, report)
 
 
 def stream_event_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

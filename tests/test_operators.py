@@ -98,7 +98,7 @@ def test_interval_join_matches_nested_loop(spark):
 
 
 def _split_line(text):
-    """Reference reading of one landed line: seven fields or None when malformed."""
+    """A character-by-character reading of one landed line: seven fields, or None when malformed."""
     fields, i, n = [], 0, len(text)
     while True:
         if i < n and text[i] == '"':
@@ -133,7 +133,7 @@ def _split_line(text):
     return fields if len(fields) == 7 else None
 
 
-def test_landed_lines_match_reference_reading(spark):
+def test_landed_lines_match_character_reading(spark):
     # Made-up landed lines, including malformed ones.
     body = [
         'e1,2024-01-01 10:00:00,p1,game_started,pc,1.0.0,"{""a"":1,""b"":[1,2]}"',
