@@ -388,9 +388,10 @@ LIVE = "live"
 
 
 def _merge_inputs(spark: SparkSession, tables_dir: str):
+    """Raw tables, the landed rows and the merged raw events, the last two written once and reused."""
     raw = RawTables(spark, tables_dir)
-    landed = landing.ingest_event_files(raw.event_files)
-    merged = landing.merge_landed_events(raw.events, landed)
+    landed = materialize_frame(landing.ingest_event_files(raw.event_files), "landed")
+    merged = materialize_frame(landing.merge_landed_events(raw.events, landed), "merged")
     return raw, landed, merged
 
 

@@ -178,6 +178,9 @@ def upsert_by_key(updates: DataFrame, name: str, keys: list[str], partition_col:
     are carried over unchanged.
     """
     spark = updates.sparkSession
+    # The updates are read three times below (keys, touched partitions and
+    # the rewrite); write them once so their plan runs a single time.
+    updates = materialize(updates, "upsert")
     current = spark.table(name)
     changed = updates.select(*keys).distinct()
     cond = [current[k].eqNullSafe(changed[k]) for k in keys]
