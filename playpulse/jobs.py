@@ -472,7 +472,7 @@ def stream_funnel_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_daily_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = _staging(spark, tables_dir)
-    days, report = f"{LIVE}.stream_player_day_activity", f"{LIVE}.stream_daily_active_players"
+    days, report = f"{LIVE}.stream_session_days", f"{LIVE}.stream_daily_active_players"
     query = stream_facts.start_daily_active_players_stream(
         spark, raw_stream(spark, tables_dir, "raw_sessions"), st.players, days, report,
         checkpoint_for(spark, "daily_active_players", tables_dir),
