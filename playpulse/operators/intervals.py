@@ -33,6 +33,42 @@ def explode_buckets(intervals: DataFrame, start: str, end: str, bucket_seconds:
     return proper.withColumn(out, F.explode(F.sequence(lo, hi)))
 
 
+# Keys with this many intervals or more get fine buckets (at most DENSE_KEYS_TOP of them).
+DENSE_MIN_INTERVALS = 1_000
+DENSE_KEYS_TOP = 1_000
+FINE_BUCKET_SECONDS = 300
+_WIDTH = "_bucket_width"
+_DENSE = "_dense_key"
+
+
+def dense_keys(intervals: DataFrame, key: str, min_intervals: int = DENSE_MIN_INTERVALS, top: int = DENSE_KEYS_TOP) -> DataFrame:
+    """The keys holding the most intervals, at least ``min_intervals`` each and at most ``top`` of them.
+
+    The per-key counts aggregate partially before their shuffle, and the
+    result is capped by a top-k, so it is small enough to broadcast whatever
+    the input size; keys beyond the cap simply keep the default bucket.
+    """
+    counts = intervals.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    dense = counts.where(F.col("_n") >= min_intervals).orderBy(F.col("_n").desc(), F.col(key)).limit(top)
+    return dense.select(F.col(key).alias(_DENSE))
+
+
+def _with_width(df: DataFrame, key: str, dense: DataFrame | None, bucket_seconds: int, fine_seconds: int) -> DataFrame:
+    if dense is None:
+        return df.withColumn(_WIDTH, F.lit(bucket_seconds).cast("bigint"))
+    # ``dense`` holds at most DENSE_KEYS_TOP rows, so broadcasting it is bounded.
+    flagged = df.join(F.broadcast(dense), df[key] == dense[_DENSE], "left")
+    width = F.when(F.col(_DENSE).isNotNull(), F.lit(fine_seconds)).otherwise(F.lit(bucket_seconds)).cast("bigint")
+    return flagged.withColumn(_WIDTH, width).drop(_DENSE)
+
+
+def _bucket_of(ts: str) -> Column:
+    """Index of the bucket holding ``ts`` for the row's own bucket width (floor division)."""
+    micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {ts})"
+    unit = f"({_WIDTH} * 1000000)"
+    return F.expr(f"(({micros} - pmod({micros}, {unit})) div {unit})")
+
+
 def interval_join(
     intervals: DataFrame,
     points: DataFrame,
@@ -42,6 +78,8 @@ def interval_join(
     at: str,
     how: str = "inner",
     bucket_seconds: int = DAY_SECONDS,
+    dense: DataFrame | None | bool = True,
+    fine_seconds: int = FINE_BUCKET_SECONDS,
 ) -> DataFrame:
     """Pairs (interval, point) with equal non-NULL ``key`` and ``start <= at <= end``.
 
@@ -50,11 +88,31 @@ def interval_join(
     so a point on the instant where two intervals touch pairs with both.  The
     two inputs must share no column name other than ``key``; the result has
     ``key`` once, taken from the points.
+
+    Buckets are ``bucket_seconds`` wide, except for keys in ``dense`` (by
+    default the keys with the most intervals, see ``dense_keys``), which get
+    ``fine_seconds`` buckets on both sides: a key with a great many short
+    intervals then compares each point with the few intervals of its few
+    minutes instead of with a whole day of them.  ``dense=False`` turns this
+    off.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    iv = explode_buckets(intervals.where(F.col(key).isNotNull()), start, end, bucket_seconds).withColumnRenamed(key, _IK)
-    pts = points.withColumn(_PB, time_bucket(at, bucket_seconds))
+    valid = intervals.where(F.col(key).isNotNull())
+    if dense is True:
+        dense = dense_keys(valid, key)
+    elif dense is False:
+        dense = None
+    if dense is None:
+        iv = explode_buckets(valid, start, end, bucket_seconds).withColumnRenamed(key, _IK)
+        pts = points.withColumn(_PB, time_bucket(at, bucket_seconds))
+    else:
+        iv = _with_width(valid, key, dense, bucket_seconds, fine_seconds)
+        iv = iv.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
+        iv = iv.withColumn(_IB, F.explode(F.sequence(_bucket_of(start), _bucket_of(end)))).drop(_WIDTH)
+        iv = iv.withColumnRenamed(key, _IK)
+        pts = _with_width(points, key, dense, bucket_seconds, fine_seconds)
+        pts = pts.withColumn(_PB, _bucket_of(at)).drop(_WIDTH)
     cond = (
         (pts[key] == iv[_IK])
         & (pts[_PB] == iv[_IB])
