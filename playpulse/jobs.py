@@ -183,11 +183,17 @@ def overlapping_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All 122 checks; the overlap pairs are stored as a failures table first."""
-    pairs = overlapping_sessions(spark, tables_dir)
-    return quality.collect_quality_report(
-        _raw(spark, tables_dir), _staged(spark, tables_dir), _marts(spark, tables_dir, materialize=True), pairs
+    """All 122 checks; the overlap pairs are stored as a failures table.
+
+    Storing the pairs and writing the six marts are independent, so they run
+    side by side before the checks, which run one concurrent job per relation.
+    """
+    from playpulse.config import run_concurrently
+
+    ready = run_concurrently(
+        {"pairs": lambda: overlapping_sessions(spark, tables_dir), "marts": lambda: _marts(spark, tables_dir, materialize=True)}
     )
+    return quality.collect_quality_report(_raw(spark, tables_dir), _staged(spark, tables_dir), ready["marts"], ready["pairs"])
 
 
 # -- warehouse refreshes ---------------------------------------------------------------
