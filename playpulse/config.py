@@ -37,13 +37,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Streaming progress and lineage cuts live here.  The setting is read from
-    the session; a job never invents a machine-local folder.
+    the session (``spark.checkpoint.dir``, or the context's checkpoint
+    folder); when neither is set, a folder inside the catalog's warehouse,
+    which is shared storage as well, is used.  A job never invents a
+    machine-local folder.
     """
-    directory = spark.conf.get("spark.checkpoint.dir", None)
+    directory = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not directory:
-        directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        directory = f"{warehouse_root(spark)}/_checkpoints"
     return directory.rstrip("/")
 
 
