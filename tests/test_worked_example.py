@@ -147,3 +147,37 @@ def test_version_crash_rate(spark):
     st = Staging(*raw_frames(spark, events=events))
     got = {(str(r.event_date), r.game_version): (r.closes, r.crashes, r.crash_rate_pct) for r in payloads.version_crash_rate(st.events).collect()}
     assert got == {("2024-01-01", "1.0.0"): (4, 2, 50.0), ("2024-01-01", "1.1.0"): (1, 1, 100.0)}
+
+
+def test_marts_reconcile_on_clean_data(staged):
+    from playpulse.plans import diagnostics
+
+    marts = {
+        "dim_players": core.dim_players(staged.players, staged.sessions, AS_OF),
+        "fct_sessions": core.fct_sessions(staged.sessions, staged.players, staged.events),
+        "fct_game_events": core.fct_game_events(staged.events, staged.sessions, staged.players),
+        "daily_active_players": reports.daily_active_players(staged.sessions, staged.players),
+        "funnel_sessions": reports.funnel_sessions(staged.sessions, staged.events, staged.players),
+    }
+    rows = {r.measure: (r.actual, r.expected, r.matches) for r in diagnostics.mart_reconciliation(marts, staged.events).collect()}
+    assert rows == {
+        "dim_players_sessions": (7, 7, True),
+        "daily_active_players_sessions": (7, 7, True),
+        "funnel_sessions_sessions": (7, 7, True),
+        "fct_game_events_rows": (8, 8, True),
+    }
+
+
+def test_csv_scan_round_trip(spark, scratch_dir):
+    from compare import multiset
+
+    from playpulse.sources.tables import RawTables
+
+    folder = f"{scratch_dir}/csv_tables"
+    for name, df in zip(["raw_players", "raw_sessions", "raw_game_events"], raw_frames(spark)):
+        df.coalesce(1).write.option("header", "true").option("quote", '"').option("escape", '"').csv(f"{folder}/{name}.csv")
+    csv = RawTables(spark, folder, fmt="csv")
+    p, s, e = raw_frames(spark)
+    assert multiset(csv.players.collect()) == multiset(p.collect())
+    assert multiset(csv.sessions.collect()) == multiset(s.collect())
+    assert multiset(csv.events.collect()) == multiset(e.collect())
