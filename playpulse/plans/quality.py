@@ -8,7 +8,6 @@ suite is a list of ``Check`` declarations evaluated by ``run_checks``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playpulse.operators.checks import (
     Check,
@@ -197,9 +196,3 @@ def collect_quality_report(
 def checks_on(checks: list[Check], relations: set[str]) -> list[Check]:
     """The checks that read only the given relations."""
     return [c for c in checks if c.reads <= relations]
-
-
-def failed_relations(report: DataFrame) -> set[str]:
-    """Relations with at least one failed check in a report (a small collect of names)."""
-    rows = report.where(F.col("status") == "fail").select("relation").distinct().collect()
-    return {r["relation"] for r in rows}

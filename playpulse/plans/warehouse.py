@@ -11,7 +11,6 @@ Only check counts and row counts come back to the Spark driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playpulse.config import DEFAULT_CONCURRENT_JOBS, run_concurrently
 from playpulse.operators.checks import REPORT_COLUMNS
@@ -201,7 +200,3 @@ def refresh_warehouse(
 
     publish_table(spark.createDataFrame(report_rows, REPORT_SCHEMA), f"{audit_layer}.quality_report", root)
     return _summary(spark, summary)
-
-
-def stored_report(spark: SparkSession, audit_layer: str = "audit") -> DataFrame:
-    return spark.table(f"{audit_layer}.quality_report").orderBy(F.col("status"), F.col("relation"))

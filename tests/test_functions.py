@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from playpulse.functions.numeric import guarded_rate, safe_percent
 from playpulse.functions.times import minutes_between, parse_timestamp, seconds_between
