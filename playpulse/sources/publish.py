@@ -55,15 +55,32 @@ def point_table(spark: SparkSession, name: str, location: str, schema: T.StructT
     if "." in name:
         ensure_namespace(spark, name.split(".")[0])
     if table_exists(spark, name):
-        if _table_type(spark, name) == "VIEW":
+        kind = _table_type(spark, name)
+        if kind == "VIEW":
             spark.sql(f"DROP VIEW {quote(name)}")
-        elif _table_type(spark, name) != "EXTERNAL":
+        elif kind != "EXTERNAL":
             raise RuntimeError(f"{name} is a managed table; refusing to replace it")
-        else:
+        elif _shape(spark.table(name).schema) != _shape(schema) or _is_partitioned(spark, name):
             spark.sql(f"DROP TABLE {quote(name)}")
+        else:
+            # Same schema: repoint the table in one catalog step, so readers
+            # never find it missing.
+            spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return
     spark.sql(f"CREATE TABLE {quote(name)} ({schema_ddl(schema)}) USING {fmt} LOCATION '{location}'")
 
 
+def _shape(schema: T.StructType) -> list[tuple[str, str]]:
+    """Column names and types, ignoring nullability (catalog columns are always nullable)."""
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
+def _is_partitioned(spark: SparkSession, name: str) -> bool:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect()
+    return any(r["col_name"] == "# Partition Information" for r in rows)
+
+
 def version_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
     namespace, _, table = name.rpartition(".")
     base = root or warehouse_root(spark)
