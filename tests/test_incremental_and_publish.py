@@ -45,3 +45,25 @@ def test_merge_rerun_is_stable(spark, sf001):
     first = multiset(jobs.merge_landed_events(spark, sf001).collect())
     second = multiset(jobs.merge_landed_events(spark, sf001).collect())
     assert first == second
+
+
+def test_refresh_warehouse_builds_everything_on_clean_tables(spark, scratch_dir):
+    from worked_example import write_tables
+
+    folder = write_tables(spark, f"{scratch_dir}/clean_tables")
+    rows = {r.relation: (r.layer, r.status, r.row_count) for r in jobs.refresh_warehouse(spark, folder).collect()}
+    assert rows == {
+        "stg_players": ("staging", "built", 4),
+        "stg_sessions": ("staging", "built", 7),
+        "stg_game_events": ("staging", "built", 8),
+        "dim_players": ("marts", "built", 4),
+        "fct_sessions": ("marts", "built", 7),
+        "fct_game_events": ("marts", "built", 8),
+        "daily_active_players": ("marts", "built", 4),
+        "funnel_sessions": ("marts", "built", 4),
+        "retention": ("marts", "built", 1),
+    }
+    report = spark.table("audit.quality_report").collect()
+    assert len(report) == 122 and all(r.status == "pass" for r in report)
+    assert spark.table("staging.stg_players").count() == 4
+    assert spark.table("audit.sessions_no_overlap").count() == 0
