@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from playpulse.functions.numeric import round_two_places, safe_percent
 from playpulse.functions.times import calendar_date
-from playpulse.operators.intervals import DAY_SECONDS, interval_join
+from playpulse.operators.intervals import DAY_SECONDS, dense_keys, interval_join
+from playpulse.operators.salting import salted_join
 from playpulse.plans.core import SESSION_COLUMNS
 
 FUNNEL_STEPS = ["game_started", "chapter_started", "checkpoint_reached", "chapter_completed", "game_closed"]
@@ -76,9 +77,13 @@ def session_step_flags(sessions: DataFrame, events: DataFrame, bucket_seconds: i
     return contributions.groupBy(*SESSION_COLUMNS).agg(*flags, *counts)
 
 
-def funnel_sessions_from_flags(flags: DataFrame, players: DataFrame) -> DataFrame:
-    """Roll session step flags up per platform, country, difficulty and start date."""
-    joined = flags.join(slice_attributes(players), "player_id", "left")
+def funnel_sessions_from_flags(flags: DataFrame, players: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Roll session step flags up per platform, country, difficulty and start date.
+
+    ``hot`` lists player ids whose session groups are spread over several
+    tasks in the join to the players.
+    """
+    joined = salted_join(flags, slice_attributes(players), "player_id", hot, ["session_id", "session_start_at"])
     total = F.count_distinct("session_id")
     grouped = joined.groupBy(
         "platform", "country_code", "difficulty_selected", calendar_date("session_start_at").alias("session_date")
@@ -107,7 +112,8 @@ def funnel_sessions_from_flags(flags: DataFrame, players: DataFrame) -> DataFram
 
 def funnel_sessions(sessions: DataFrame, events: DataFrame, players: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Share of sessions reaching each funnel step, per start date, platform, country and difficulty."""
-    return funnel_sessions_from_flags(session_step_flags(sessions, events, bucket_seconds), players)
+    flags = session_step_flags(sessions, events, bucket_seconds)
+    return funnel_sessions_from_flags(flags, players, dense_keys(sessions, "player_id"))
 
 
 COHORT_SLICE = ["cohort_date", "country_code", "difficulty_selected"]

@@ -56,3 +56,36 @@ def test_hot_player_events_are_spread_and_exact(spark):
     assert buckets == 30
     fact = core.fct_sessions(st.sessions, st.players, st.events).where(F.col("player_id") == "hot")
     assert {r.total_events for r in fact.collect()} == {46}
+
+
+def test_salted_join_equals_plain_join(spark):
+    from compare import multiset
+
+    from playpulse.operators.salting import salted_join
+
+    # Made-up rows: key "hot" holds most fact rows and has two dimension rows.
+    fact = spark.createDataFrame([("hot", i) for i in range(500)] + [("k1", 1), ("k2", 2), (None, 3)], "player_id string, n long")
+    dim = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("k1", "c")], "player_id string, attr string")
+    hot = spark.createDataFrame([("hot",)], "player_id string")
+    plain = fact.join(dim, "player_id", "left")
+    salted = salted_join(fact, dim, "player_id", hot, ["n"], "left", salts=8)
+    assert multiset(salted.collect()) == multiset(plain.select(*salted.columns).collect())
+
+
+def test_marts_with_a_salted_hot_player_match_unsalted(spark, sf001):
+    from compare import multiset
+
+    from playpulse import jobs
+    from playpulse.operators.intervals import dense_keys
+
+    st = jobs._staging(spark, sf001)
+    hot = dense_keys(st.sessions, "player_id", min_intervals=10, top=3)
+    assert hot.count() == 3
+    summary = core.session_event_summary(core.event_session_pairs(st.sessions, st.events))
+    salted = core.fct_sessions_from_summary(st.sessions, st.players, summary, hot)
+    plain = core.fct_sessions_from_summary(st.sessions, st.players, summary, None)
+    assert multiset(salted.collect()) == multiset(plain.collect())
+    best = core.keep_first_match(
+        core.event_candidates(st.events, st.sessions), "event_id", [F.col(c).asc_nulls_last() for c in core.EVENT_CANDIDATE_ORDER]
+    )
+    assert multiset(core.finish_event_fact(best, st.players, hot).collect()) == multiset(core.finish_event_fact(best, st.players).collect())
