@@ -17,6 +17,7 @@ from playpulse.sources.publish import materialize as materialize_frame
 from playpulse.sources.publish import publish_table, register_raw_tables, store_failures
 from playpulse.sources.tables import RawTables
 from playpulse.streaming import checks as stream_checks
+from playpulse.streaming import cohorts as stream_cohorts
 from playpulse.streaming import facts as stream_facts
 from playpulse.streaming import landed as stream_landed
 from playpulse.streaming.common import checkpoint_for, raw_stream, run_until_caught_up
@@ -517,3 +518,14 @@ def version_crash_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_attribution_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = _staging(spark, tables_dir)
     return diagnostics.daily_attribution_coverage(st.events, st.sessions)
+
+
+def stream_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort retention kept current from the raw session table read as a stream."""
+    days, grid = f"{LIVE}.stream_retention_player_days", f"{LIVE}.stream_cohort_day_activity"
+    query = stream_cohorts.start_retention_stream(
+        spark, raw_stream(spark, tables_dir, "raw_sessions"), _staging(spark, tables_dir).players, days, grid,
+        checkpoint_for(spark, "retention", tables_dir),
+    )
+    run_until_caught_up(query)
+    return stream_cohorts.retention_from_grid(spark.table(grid))
