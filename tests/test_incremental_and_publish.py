@@ -67,3 +67,15 @@ def test_refresh_warehouse_builds_everything_on_clean_tables(spark, scratch_dir)
     assert len(report) == 122 and all(r.status == "pass" for r in report)
     assert spark.table("staging.stg_players").count() == 4
     assert spark.table("audit.sessions_no_overlap").count() == 0
+
+
+def test_staging_views_hold_the_same_rows_as_the_staging_frames(spark, sf001):
+    jobs.refresh_staging(spark, sf001)
+    for name, frame in [
+        ("stg_players", jobs.stg_players(spark, sf001)),
+        ("stg_sessions", jobs.stg_sessions(spark, sf001)),
+        ("stg_game_events", jobs.stg_game_events(spark, sf001)),
+    ]:
+        view = spark.table(f"staging.{name}")
+        assert view.columns == frame.columns
+        assert multiset(view.collect()) == multiset(frame.collect()), name
