@@ -529,3 +529,7 @@ def stream_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     run_until_caught_up(query)
     return stream_cohorts.retention_from_grid(spark.table(grid))
+
+
+def session_gap_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.session_gap_distribution(_staging(spark, tables_dir).sessions)

@@ -246,8 +246,8 @@ def merge_intervals(
 ) -> DataFrame:
     """Maximal spans of each key's intervals whose closed ranges chain by overlap or touch.
 
-    Output: key, span_start, span_end, rows (intervals in the span) and
-    distinct_ids.  A new span begins where an interval starts after the
+    Output: key, span_no (1, 2, ... in time order per key), span_start,
+    span_end, rows (intervals in the span) and distinct_ids.  A new span begins where an interval starts after the
     latest end seen so far.  That running maximum is a prefix scan; it is
     computed in two levels so a key with very many intervals is not sorted in
     one task: inside each (key, start bucket) with a window, and across a
@@ -288,4 +288,4 @@ def merge_intervals(
         F.max("e").alias("span_end"),
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("id").alias("distinct_ids"),
-    ).select(F.col("k").alias(key), "span_start", "span_end", "rows", "distinct_ids")
+    ).select(F.col("k").alias(key), "span_no", "span_start", "span_end", "rows", "distinct_ids")

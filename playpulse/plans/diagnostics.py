@@ -409,3 +409,49 @@ def daily_attribution_coverage(events: DataFrame, sessions: DataFrame) -> DataFr
         F.col("attributed_events").cast("bigint"),
         safe_percent("attributed_events", "events").alias("attributed_pct"),
     )
+
+
+# Idle-gap classes between consecutive play spans: (label, upper bound in seconds, exclusive).
+GAP_CLASSES = [
+    ("under 1 minute", 60),
+    ("1 to 5 minutes", 300),
+    ("5 to 30 minutes", 1_800),
+    ("30 minutes to 2 hours", 7_200),
+    ("2 to 12 hours", 43_200),
+    ("12 to 24 hours", 86_400),
+    ("1 to 7 days", 604_800),
+    ("7 days or more", None),
+]
+
+
+def session_gap_distribution(sessions: DataFrame) -> DataFrame:
+    """How long players stay away between consecutive play spans, as a histogram.
+
+    Spans are numbered consecutively per player, so each span meets the next
+    one through an equi-join on (player, number + 1); no window orders a
+    whole player's spans in one task.  Output: gap_class, class_order, gaps,
+    players (distinct), share_pct of all gaps.
+    """
+    spans = merge_intervals(sessions, "player_id", "session_start_at", "session_end_at", "session_id")
+    this = spans.select("player_id", "span_no", F.col("span_end").alias("_end"))
+    after = spans.select("player_id", (F.col("span_no") - 1).alias("span_no"), F.col("span_start").alias("_next"))
+    gaps = this.join(after, ["player_id", "span_no"], "inner").withColumn(
+        "gap_seconds", F.expr("timestampdiff(SECOND, _end, _next)")
+    )
+    label, order = F.lit(GAP_CLASSES[-1][0]), F.lit(len(GAP_CLASSES))
+    for i, (name, upper) in reversed(list(enumerate(GAP_CLASSES[:-1], start=1))):
+        label = F.when(F.col("gap_seconds") < upper, F.lit(name)).otherwise(label)
+        order = F.when(F.col("gap_seconds") < upper, F.lit(i)).otherwise(order)
+    grouped = gaps.groupBy(label.alias("gap_class"), order.alias("class_order")).agg(
+        F.count(F.lit(1)).alias("gaps"), F.count_distinct("player_id").alias("players")
+    )
+    total = gaps.agg(F.count(F.lit(1)).alias("_all")).withColumn("_j", F.lit(0))
+    # The total is a single row, so broadcasting it is bounded.
+    with_total = grouped.withColumn("_j", F.lit(0)).join(F.broadcast(total), "_j")
+    return with_total.select(
+        "gap_class",
+        F.col("class_order").cast("int"),
+        F.col("gaps").cast("bigint"),
+        F.col("players").cast("bigint"),
+        safe_percent("gaps", "_all").alias("share_pct"),
+    )

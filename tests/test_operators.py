@@ -58,7 +58,7 @@ def test_merge_intervals_match_sequential_merge(spark):
     rows += rows[:15]
     rows.append(("p0", "bad", BASE + timedelta(days=1), BASE))
     df = spark.createDataFrame(rows, "player_id string, session_id string, s timestamp_ntz, e timestamp_ntz")
-    got = Counter(tuple(r) for r in merge_intervals(df, "player_id", "s", "e", "session_id").collect())
+    got = Counter(tuple(r) for r in merge_intervals(df, "player_id", "s", "e", "session_id").drop("span_no").collect())
     want = Counter()
     for player in {r[0] for r in rows}:
         mine = sorted((r for r in rows if r[0] == player and r[2] <= r[3]), key=lambda r: (r[2], r[3]))
@@ -192,3 +192,29 @@ def test_strict_json_object_keys():
     for text, keys in cases.items():
         assert _object_keys(text) == keys, text
     assert json.loads('{"a":1}') == {"a": 1}
+
+
+def test_session_gap_distribution_matches_sequential_spans(spark, sf001):
+    from playpulse import jobs
+    from playpulse.plans.diagnostics import GAP_CLASSES, session_gap_distribution
+
+    sessions = jobs.stg_sessions(spark, sf001)
+    rows = [r for r in sessions.collect() if r.player_id and r.session_start_at and r.session_end_at and r.session_start_at <= r.session_end_at]
+    by_player = {}
+    for r in rows:
+        by_player.setdefault(r.player_id, []).append((r.session_start_at, r.session_end_at))
+    counts, players = Counter(), {}
+    for pid, ivs in by_player.items():
+        spans = []
+        for s, e in sorted(ivs):
+            if spans and s <= spans[-1][1]:
+                spans[-1][1] = max(spans[-1][1], e)
+            else:
+                spans.append([s, e])
+        for (_, end), (start, _) in zip(spans, spans[1:]):
+            gap = int(start.timestamp()) - int(end.timestamp())
+            label = next(name for name, upper in GAP_CLASSES if upper is None or gap < upper)
+            counts[label] += 1
+            players.setdefault(label, set()).add(pid)
+    got = {r.gap_class: (r.gaps, r.players) for r in session_gap_distribution(sessions).collect()}
+    assert got == {k: (v, len(players[k])) for k, v in counts.items()}
