@@ -212,7 +212,7 @@ def test_session_gap_distribution_matches_sequential_spans(spark, sf001):
             else:
                 spans.append([s, e])
         for (_, end), (start, _) in zip(spans, spans[1:]):
-            gap = int(start.timestamp()) - int(end.timestamp())
+            gap = (start - end) // timedelta(seconds=1)
             label = next(name for name, upper in GAP_CLASSES if upper is None or gap < upper)
             counts[label] += 1
             players.setdefault(label, set()).add(pid)
