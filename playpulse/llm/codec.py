@@ -8,6 +8,7 @@ change what stands before it, so those ids are final and are let go.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -52,7 +53,7 @@ def encode_words(words: Iterable[str], vocabulary: PieceVocabulary) -> Iterator[
 
     Short words go in order, so each builds on the boundaries that it shares with the one before.
     """
-    before, pieces, scores = "", [""], [0.0]
+    before, pieces, scores, known = "", [""], [0.0], vocabulary.ids
     for word in sorted(words):
         run = vocabulary.leading_spaces(word)
         core = word[run - 1 :] if run else word
@@ -69,7 +70,10 @@ def encode_words(words: Iterable[str], vocabulary: PieceVocabulary) -> Iterator[
             found.reverse()
         if run:
             found = vocabulary.spaces(run) + found[1:] if found[0] == SPACE else vocabulary.spaces(run - 1) + found
-        yield word, [i for piece in found for i in vocabulary.encode_piece(piece)]
+        try:
+            yield word, list(map(known.__getitem__, found))
+        except KeyError:
+            yield word, [i for piece in found for i in vocabulary.encode_piece(piece)]
 
 
 class Codec:
@@ -93,7 +97,7 @@ class Codec:
             self._chars = 0
         seen = self._seen
         for word, ids in encode_words(set().union(*parts).difference(seen), self.vocabulary):
-            seen[word] = np.array(ids, np.int32).tobytes()
+            seen[word] = array("i", ids).tobytes()
             self._chars += len(word)
         return [np.frombuffer(b"".join(map(seen.__getitem__, words)), np.int32) for words in parts]
 
@@ -107,6 +111,17 @@ class Codec:
         return data.removeprefix(b" ").decode("utf-8", "replace")
 
 
+_codecs: dict[int, Codec] = {}
+
+
+def _codec_of(shared) -> Codec:
+    """The codec of a broadcast vocabulary: a Python worker keeps it, with the words it knows, from task to task."""
+    if id(shared.value) not in _codecs:
+        _codecs.clear()
+        _codecs[id(shared.value)] = Codec(shared.value)
+    return _codecs[id(shared.value)]
+
+
 def encode_documents(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     """Each row's ids (``doc_id, ids, n_tokens``) with a check that they decode to the text.
 
@@ -120,7 +135,7 @@ def encode_documents(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches):
-        codec = Codec(shared.value)
+        codec = _codec_of(shared)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for at in range(0, len(texts), TEXTS_PER_WALK):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -13,18 +12,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playpulse.sources.publish import materialize
+
 UNDETERMINED = "und"
 
 #: Size of a model: languages, and words and n-grams of each length kept for each language.
 MAX_LANGUAGES = 64
 WORDS_PER_LANGUAGE = 10_000
 GRAMS_PER_LANGUAGE = 5_000
-LONGEST_GRAM = 4
+LONGEST_GRAM = 3
 
 #: Distinct entries a task counts before it passes them on.
 COUNTER_ENTRIES = 400_000
 #: Words whose scores a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 
 _WORDS = re.compile(r"[^\W\d_]+")
 
@@ -37,54 +38,88 @@ def grams(word: str, length: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """``languages``, and by length (0 for whole words) the log frequency of each entry in each language."""
+    """``languages``, the rows of words and (by length) of n-grams, and the log frequencies in each language by row."""
 
     languages: list[str]
-    scores: list[dict[str, np.ndarray]]
-
-    def word_score(self, word: str) -> np.ndarray:
-        """Log frequency of a known word, else the mean over its longest n-grams of which any is known."""
-        known = self.scores[0].get(word)
-        if known is not None:
-            return known
-        for length in range(LONGEST_GRAM, 0, -1):
-            found = [s for g in grams(word, length) if (s := self.scores[length].get(g)) is not None]
-            if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
-
-
-def count_entries(labelled: DataFrame) -> DataFrame:
-    """``lang, length, entry, n``: how often each word (length 0) and n-gram occurs, over ``lang, text``."""
+    rows: list[dict[str, int]]
+    frequencies: np.ndarray
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Log frequencies of known words; of others the mean over their longest n-grams of which any is known."""
+        found, sizes = [], []
+        for word in words:
+            row = self.rows[0].get(word)
+            own = [row] if row is not None else []
+            for length in range(LONGEST_GRAM, 0, -1):
+                if own:
+                    break
+                table = self.rows[length]
+                own = [table[g] for g in grams(word, length) if g in table]
+            found += own or [len(self.frequencies) - 1]
+            sizes.append(len(own) or 1)
+        starts = np.cumsum([0, *sizes[:-1]])
+        return np.add.reduceat(self.frequencies[found], starts, axis=0) / np.array(sizes)[:, None]
+
+
+def count_words(labelled: DataFrame) -> DataFrame:
+    """``lang, length, entry, n``: how often each word (length 0) occurs, over ``lang, text``."""
 
     def count(batches):
         words: dict[str, Counter] = {}
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for lang, counts in words.items():
-                found = [Counter() for _ in range(LONGEST_GRAM + 1)]
-                found[0] = counts
-                for word, n in counts.items():
-                    # A very long word says no more of a language than its start.
-                    for length in range(1, LONGEST_GRAM + 1):
-                        for gram in grams(word, length):
-                            found[length][gram] += n
-                for length, entries in enumerate(found):
-                    n = len(entries)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * n, pa.string()), pa.array([length] * n, pa.int32()), pa.array(list(entries), pa.string()), pa.array(list(entries.values()), pa.int64())],
-                        ["lang", "length", "entry", "n"],
-                    )
-            words.clear()
-
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words.setdefault(lang, Counter()).update(_WORDS.findall(text.as_py().lower()))
-                if sum(map(len, words.values())) > COUNTER_ENTRIES:
-                    yield from flush()
-        yield from flush()
+            if sum(map(len, words.values())) > COUNTER_ENTRIES:
+                yield from _entries(words, 0)
+                words.clear()
+        yield from _entries(words, 0)
+
+    return _summed(labelled.mapInArrow(count, _COUNTS))
+
+
+def weighted_grams(words: list[tuple[str, int]], length: int) -> dict[str, int]:
+    """Counts of the n-grams of words that occur so many times; up to three characters fit in a number."""
+    joined = np.frombuffer("".join(f"<{word}>" for word, _ in words).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    times = np.repeat([n for _, n in words], [len(word) + 2 for word, _ in words])
+    places = len(joined) - length + 1
+    keys, inside = np.zeros(places, np.uint64), np.ones(places, bool)
+    for i in range(length):
+        part = joined[i : i + places]
+        keys = (keys << np.uint64(21)) | part
+        if i < length - 1:
+            inside &= part != ord(">")
+    keys, at = np.unique(keys[inside], return_inverse=True)
+    sums = np.bincount(at, times[:places][inside]).astype(np.int64)
+    letters = np.stack([(keys >> np.uint64(21 * i)) & np.uint64(2**21 - 1) for i in reversed(range(length))], axis=1)
+    text = letters.astype("<u4").tobytes().decode("utf-32-le")
+    return {text[i * length : (i + 1) * length]: n for i, n in enumerate(sums.tolist())}
+
+
+def count_grams(words: DataFrame) -> DataFrame:
+    """The same for the n-grams of counted words, each word being split once for the whole corpus."""
+
+    def count(batches):
+        for batch in batches:
+            words = {}
+            for lang, word, n in zip(*(batch.column(c).to_pylist() for c in ("lang", "entry", "n"))):
+                words.setdefault(lang, []).append((word, n))
+            for length in range(1, LONGEST_GRAM + 1):
+                yield from _entries({lang: weighted_grams(found, length) for lang, found in words.items()}, length)
 
-    partial = labelled.mapInArrow(count, "lang string, length int, entry string, n long")
+    return _summed(words.mapInArrow(count, _COUNTS))
+
+
+_COUNTS = "lang string, length int, entry string, n long"
+
+
+def _entries(counted: dict[str, dict[str, int]], length: int) -> Iterator[pa.RecordBatch]:
+    for lang, counts in counted.items():
+        n = len(counts)
+        columns = [pa.array([lang] * n, pa.string()), pa.array([length] * n, pa.int32()), pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "length", "entry", "n"])
+
+
+def _summed(partial: DataFrame) -> DataFrame:
     return partial.groupBy("lang", "length", "entry").agg(F.sum("n").alias("n"))
 
 
@@ -96,8 +131,9 @@ def train(docs: DataFrame, usable: Column | None = None) -> LanguageModel:
     known = docs.where(F.lit(True) if usable is None else usable).select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     languages = sorted(r[0] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect())
     if not languages:
-        return LanguageModel([], [{} for _ in range(LONGEST_GRAM + 1)])
-    counts = count_entries(known.where(F.col("lang").isin(languages)))
+        return LanguageModel([], [{} for _ in range(LONGEST_GRAM + 1)], np.zeros((1, 0)))
+    words = materialize(count_words(known.where(F.col("lang").isin(languages))), "words-by-language")
+    counts = words.union(count_grams(words))
     order = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "entry")
     most = F.when(F.col("length") == 0, WORDS_PER_LANGUAGE).otherwise(GRAMS_PER_LANGUAGE)
     kept = counts.withColumn("place", F.row_number().over(order)).where((F.col("place") <= WORDS_PER_LANGUAGE) & (F.col("place") <= most))
@@ -106,23 +142,36 @@ def train(docs: DataFrame, usable: Column | None = None) -> LanguageModel:
     for lang, length, entry, n, _ in kept.collect():
         table[length].setdefault(entry, {})[lang] = n
         totals[lang, length] += n
-    scores = []
+    rows, frequencies = [], []
     for length, entries in enumerate(table):
         # An entry that a language lacks counts as half an occurrence there.
-        base = np.array([math.log(totals[lang, length] + 0.5 * len(entries) + 1) for lang in languages])
-        scores.append({entry: np.log([found.get(lang, 0.5) for lang in languages]) - base for entry, found in entries.items()})
-    return LanguageModel(languages, scores)
+        base = np.log([totals[lang, length] + 0.5 * len(entries) + 1 for lang in languages])
+        rows.append({entry: len(frequencies) + i for i, entry in enumerate(entries)})
+        frequencies += [np.log([found.get(lang, 0.5) for lang in languages]) - base for found in entries.values()]
+    # The last row is for words of which nothing is known.
+    return LanguageModel(languages, rows, np.array([*frequencies, np.zeros(len(languages))]))
 
 
-class _WordScores(dict):
-    def __init__(self, model: LanguageModel):
-        super().__init__()
-        self.model, self.rows = model, np.zeros((REMEMBERED_WORDS, len(model.languages)))
+class _Scorer:
+    """Scores texts, remembering the words met."""
 
-    def __missing__(self, word: str) -> int:
-        at = self[word] = len(self)
-        self.rows[at] = self.model.word_score(word)
-        return at
+    def __init__(self, model: LanguageModel):
+        self.model, self.seen, self.used = model, {}, 0
+        self.scores = np.zeros((REMEMBERED_WORDS, len(model.languages)))
+
+    def totals(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
+        new = list(set().union(*texts).difference(self.seen))
+        if self.used + len(new) > len(self.scores):
+            self.seen, self.used = {}, 0
+            new = list(set().union(*texts))
+            if len(new) > len(self.scores):
+                self.scores = np.zeros((len(new), self.scores.shape[1]))
+        if new:
+            self.scores[self.used : self.used + len(new)] = self.model.word_scores(new)
+            self.seen.update(zip(new, range(self.used, self.used + len(new))))
+            self.used += len(new)
+        for words in texts:
+            yield self.scores[list(map(self.seen.__getitem__, words))].sum(axis=0) if words else np.zeros(self.scores.shape[1])
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -135,25 +184,19 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def work(batches):
         model = shared.value
-        seen = _WordScores(model)
+        scorer = _Scorer(model)
         for batch in batches:
             languages, scores = [], []
-            for text in batch.column(1):
-                words = _WORDS.findall((text.as_py() or "").lower())
-                if not words or not model.languages:
-                    languages.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                total = np.zeros(len(model.languages))
-                for at in range(0, len(words), 100_000):
-                    part = words[at : at + 100_000]
-                    if len(seen) + len(part) > REMEMBERED_WORDS:
-                        seen.clear()
-                    total += seen.rows[[seen[word] for word in part]].sum(axis=0)
-                odds = np.exp(total - total.max())
-                best = int(odds.argmax())
-                languages.append(model.languages[best])
-                scores.append(float(odds[best] / odds.sum()))
+            texts = batch.column(1)
+            for at in range(0, len(texts), 500):
+                parts = [_WORDS.findall((text.as_py() or "").lower()) for text in texts[at : at + 500]]
+                if not model.languages:
+                    parts = [[] for _ in parts]
+                for words, total in zip(parts, scorer.totals(parts)):
+                    odds = np.exp(total - total.max()) if words else np.zeros(1)
+                    best = int(odds.argmax())
+                    languages.append(model.languages[best] if words else UNDETERMINED)
+                    scores.append(float(odds[best] / odds.sum()) if words else 0.0)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(work, "doc_id long, lang_pred string, score double")

@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 SPACE = "▁"
 #: Remembered verdicts on neighbouring pieces; the table starts afresh when it is full.
 MAX_NEIGHBOURS = 300_000
+_PAIR = (2,)
 _WORDS = re.compile(" +[^ ]*|[^ ]+")
 _WORDS_AND_LINES = re.compile(r" +[^ \n]*|[^ \n]+|\n+")
 
@@ -64,13 +65,13 @@ class PieceVocabulary:
         # straddles the start of a word and words can be segmented alone.
         self.words_stand_alone = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self._lines_stand_alone = not any("\n" in p for p in self.ids if len(p) > 1)
-        # Lengths of the pieces that end with two given characters, and what
-        # an uncovered character costs: more than any piece.
+        # Lengths that pieces ending with three given characters have, and two
+        # to try always; an uncovered character costs more than any piece.
         ends = defaultdict(set)
         for piece in self.ids:
-            if len(piece) > 1:
-                ends[piece[-2:]].add(len(piece))
-        self._lengths = {end: tuple(sorted(found, reverse=True)) for end, found in ends.items()}
+            if len(piece) > 2:
+                ends[piece[-3:]].add(len(piece))
+        self._lengths = {end: (*sorted(found, reverse=True), 2) for end, found in ends.items()}
         self._uncovered = min(self.scores.values(), default=0.0) - 10.0
         self._runs: dict[int, list[str]] = {}
         self._edges: dict[str, tuple | None] = {}
@@ -102,7 +103,7 @@ class PieceVocabulary:
         ids, lengths, neighbours = self.ids, self._lengths, self._neighbours
         if self.kind == "bpe":
             for end in range(base + len(pieces), upto + 1):
-                for length in lengths.get(text[end - 2 : end], ()):
+                for length in lengths.get(text[end - 3 : end], _PAIR):
                     start = end - length
                     if start >= base and (piece := text[start:end]) in ids:
                         pair = (pieces[start - base], piece)
@@ -115,7 +116,7 @@ class PieceVocabulary:
         for end in range(base + len(pieces), upto + 1):
             kept = text[end - 1]
             best = scores[end - 1 - base] + self.scores.get(kept, self._uncovered)
-            for length in lengths.get(text[end - 2 : end], ()):
+            for length in lengths.get(text[end - 3 : end], _PAIR):
                 start = end - length
                 if start >= base and (piece := text[start:end]) in ids and scores[start - base] + self.scores[piece] > best:
                     best, kept = scores[start - base] + self.scores[piece], piece
