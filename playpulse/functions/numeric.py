@@ -22,8 +22,8 @@ def round_two_places(c: str | Column) -> Column:
 
 def safe_percent(numerator: str | Column, denominator: str | Column) -> Column:
     """numerator / denominator × 100 as a double, two places; NULL on a zero or NULL divisor."""
-    ratio = F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
-    return F.round(ratio * F.lit(100.0), 2)
+    # Multiplying first keeps exact ties exact: 23 of 160 is 14.375, which rounds to 14.38.
+    return F.round(F.try_divide(_col(numerator).cast("double") * F.lit(100.0), _col(denominator).cast("double")), 2)
 
 
 def guarded_rate(count: str | Column, minutes: str | Column) -> Column:
@@ -31,7 +31,3 @@ def guarded_rate(count: str | Column, minutes: str | Column) -> Column:
     m = _col(minutes)
     return F.when(m > 0, F.round(_col(count).cast("double") / m.cast("double"), 2)).otherwise(F.lit(0.0))
 
-
-def case_when_present(guard: str | Column, value: Column) -> Column:
-    """``value`` only when ``guard`` is not NULL."""
-    return F.when(_col(guard).isNotNull(), value)

@@ -214,7 +214,8 @@ def refresh_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the marts from the staging views that already exist (it fails when they do not)."""
+    """Rebuild the marts from the staging views that already exist (it fails, and changes nothing, when they do not)."""
+    warehouse.staging_from_catalog(spark)
     register_raw_tables(spark, tables_dir)
     return warehouse.refresh_marts(spark, as_of=DEFAULT_AS_OF)
 

@@ -1,12 +1,9 @@
-"""Equi-joins that spread a few known hot keys over several partitions.
+"""Equi-joins to a small dimension that spread every key over several partitions.
 
-A fact row of a hot key gets a salt from a hash of its own columns; the
-dimension rows of that key are repeated once per salt value.  Every fact row
-still meets every dimension row of its key exactly once, but a key holding a
-third of the fact no longer lands in a single task.  Only the hot keys'
-dimension rows are repeated, and the hot list is bounded (see
-``operators.intervals.dense_keys``), so the dimension grows by a fixed
-amount whatever the data size.
+A fact row gets a salt from a hash of its own columns, and each dimension row is
+repeated once per salt value, so every fact row still meets every dimension row
+of its key exactly once.  All keys are treated alike, NULL included: a key that
+holds a third of the fact needs no list of hot keys to be found on.
 """
 
 from __future__ import annotations
@@ -14,31 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SALTS = 32
+SALTS = 16
 _SALT = "_salt"
-_HOT = "_hot_key"
 
 
-def _flag(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    # ``hot`` is a bounded list of keys, so broadcasting it is safe.
-    marks = F.broadcast(hot.select(F.col(hot.columns[0]).alias(_HOT)).distinct())
-    return df.join(marks, df[key] == marks[_HOT], "left")
-
-
-def salted_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    hot: DataFrame | None,
-    spread_by: list[str],
-    how: str = "left",
-    salts: int = DEFAULT_SALTS,
-) -> DataFrame:
-    """``fact.join(dim, key, how)`` with the keys listed in ``hot`` spread over ``salts`` partitions."""
-    if hot is None:
-        return fact.join(dim, key, how)
-    salt = F.when(F.col(_HOT).isNotNull(), F.pmod(F.xxhash64(*spread_by), F.lit(salts))).otherwise(F.lit(0))
-    salted_fact = _flag(fact, key, hot).withColumn(_SALT, salt.cast("int")).drop(_HOT)
-    every_salt = F.when(F.col(_HOT).isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_dim = _flag(dim, key, hot).withColumn(_SALT, F.explode(every_salt)).drop(_HOT)
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, spread_by: list[str], how: str = "left", salts: int = SALTS) -> DataFrame:
+    """``fact.join(dim, key, how)`` with each key spread over ``salts`` partitions."""
+    salted_fact = fact.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
+    salted_dim = dim.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_fact.join(salted_dim, [key, _SALT], how).drop(_SALT)

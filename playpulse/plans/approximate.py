@@ -1,8 +1,8 @@
 """Approximate reports for large data: distinct counts, quantiles and heavy hitters.
 
-Distinct counts use HyperLogLog++ sketches, which merge across partitions
-without moving the distinct values; quantiles use Greenwald-Khanna sketches;
-heavy hitters use merged Misra-Gries summaries.  Each reads its input once.
+Distinct counts use HyperLogLog sketches, which merge across partitions
+without moving the distinct values and are exact for small slices; quantiles
+use Greenwald-Khanna sketches; heavy hitters use frequent-items sketches.  Each reads its input once.
 """
 
 from __future__ import annotations
@@ -11,21 +11,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.times import calendar_date
-from playpulse.operators.sketches import heavy_hitters
 from playpulse.plans.reports import COHORT_SLICE, player_active_dates, slice_attributes
 
-# Relative standard error of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# The distinct-count sketches have 2 ** DISTINCT_LOG_SIZE registers: a relative standard error under 1%.
+DISTINCT_LOG_SIZE = 14
+# Items that the frequent-items sketch tracks; its error is a small multiple of the rows divided by them.
+TRACKED_ITEMS = 10_000
 # Rank accuracy of the quantile sketches (relative rank error 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_active_players(sessions: DataFrame, players: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_active_players(sessions: DataFrame, players: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
     """Estimated distinct active players per start date, platform, country and difficulty."""
     player_days = sessions.select("player_id", calendar_date("session_start_at").alias("session_date"), "platform").distinct()
     joined = player_days.join(slice_attributes(players), "player_id", "left")
     return joined.groupBy("session_date", "platform", "country_code", "difficulty_selected").agg(
-        F.approx_count_distinct("player_id", rsd).cast("double").alias("active_players_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("player_id", log_size)).cast("double").alias("active_players_estimate")
     )
 
 
@@ -47,10 +48,10 @@ def approx_session_duration_quantiles(sessions: DataFrame, accuracy: int = QUANT
     )
 
 
-def approx_cohort_activity(players: DataFrame, sessions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_cohort_activity(players: DataFrame, sessions: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
     """Estimated active players per cohort slice and day offset, with the earliest-day estimate."""
     grid = player_active_dates(players, sessions).groupBy(*COHORT_SLICE, "days_since_cohort").agg(
-        F.approx_count_distinct("player_id", rsd).cast("double").alias("active_players_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("player_id", log_size)).cast("double").alias("active_players_estimate")
     )
     whole = (
         Window.partitionBy(*COHORT_SLICE)
@@ -60,7 +61,11 @@ def approx_cohort_activity(players: DataFrame, sessions: DataFrame, rsd: float =
     return grid.withColumn("cohort_size_estimate", F.first("active_players_estimate").over(whole))
 
 
-def approx_top_players(events: DataFrame, min_share: float = 0.01, error: float = 0.001) -> DataFrame:
+def approx_top_players(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Player ids holding at least ``min_share`` of the events, found in one pass."""
-    hitters = heavy_hitters(events.select("player_id"), "player_id", min_share, error)
-    return hitters.select("player_id", F.col("estimated_count").cast("bigint").alias("estimated_events"))
+    known = events.where(F.col("player_id").isNotNull())
+    # The bar is a little lower than the share, so that an underestimate misses nobody.
+    bar = 0.95 * min_share
+    top = F.expr(f"approx_top_k(player_id, {int(1 / bar) + 5}, {TRACKED_ITEMS})")
+    found = known.agg(F.count("*").alias("total"), top.alias("top")).select("total", F.explode("top").alias("hit"))
+    return found.where(F.col("hit.count") >= bar * F.col("total")).select(F.col("hit.item").alias("player_id"), F.col("hit.count").cast("bigint").alias("estimated_events"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playpulse.functions.numeric import guarded_rate, zero_fill
 from playpulse.functions.times import calendar_date, days_since, seconds_between
-from playpulse.operators.intervals import DAY_SECONDS, dense_keys, interval_join
+from playpulse.operators.intervals import DAY_SECONDS, interval_join
 from playpulse.operators.ranking import keep_first_match
 from playpulse.operators.salting import salted_join
 
@@ -101,14 +101,11 @@ def player_attributes(players: DataFrame) -> DataFrame:
     return players.select("player_id", *PLAYER_ATTRIBUTES)
 
 
-def fct_sessions_from_summary(sessions: DataFrame, players: DataFrame, summary: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def fct_sessions_from_summary(sessions: DataFrame, players: DataFrame, summary: DataFrame) -> DataFrame:
     """Assemble the session fact from staged sessions, players and a per-session event summary.
-
-    ``hot`` lists player ids whose sessions are spread over several tasks in
-    the join to the players.
     """
     s = sessions.select(*SESSION_COLUMNS)
-    enriched = salted_join(s, player_attributes(players), "player_id", hot, ["session_id", "session_start_at"])
+    enriched = salted_join(s, player_attributes(players), "player_id", ["session_id", "session_start_at"])
     joined = enriched.join(summary, "session_id", "left")
     total = zero_fill("total_events").cast("bigint")
     return joined.select(
@@ -128,7 +125,7 @@ def fct_sessions_from_summary(sessions: DataFrame, players: DataFrame, summary:
 def fct_sessions(sessions: DataFrame, players: DataFrame, events: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Each staged session row, per matching player row, with counts of the events it contains."""
     summary = session_event_summary(event_session_pairs(sessions, events, bucket_seconds))
-    return fct_sessions_from_summary(sessions, players, summary, dense_keys(sessions, "player_id"))
+    return fct_sessions_from_summary(sessions, players, summary)
 
 
 FCT_GAME_EVENTS_COLUMNS = [
@@ -188,7 +185,7 @@ def fct_game_events(events: DataFrame, sessions: DataFrame, players: DataFrame,
     """
     candidates = event_candidates(events, sessions, bucket_seconds)
     best = keep_first_match(candidates, "event_id", [F.col(c).asc_nulls_last() for c in EVENT_CANDIDATE_ORDER])
-    return finish_event_fact(best, players, dense_keys(sessions, "player_id"))
+    return finish_event_fact(best, players)
 
 
 def event_candidates(events: DataFrame, sessions: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
@@ -198,13 +195,10 @@ def event_candidates(events: DataFrame, sessions: DataFrame, bucket_seconds: int
     return interval_join(s, e, "player_id", "session_start_at", "session_end_at", "event_at", "left", bucket_seconds)
 
 
-def finish_event_fact(best: DataFrame, players: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def finish_event_fact(best: DataFrame, players: DataFrame) -> DataFrame:
     """Add player attributes and the offset into the session to the chosen candidates.
-
-    ``hot`` lists player ids whose events are spread over several tasks in
-    the join to the players.
     """
-    attributed = salted_join(best, best_player_rows(players), "player_id", hot, ["event_id", "event_at"])
+    attributed = salted_join(best, best_player_rows(players), "player_id", ["event_id", "event_at"])
     return attributed.select(
         *FCT_GAME_EVENTS_COLUMNS[:-1],
         F.when(F.col("session_start_at").isNotNull(), seconds_between("session_start_at", "event_at"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playpulse.functions.numeric import safe_percent
-from playpulse.functions.payload import CHAPTER_KEYS, PAYLOAD_FIELDS, json_object_keys_strict, payload_read_schema
+from playpulse.functions.payload import CHAPTER_KEYS, PAYLOAD_FIELDS, is_json_object, json_object_keys_strict, payload_read_schema
 
 
 def invalid_payloads(raw_events: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def payload_typed_events(events: DataFrame, event_name: str | None = None) -> Da
         "player_id",
         "event_at",
         "event_name",
-        F.col("_p").isNotNull().alias("payload_parsed"),
+        F.coalesce(is_json_object("properties"), F.lit(False)).alias("payload_parsed"),
         F.when(name.isin(chapter_owners), chapter).alias("chapter_id"),
         *typed,
     )
@@ -85,9 +85,9 @@ def version_crash_rate(events: DataFrame) -> DataFrame:
     """
     closes = events.where(F.col("event_name") == "game_closed").withColumn(
         "_reason", F.from_json("properties", "reason string").getField("reason")
-    )
+    ).withColumn("_valid", F.coalesce(is_json_object("properties"), F.lit(False)))
     grouped = closes.groupBy(F.col("event_at").cast("date").alias("event_date"), "game_version").agg(
-        F.count(F.lit(1)).alias("closes"), F.count_if(F.col("_reason") == "crash").alias("crashes")
+        F.count(F.lit(1)).alias("closes"), F.count_if((F.col("_reason") == "crash") & F.col("_valid")).alias("crashes")
     )
     return grouped.select(
         "event_date",

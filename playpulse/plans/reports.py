@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playpulse.functions.numeric import round_two_places, safe_percent
 from playpulse.functions.times import calendar_date
-from playpulse.operators.intervals import DAY_SECONDS, dense_keys, interval_join
+from playpulse.operators.intervals import DAY_SECONDS, interval_join
 from playpulse.operators.salting import salted_join
 from playpulse.plans.core import SESSION_COLUMNS
 
@@ -77,13 +77,10 @@ def session_step_flags(sessions: DataFrame, events: DataFrame, bucket_seconds: i
     return contributions.groupBy(*SESSION_COLUMNS).agg(*flags, *counts)
 
 
-def funnel_sessions_from_flags(flags: DataFrame, players: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def funnel_sessions_from_flags(flags: DataFrame, players: DataFrame) -> DataFrame:
     """Roll session step flags up per platform, country, difficulty and start date.
-
-    ``hot`` lists player ids whose session groups are spread over several
-    tasks in the join to the players.
     """
-    joined = salted_join(flags, slice_attributes(players), "player_id", hot, ["session_id", "session_start_at"])
+    joined = salted_join(flags, slice_attributes(players), "player_id", ["session_id", "session_start_at"])
     total = F.count_distinct("session_id")
     grouped = joined.groupBy(
         "platform", "country_code", "difficulty_selected", calendar_date("session_start_at").alias("session_date")
@@ -113,7 +110,7 @@ def funnel_sessions_from_flags(flags: DataFrame, players: DataFrame, hot: DataFr
 def funnel_sessions(sessions: DataFrame, events: DataFrame, players: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Share of sessions reaching each funnel step, per start date, platform, country and difficulty."""
     flags = session_step_flags(sessions, events, bucket_seconds)
-    return funnel_sessions_from_flags(flags, players, dense_keys(sessions, "player_id"))
+    return funnel_sessions_from_flags(flags, players)
 
 
 COHORT_SLICE = ["cohort_date", "country_code", "difficulty_selected"]
@@ -194,22 +191,3 @@ def retention_by_membership(players: DataFrame, sessions: DataFrame) -> DataFram
         safe_percent("active_players", "cohort_size").alias("retention_rate_pct"),
     )
 
-
-def sort_daily_report(df: DataFrame) -> DataFrame:
-    """Date descending, then platform, country and difficulty ascending; NULLs last."""
-    return df.orderBy(
-        F.col("session_date").desc_nulls_last(),
-        F.col("platform").asc_nulls_last(),
-        F.col("country_code").asc_nulls_last(),
-        F.col("difficulty_selected").asc_nulls_last(),
-    )
-
-
-def sort_cohort_report(df: DataFrame) -> DataFrame:
-    """Cohort date descending, then offset, country and difficulty ascending; NULLs last."""
-    return df.orderBy(
-        F.col("cohort_date").desc_nulls_last(),
-        F.col("days_since_cohort").asc_nulls_last(),
-        F.col("country_code").asc_nulls_last(),
-        F.col("difficulty_selected").asc_nulls_last(),
-    )

@@ -18,5 +18,5 @@ classed AS (
     FROM gaps
 )
 SELECT gap_class, CAST(class_order AS INTEGER) AS class_order, count(*) AS gaps, count(DISTINCT player_id) AS players,
-       round(count(*) / (SELECT count(*) FROM gaps) * 100, 2) AS share_pct
+       round(count(*) * 100.0::DOUBLE / (SELECT count(*) FROM gaps), 2) AS share_pct
 FROM classed GROUP BY 1, 2

@@ -52,3 +52,10 @@ def test_ratios(spark):
     df = spark.createDataFrame([(1, 3), (2, 0), (23, 40), (5, None)], "n long, d long")
     out = df.select(safe_percent("n", "d").alias("p"), guarded_rate("n", "d").alias("r")).collect()
     assert [(r.p, r.r) for r in out] == [(33.33, 0.33), (None, 0.0), (57.5, 0.58), (None, 0.0)]
+
+
+def test_percentages_round_exact_ties_up(spark):
+    from playpulse.functions.numeric import safe_percent
+
+    rows = spark.createDataFrame([(23, 160), (1, 0)], "n long, d long").select(safe_percent("n", "d")).collect()
+    assert [r[0] for r in rows] == [14.38, None]

@@ -48,3 +48,15 @@ def test_typed_payload_fields_follow_their_event_names(spark, sf001):
     assert kills.where(F.col("weapon_name").isNotNull()).count() > 0
     assert typed.where((F.col("event_name") != "enemy_killed") & F.col("weapon_name").isNotNull()).count() == 0
     assert typed.count() == jobs.stg_game_events(spark, sf001).count()
+
+
+def test_cut_off_payloads_are_not_parsed_and_report_no_crash(spark):
+    from playpulse.plans.payloads import payload_typed_events, version_crash_rate
+
+    # Payloads made up for the test, most of them deliberately broken.
+    payloads = ['{"reason":"crash"}', '{"reason":"crash"} x', '{"reason":"cra', "junk", None]
+    rows = [(str(i), "p", "game_closed", "1.0", p) for i, p in enumerate(payloads)]
+    events = spark.createDataFrame(rows, "event_id string, player_id string, event_name string, game_version string, properties string")
+    events = events.selectExpr("*", "timestamp_ntz'2024-01-01 10:00:00' AS event_at")
+    assert {r.event_id: r.payload_parsed for r in payload_typed_events(events).collect()} == {"0": True, "1": False, "2": False, "3": False, "4": False}
+    assert [(r.closes, r.crashes, r.crash_rate_pct) for r in version_crash_rate(events).collect()] == [(5, 1, 20.0)]

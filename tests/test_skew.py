@@ -66,26 +66,16 @@ def test_salted_join_equals_plain_join(spark):
     # Made-up rows: key "hot" holds most fact rows and has two dimension rows.
     fact = spark.createDataFrame([("hot", i) for i in range(500)] + [("k1", 1), ("k2", 2), (None, 3)], "player_id string, n long")
     dim = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("k1", "c")], "player_id string, attr string")
-    hot = spark.createDataFrame([("hot",)], "player_id string")
     plain = fact.join(dim, "player_id", "left")
-    salted = salted_join(fact, dim, "player_id", hot, ["n"], "left", salts=8)
+    salted = salted_join(fact, dim, "player_id", ["n"], "left", salts=8)
     assert multiset(salted.collect()) == multiset(plain.select(*salted.columns).collect())
 
 
-def test_marts_with_a_salted_hot_player_match_unsalted(spark, sf001):
-    from compare import multiset
-
-    from playpulse import jobs
-    from playpulse.operators.intervals import dense_keys
+def test_a_player_with_few_sessions_and_many_events_is_spread(spark):
+    from playpulse.operators.salting import SALTS, salted_join
 
-    st = jobs._staging(spark, sf001)
-    hot = dense_keys(st.sessions, "player_id", min_intervals=10, top=3)
-    assert hot.count() == 3
-    summary = core.session_event_summary(core.event_session_pairs(st.sessions, st.events))
-    salted = core.fct_sessions_from_summary(st.sessions, st.players, summary, hot)
-    plain = core.fct_sessions_from_summary(st.sessions, st.players, summary, None)
-    assert multiset(salted.collect()) == multiset(plain.collect())
-    best = core.keep_first_match(
-        core.event_candidates(st.events, st.sessions), "event_id", [F.col(c).asc_nulls_last() for c in core.EVENT_CANDIDATE_ORDER]
-    )
-    assert multiset(core.finish_event_fact(best, st.players, hot).collect()) == multiset(core.finish_event_fact(best, st.players).collect())
+    # Made-up rows: one id has a third of the rows, missing ids another third.
+    fact = spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE concat('p', id) END AS player_id", "id AS n")
+    joined = salted_join(fact.repartition(4), spark.createDataFrame([("hot", 1)], "player_id string, a int").hint("merge"), "player_id", ["n"])
+    rows = joined.select("player_id", "a", F.pmod(F.xxhash64("n"), F.lit(SALTS)).alias("salt")).groupBy("player_id", "a", "salt").count().where("player_id = 'hot' OR player_id IS NULL").collect()
+    assert len(rows) == 2 * SALTS and max(r["count"] for r in rows) < 150
