@@ -3,11 +3,14 @@
 Events carry no session id, so they are attributed to sessions by an
 equality on the player plus a time range.  A plain equi-join on the player
 would send one very active player's events and sessions to a single task and
-compare them all pairwise.  Here every interval is expanded over the fixed
-time buckets it touches and the bucket joins the equality key: an event has
-exactly one bucket, so no pair is produced twice, a hot player is spread over
-as many tasks as it has active buckets, and adaptive execution can still split
-any bucket that remains skewed.
+compare them all pairwise.  Here the hour joins the equality key: an event has
+exactly one hour, so no pair is produced twice, and a hot player is spread over
+as many tasks as it has active hours.
+
+An interval stands in each hour of its first and last day.  Of the days in
+between it takes only those on which its key has a point, and each of those
+points lies inside it.  So an interval without an end in sight costs no more
+than its matches do.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.times import time_bucket
+from playpulse.operators.salting import SALTS
 
 DAY_SECONDS = 86_400
 HOUR_SECONDS = 3_600
@@ -23,64 +27,19 @@ HOUR_SECONDS = 3_600
 _IB = "_interval_bucket"
 _PB = "_point_bucket"
 _IK = "_interval_key"
+_FIRST = "_first_day"
+_LAST = "_last_day"
+_DAY = "_day"
 
 
-def explode_buckets(intervals: DataFrame, start: str, end: str, bucket_seconds: int, out: str = _IB) -> DataFrame:
-    """One row per (interval, bucket it touches); only proper intervals (start <= end)."""
-    proper = intervals.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
-    lo = time_bucket(start, bucket_seconds)
-    hi = time_bucket(end, bucket_seconds)
-    return proper.withColumn(out, F.explode(F.sequence(lo, hi)))
+def _inner_days(intervals: DataFrame, point_days: DataFrame) -> DataFrame:
+    """One row per interval and day strictly between its first and last on which its key has a point."""
+    days = point_days.distinct().toDF("_day_key", _DAY)
+    inside = (F.col(_DAY) > F.col(_FIRST)) & (F.col(_DAY) < F.col(_LAST))
+    return intervals.join(days, (F.col(_IK) == F.col("_day_key")) & inside).drop("_day_key")
 
 
-# Keys with this many intervals or more get fine buckets (at most DENSE_KEYS_TOP of them).
-DENSE_MIN_INTERVALS = 1_000
-DENSE_KEYS_TOP = 1_000
-FINE_BUCKET_SECONDS = 300
-_WIDTH = "_bucket_width"
-_DENSE = "_dense_key"
-
-
-def dense_keys(intervals: DataFrame, key: str, min_intervals: int = DENSE_MIN_INTERVALS, top: int = DENSE_KEYS_TOP) -> DataFrame:
-    """The keys holding the most intervals, at least ``min_intervals`` each and at most ``top`` of them.
-
-    The per-key counts aggregate partially before their shuffle, and the
-    result is capped by a top-k, so it is small enough to broadcast whatever
-    the input size; keys beyond the cap simply keep the default bucket.
-    """
-    counts = intervals.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    dense = counts.where(F.col("_n") >= min_intervals).orderBy(F.col("_n").desc(), F.col(key)).limit(top)
-    return dense.select(F.col(key).alias(_DENSE))
-
-
-def _with_width(df: DataFrame, key: str, dense: DataFrame | None, bucket_seconds: int, fine_seconds: int) -> DataFrame:
-    if dense is None:
-        return df.withColumn(_WIDTH, F.lit(bucket_seconds).cast("bigint"))
-    # ``dense`` holds at most DENSE_KEYS_TOP rows, so broadcasting it is bounded.
-    flagged = df.join(F.broadcast(dense), df[key] == dense[_DENSE], "left")
-    width = F.when(F.col(_DENSE).isNotNull(), F.lit(fine_seconds)).otherwise(F.lit(bucket_seconds)).cast("bigint")
-    return flagged.withColumn(_WIDTH, width).drop(_DENSE)
-
-
-def _bucket_of(ts: str) -> Column:
-    """Index of the bucket holding ``ts`` for the row's own bucket width (floor division)."""
-    micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {ts})"
-    unit = f"({_WIDTH} * 1000000)"
-    return F.expr(f"(({micros} - pmod({micros}, {unit})) div {unit})")
-
-
-def interval_join(
-    intervals: DataFrame,
-    points: DataFrame,
-    key: str,
-    start: str,
-    end: str,
-    at: str,
-    how: str = "inner",
-    bucket_seconds: int = DAY_SECONDS,
-    dense: DataFrame | None | bool = True,
-    fine_seconds: int = FINE_BUCKET_SECONDS,
-) -> DataFrame:
+def interval_join(intervals: DataFrame, points: DataFrame, key: str, start: str, end: str, at: str, how: str = "inner") -> DataFrame:
     """Pairs (interval, point) with equal non-NULL ``key`` and ``start <= at <= end``.
 
     ``how='inner'`` keeps only pairs; ``how='left'`` also keeps points with no
@@ -89,146 +48,104 @@ def interval_join(
     two inputs must share no column name other than ``key``; the result has
     ``key`` once, taken from the points.
 
-    Buckets are ``bucket_seconds`` wide, except for keys in ``dense`` (by
-    default the keys with the most intervals, see ``dense_keys``), which get
-    ``fine_seconds`` buckets on both sides: a key with a great many short
-    intervals then compares each point with the few intervals of its few
-    minutes instead of with a whole day of them.  ``dense=False`` turns this
-    off.
+    Streamed points can't be read ahead for their days.  They look for long
+    intervals separately, spread over salts, and with ``how='left'`` each of
+    the two searches that finds nothing gives a row with NULL interval columns.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    valid = intervals.where(F.col(key).isNotNull())
-    if dense is True:
-        dense = dense_keys(valid, key)
-    elif dense is False:
-        dense = None
-    if dense is None:
-        iv = explode_buckets(valid, start, end, bucket_seconds).withColumnRenamed(key, _IK)
-        pts = points.withColumn(_PB, time_bucket(at, bucket_seconds))
-    else:
-        iv = _with_width(valid, key, dense, bucket_seconds, fine_seconds)
-        iv = iv.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
-        iv = iv.withColumn(_IB, F.explode(F.sequence(_bucket_of(start), _bucket_of(end)))).drop(_WIDTH)
-        iv = iv.withColumnRenamed(key, _IK)
-        pts = _with_width(points, key, dense, bucket_seconds, fine_seconds)
-        pts = pts.withColumn(_PB, _bucket_of(at)).drop(_WIDTH)
+    iv = (
+        intervals.where(F.col(key).isNotNull() & (F.col(start) <= F.col(end)))
+        .withColumnRenamed(key, _IK)
+        .withColumns({_FIRST: time_bucket(start, DAY_SECONDS), _LAST: time_bucket(end, DAY_SECONDS)})
+    )
+    first_hour, last_hour = time_bucket(start, HOUR_SECONDS), time_bucket(end, HOUR_SECONDS)
+    first_day = F.sequence(first_hour, F.least(last_hour, F.col(_FIRST) * 24 + 23))
+    last_day = F.when(F.col(_LAST) > F.col(_FIRST), F.sequence(F.col(_LAST) * 24, last_hour)).otherwise(F.array().cast("array<bigint>"))
+    edges = iv.withColumn(_IB, F.explode(F.concat(first_day, last_day)))
+    if points.isStreaming:
+        return _stream_join(iv, edges, points, key, start, end, at, how)
+    days = points.where(F.col(key).isNotNull()).select(key, time_bucket(at, DAY_SECONDS))
+    inner = _inner_days(iv, days).withColumn(_IB, F.explode(F.sequence(F.col(_DAY) * 24, F.col(_DAY) * 24 + 23)))
+    reach = edges.unionByName(inner.drop(_DAY)).drop(_FIRST, _LAST)
+    cond = (F.col(key) == F.col(_IK)) & (F.col(_PB) == F.col(_IB)) & F.col(at).between(F.col(start), F.col(end))
+    return points.withColumn(_PB, time_bucket(at, HOUR_SECONDS)).join(reach, cond, how).drop(_IK, _IB, _PB)
+
+
+def _stream_join(
+    iv: DataFrame, edges: DataFrame, points: DataFrame, key: str, start: str, end: str, at: str, how: str
+) -> DataFrame:
+    """``interval_join`` for streamed points: one search by hour, one among intervals with days in between."""
+    by_hour = F.struct(F.lit(-1).alias("salt"), time_bucket(at, HOUR_SECONDS).alias("bucket"))
+    by_salt = F.struct(F.pmod(F.xxhash64(*points.columns), F.lit(SALTS)).cast("int").alias("salt"), F.lit(0).cast("bigint").alias("bucket"))
+    searches = points.withColumn("_search", F.explode(F.array(by_hour, by_salt))).withColumn(_DAY, time_bucket(at, DAY_SECONDS))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    long = iv.where(F.col(_LAST) > F.col(_FIRST) + 1).withColumn(_IB, F.lit(0).cast("bigint")).withColumn("_salt", salts)
+    reach = edges.withColumn("_salt", F.lit(-1)).unionByName(long)
     cond = (
-        (pts[key] == iv[_IK])
-        & (pts[_PB] == iv[_IB])
-        & (iv[start] <= pts[at])
-        & (pts[at] <= iv[end])
+        (F.col(key) == F.col(_IK))
+        & (F.col("_search.salt") == F.col("_salt"))
+        & (F.col("_search.bucket") == F.col(_IB))
+        & F.col(at).between(F.col(start), F.col(end))
+        & ((F.col("_salt") < 0) | ((F.col(_DAY) > F.col(_FIRST)) & (F.col(_DAY) < F.col(_LAST))))
     )
-    return pts.join(iv, cond, how).drop(_IK, _IB, _PB)
+    return searches.join(reach, cond, how).drop(_IK, _IB, _FIRST, _LAST, _DAY, "_salt", "_search")
 
 
 # ---------------------------------------------------------------------------
 # Overlap pairs on raw, text-ordered bounds
 # ---------------------------------------------------------------------------
 
-_HOUR_PREFIX = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}"
-# Buckets per calendar day: 24 hours written with a space, then 24 written with T.
-_SLOTS_PER_DAY = 48
-
-
-def _text_hour_bucket(c: Column) -> Column:
-    """Order-preserving bucket of a text bound, or NULL when its first 13 characters are no valid hour.
-
-    For text starting ``YYYY-MM-DD HH`` or ``YYYY-MM-DDTHH`` the bucket orders
-    exactly as the text does: date first, then the space form before the T
-    form, then the hour.
-    """
-    prefix_ok = c.rlike(_HOUR_PREFIX)
-    hour_text = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 2), F.lit(":00:00"))
-    hour_start = F.when(prefix_ok, hour_text.try_cast("timestamp_ntz"))
-    day = F.datediff(hour_start.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
-    slot = F.when(F.substring(c, 11, 1) == "T", F.lit(24)).otherwise(F.lit(0)) + F.hour(hour_start)
-    return F.when(hour_start.isNotNull(), day * F.lit(_SLOTS_PER_DAY) + slot.cast("bigint"))
+# Leading characters that hold a text bound's day and its hour.  Cutting texts
+# to a common length keeps their order, whatever they contain.
+_DAY_CHARS = 10
+_HOUR_CHARS = 13
 
 
-def overlap_pairs(
-    intervals: DataFrame,
-    key: str,
-    id_col: str,
-    start: str,
-    end: str,
-    max_buckets: int = _SLOTS_PER_DAY * 400,
-) -> DataFrame:
+def overlap_pairs(intervals: DataFrame, key: str, id_col: str, start: str, end: str) -> DataFrame:
     """Pairs of rows with equal non-NULL key, ``id1 < id2``, ``s1 < e2`` and ``e1 > s2``.
 
     Bounds are compared as given (text compares character by character), any
     NULL fails, and every matching pair of row copies is reported once.
-    Output: key, id_1, id_2, start_1, end_1, start_2, end_2.
-
-    A pair that matches always has intersecting closed ranges [min, max] of
-    its two rows, so it shares the bucket of the larger of the two lower
-    bounds.  Rows whose bounds both fall in the hourly text buckets are
-    self-joined on (key, bucket) and each pair is kept only in that anchor
-    bucket, which avoids comparing a hot key's rows all against each other.
-    Rows with other bounds, or spanning more than ``max_buckets`` buckets,
-    are compared with every row of their key directly.
+    Output: key, id_1, id_2, s1_start, s1_end, s2_start, s2_end.
+
+    The ranges [min, max] of two matching rows intersect, so the larger of the
+    two lower bounds lies in the other row's range.  Each row is looked up by
+    the hour of its lower bound among the rows whose range reaches that hour.
     """
-    base = intervals.select(
-        F.col(key).alias("k"), F.col(id_col).alias("id"), F.col(start).alias("s"), F.col(end).alias("e")
-    ).where(F.col("k").isNotNull() & F.col("id").isNotNull() & F.col("s").isNotNull() & F.col("e").isNotNull())
-    lo = F.least("s", "e")
-    hi = F.greatest("s", "e")
-    staged = base.withColumn("lo_b", _text_hour_bucket(lo)).withColumn("hi_b", _text_hour_bucket(hi))
-    bucketed = F.col("lo_b").isNotNull() & F.col("hi_b").isNotNull() & ((F.col("hi_b") - F.col("lo_b")) < max_buckets)
-    staged = staged.withColumn("direct", ~bucketed)
+    low, high = F.least(start, end), F.greatest(start, end)
+    rows = intervals.where(F.col(key).isNotNull() & F.col(id_col).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull()).select(
+        F.col(key).alias(_IK), F.col(id_col).alias("id"), F.col(start).alias("s"), F.col(end).alias("e"),
+        low.alias("low"), high.alias("high"),
+        F.substring(low, 1, _DAY_CHARS).alias(_FIRST), F.substring(high, 1, _DAY_CHARS).alias(_LAST),
+        F.substring(low, 1, _HOUR_CHARS).alias("_from"), F.substring(high, 1, _HOUR_CHARS).alias("_to"),
+    )
+    edges = rows.withColumn(_IB, F.explode(F.array_distinct(F.array("_from", "_to"))))
+    # Hours in between count only where the key has a lower bound in them.
+    wide = rows.where("_from <> _to")
+    days = wide.withColumn(_DAY, F.explode(F.array_distinct(F.array(_FIRST, _LAST)))).unionByName(
+        _inner_days(wide, rows.select(_IK, _FIRST))
+    )
+    hours = rows.select(_IK, F.col(_FIRST).alias(_DAY), F.col("_from").alias(_IB)).distinct()
+    between = days.join(hours, [_IK, _DAY]).where((F.col(_IB) > F.col("_from")) & (F.col(_IB) < F.col("_to")))
+    x, y = edges.unionByName(between.drop(_DAY)).alias("x"), rows.alias("y")
 
     def matches(a: str, b: str) -> Column:
-        return (
-            (F.col(f"{a}.id") < F.col(f"{b}.id"))
-            & (F.col(f"{a}.s") < F.col(f"{b}.e"))
-            & (F.col(f"{a}.e") > F.col(f"{b}.s"))
-        )
-
-    def out(a: str, b: str) -> list[Column]:
-        return [
-            F.col(f"{a}.k").alias(key),
-            F.col(f"{a}.id").alias(f"{id_col}_1"),
-            F.col(f"{b}.id").alias(f"{id_col}_2"),
-            F.col(f"{a}.s").alias("s1_start"),
-            F.col(f"{a}.e").alias("s1_end"),
-            F.col(f"{b}.s").alias("s2_start"),
-            F.col(f"{b}.e").alias("s2_end"),
-        ]
-
-    # Path 1: both rows bucketed; join on (key, bucket) and keep the anchor bucket.
-    exploded = staged.where(~F.col("direct")).withColumn("b", F.explode(F.sequence("lo_b", "hi_b")))
-    x = exploded.alias("x")
-    y = exploded.alias("y")
-    anchor = F.greatest(F.col("x.lo_b"), F.col("y.lo_b"))
-    bucket_pairs = x.join(
-        y,
-        (F.col("x.k") == F.col("y.k")) & (F.col("x.b") == F.col("y.b")) & matches("x", "y") & (F.col("x.b") == anchor),
-        "inner",
-    ).select(*out("x", "y"))
-
-    # Path 2: at least one row compared directly against every row of its key.
-    d = staged.where(F.col("direct")).alias("d")
-    a = staged.alias("a")
-    # Every row streams past the few direct rows of its key, which are the
-    # side a sort-merge join buffers (or a broadcast join ships).
-    joined = a.join(
-        d,
-        (F.col("d.k") == F.col("a.k"))
-        & (~F.col("a.direct") | (F.col("d.id") < F.col("a.id")))
-        & (matches("d", "a") | matches("a", "d")),
-        "inner",
-    )
-    direct_pairs = joined.select(
-        *[
-            F.when(F.col("d.id") < F.col("a.id"), first).otherwise(second).alias(first_name)
-            for first, second, first_name in zip(
-                [F.col("d.k"), F.col("d.id"), F.col("a.id"), F.col("d.s"), F.col("d.e"), F.col("a.s"), F.col("a.e")],
-                [F.col("a.k"), F.col("a.id"), F.col("d.id"), F.col("a.s"), F.col("a.e"), F.col("d.s"), F.col("d.e")],
-                [key, f"{id_col}_1", f"{id_col}_2", "s1_start", "s1_end", "s2_start", "s2_end"],
-            )
-        ]
+        return (F.col(f"{a}.id") < F.col(f"{b}.id")) & (F.col(f"{a}.s") < F.col(f"{b}.e")) & (F.col(f"{a}.e") > F.col(f"{b}.s"))
+
+    # Of two equal lower bounds, the one with the larger id is looked up.
+    later = (F.col("y.low") > F.col("x.low")) | ((F.col("y.low") == F.col("x.low")) & (F.col("y.id") > F.col("x.id")))
+    pairs = x.join(
+        y, (F.col(f"x.{_IK}") == F.col(f"y.{_IK}")) & (F.col(f"x.{_IB}") == F.col("y._from")) & later & (matches("x", "y") | matches("y", "x"))
     )
-    return bucket_pairs.unionByName(direct_pairs)
+    names = {"id": (f"{id_col}_1", f"{id_col}_2"), "s": ("s1_start", "s2_start"), "e": ("s1_end", "s2_end")}
+    x_first = F.col("x.id") < F.col("y.id")
+    out = {}
+    for column, (one, two) in names.items():
+        out[one] = F.when(x_first, F.col(f"x.{column}")).otherwise(F.col(f"y.{column}"))
+        out[two] = F.when(x_first, F.col(f"y.{column}")).otherwise(F.col(f"x.{column}"))
+    order = [f"{id_col}_1", f"{id_col}_2", "s1_start", "s1_end", "s2_start", "s2_end"]
+    return pairs.select(F.col(f"x.{_IK}").alias(key), *[out[name].alias(name) for name in order])
 
 
 # ---------------------------------------------------------------------------

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playpulse.functions.numeric import guarded_rate, zero_fill
 from playpulse.functions.times import calendar_date, days_since, seconds_between
-from playpulse.operators.intervals import DAY_SECONDS, interval_join
+from playpulse.operators.intervals import interval_join
 from playpulse.operators.ranking import keep_first_match
 from playpulse.operators.salting import salted_join
 
@@ -24,7 +24,7 @@ SESSION_COLUMNS = ["session_id", "player_id", "session_start_at", "session_end_a
 PLAYER_ATTRIBUTES = ["country_code", "language_code", "difficulty_selected"]
 
 
-def event_session_pairs(sessions: DataFrame, events: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def event_session_pairs(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Every (staged session row, staged event row) of one player with the event inside the session.
 
     Both ends are inclusive; NULL keys or times never match and a session
@@ -32,7 +32,7 @@ def event_session_pairs(sessions: DataFrame, events: DataFrame, bucket_seconds:
     """
     s = sessions.select("session_id", "player_id", "session_start_at", "session_end_at")
     e = events.select("event_id", "player_id", "event_name", "event_at")
-    pairs = interval_join(s, e, "player_id", "session_start_at", "session_end_at", "event_at", "inner", bucket_seconds)
+    pairs = interval_join(s, e, "player_id", "session_start_at", "session_end_at", "event_at", "inner")
     return pairs.select("session_id", "player_id", "event_id", "event_name", "event_at", "session_start_at", "session_end_at")
 
 
@@ -122,9 +122,9 @@ def fct_sessions_from_summary(sessions: DataFrame, players: DataFrame, summary:
     )
 
 
-def fct_sessions(sessions: DataFrame, players: DataFrame, events: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def fct_sessions(sessions: DataFrame, players: DataFrame, events: DataFrame) -> DataFrame:
     """Each staged session row, per matching player row, with counts of the events it contains."""
-    summary = session_event_summary(event_session_pairs(sessions, events, bucket_seconds))
+    summary = session_event_summary(event_session_pairs(sessions, events))
     return fct_sessions_from_summary(sessions, players, summary)
 
 
@@ -174,7 +174,7 @@ def best_player_rows(players: DataFrame) -> DataFrame:
     )
 
 
-def fct_game_events(events: DataFrame, sessions: DataFrame, players: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def fct_game_events(events: DataFrame, sessions: DataFrame, players: DataFrame) -> DataFrame:
     """One row per event id with its earliest-starting containing session and player attributes.
 
     Candidates are event rows left-joined to their containing sessions.  The
@@ -183,16 +183,16 @@ def fct_game_events(events: DataFrame, sessions: DataFrame, players: DataFrame,
     row of its player afterwards; this ranks one row per (event, session)
     instead of one per (event, session, player profile).
     """
-    candidates = event_candidates(events, sessions, bucket_seconds)
+    candidates = event_candidates(events, sessions)
     best = keep_first_match(candidates, "event_id", [F.col(c).asc_nulls_last() for c in EVENT_CANDIDATE_ORDER])
     return finish_event_fact(best, players)
 
 
-def event_candidates(events: DataFrame, sessions: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def event_candidates(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each staged event row with every session of its player that contains it, or alone."""
     s = sessions.select("session_id", "player_id", "session_start_at", "session_end_at")
     e = events.select("event_id", "event_at", "player_id", "event_name", "platform", "game_version", "properties")
-    return interval_join(s, e, "player_id", "session_start_at", "session_end_at", "event_at", "left", bucket_seconds)
+    return interval_join(s, e, "player_id", "session_start_at", "session_end_at", "event_at", "left")
 
 
 def finish_event_fact(best: DataFrame, players: DataFrame) -> DataFrame:
@@ -207,7 +207,7 @@ def finish_event_fact(best: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def unattributed_events(events: DataFrame, sessions: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def unattributed_events(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """Staged event rows contained in no session of their player, with the reason.
 
     A left interval join returns each unmatched event row exactly once with no
@@ -215,7 +215,7 @@ def unattributed_events(events: DataFrame, sessions: DataFrame, bucket_seconds:
     """
     s = sessions.select("player_id", "session_start_at", "session_end_at").withColumn("_in_session", F.lit(True))
     e = events.select("event_id", "player_id", "event_at", "event_name")
-    candidates = interval_join(s, e, "player_id", "session_start_at", "session_end_at", "event_at", "left", bucket_seconds)
+    candidates = interval_join(s, e, "player_id", "session_start_at", "session_end_at", "event_at", "left")
     unmatched = candidates.where(F.col("_in_session").isNull()).drop("_in_session", "session_start_at", "session_end_at")
     known = sessions.where(F.col("player_id").isNotNull()).select("player_id").distinct().withColumn("_has_sessions", F.lit(True))
     with_known = unmatched.join(known, "player_id", "left")
@@ -228,7 +228,7 @@ def unattributed_events(events: DataFrame, sessions: DataFrame, bucket_seconds:
     return with_known.select("event_id", "player_id", "event_at", "event_name", reason.alias("reason"))
 
 
-def sessions_without_events(sessions: DataFrame, events: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def sessions_without_events(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Staged session rows that contain no event of their player, columns unchanged.
 
     Containment depends only on (player, start, end), so the distinct bounds
@@ -238,12 +238,12 @@ def sessions_without_events(sessions: DataFrame, events: DataFrame, bucket_secon
     bounds = ["player_id", "session_start_at", "session_end_at"]
     distinct_bounds = sessions.select(*bounds).distinct()
     points = events.select("player_id", "event_at").distinct()
-    hit = interval_join(distinct_bounds, points, "player_id", "session_start_at", "session_end_at", "event_at", "inner", bucket_seconds)
+    hit = interval_join(distinct_bounds, points, "player_id", "session_start_at", "session_end_at", "event_at", "inner")
     hit = hit.select(*bounds).distinct()
     return sessions.select(*SESSION_COLUMNS).join(hit, bounds, "left_anti").select(*SESSION_COLUMNS)
 
 
-def multi_session_events(sessions: DataFrame, events: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def multi_session_events(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Staged event rows contained in two or more distinct sessions, with the earliest one.
 
     Containment depends only on (player, time), so distinct points are
@@ -251,7 +251,7 @@ def multi_session_events(sessions: DataFrame, events: DataFrame, bucket_seconds:
     """
     s = sessions.where(F.col("session_id").isNotNull()).select("session_id", "player_id", "session_start_at", "session_end_at")
     points = events.select("player_id", "event_at").distinct()
-    pairs = interval_join(s, points, "player_id", "session_start_at", "session_end_at", "event_at", "inner", bucket_seconds)
+    pairs = interval_join(s, points, "player_id", "session_start_at", "session_end_at", "event_at", "inner")
     per_point = (
         pairs.groupBy("player_id", "event_at")
         .agg(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playpulse.functions.numeric import round_two_places, safe_percent
 from playpulse.functions.times import calendar_date
-from playpulse.operators.intervals import DAY_SECONDS, interval_join
+from playpulse.operators.intervals import interval_join
 from playpulse.operators.salting import salted_join
 from playpulse.plans.core import SESSION_COLUMNS
 
@@ -57,7 +57,7 @@ def daily_active_players_from_player_days(player_days: DataFrame, players: DataF
     )
 
 
-def session_step_flags(sessions: DataFrame, events: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def session_step_flags(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Per distinct staged session (all six columns): step flags and step counts.
 
     Sessions without events must still appear, so instead of an outer join
@@ -66,7 +66,7 @@ def session_step_flags(sessions: DataFrame, events: DataFrame, bucket_seconds: i
     """
     s = sessions.select(*SESSION_COLUMNS)
     e = events.select(F.col("player_id").alias("player_id"), "event_name", "event_at")
-    pairs = interval_join(s, e, "player_id", "session_start_at", "session_end_at", "event_at", "inner", bucket_seconds)
+    pairs = interval_join(s, e, "player_id", "session_start_at", "session_end_at", "event_at", "inner")
     name = F.col("event_name")
     step_hits = [F.when(name == step, 1).otherwise(0).alias(f"_is_{step}") for step in FUNNEL_STEPS]
     from_pairs = pairs.select(*SESSION_COLUMNS, *step_hits)
@@ -107,9 +107,9 @@ def funnel_sessions_from_flags(flags: DataFrame, players: DataFrame) -> DataFram
     )
 
 
-def funnel_sessions(sessions: DataFrame, events: DataFrame, players: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+def funnel_sessions(sessions: DataFrame, events: DataFrame, players: DataFrame) -> DataFrame:
     """Share of sessions reaching each funnel step, per start date, platform, country and difficulty."""
-    flags = session_step_flags(sessions, events, bucket_seconds)
+    flags = session_step_flags(sessions, events)
     return funnel_sessions_from_flags(flags, players)
 
 

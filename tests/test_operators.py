@@ -6,7 +6,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 from playpulse.functions.payload import _object_keys
-from playpulse.operators.intervals import dense_keys, interval_join, merge_intervals, overlap_pairs
+from playpulse.operators.intervals import interval_join, merge_intervals, overlap_pairs
 from playpulse.sources.landed import classify_lines, parse_event_lines, quarantined_lines
 
 BASE = datetime(2024, 1, 1)
@@ -87,16 +87,14 @@ def test_interval_join_matches_nested_loop(spark):
         at = BASE + timedelta(minutes=rng.randrange(0, 60 * 24 * 7))
         points.append((f"p{rng.randrange(4)}" if rng.random() > 0.02 else None, f"e{i}", at))
     points.append(("p0", "touch", intervals[0][3]))
+    intervals.append(("p1", "endless", BASE + timedelta(days=2), datetime(9999, 12, 31)))
+    points.append(("p1", "late", BASE + timedelta(days=900)))
     iv = spark.createDataFrame(intervals, "player_id string, session_id string, s timestamp_ntz, e timestamp_ntz")
     pt = spark.createDataFrame(points, "player_id string, event_id string, at timestamp_ntz")
-    got = Counter((r.session_id, r.event_id) for r in interval_join(iv, pt, "player_id", "s", "e", "at", "inner", 86400).collect())
+    got = Counter((r.session_id, r.event_id) for r in interval_join(iv, pt, "player_id", "s", "e", "at", "inner").collect())
     want = Counter((a[1], b[1]) for a in intervals for b in points if b[0] is not None and a[0] == b[0] and a[2] <= b[2] <= a[3])
     assert got == want
-    dense = dense_keys(iv, "player_id", min_intervals=40, top=1)
-    assert dense.count() == 1
-    fine = interval_join(iv, pt, "player_id", "s", "e", "at", "inner", 86400, dense=dense, fine_seconds=600)
-    assert Counter((r.session_id, r.event_id) for r in fine.collect()) == want
-    left = interval_join(iv, pt, "player_id", "s", "e", "at", "left", 3600)
+    left = interval_join(iv, pt, "player_id", "s", "e", "at", "left")
     unmatched = {r.event_id for r in left.where("session_id IS NULL").collect()}
     assert unmatched == {b[1] for b in points if not any(b[0] == a[0] and a[2] <= b[2] <= a[3] for a in intervals)}
 

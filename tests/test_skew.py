@@ -79,3 +79,23 @@ def test_a_player_with_few_sessions_and_many_events_is_spread(spark):
     joined = salted_join(fact.repartition(4), spark.createDataFrame([("hot", 1)], "player_id string, a int").hint("merge"), "player_id", ["n"])
     rows = joined.select("player_id", "a", F.pmod(F.xxhash64("n"), F.lit(SALTS)).alias("salt")).groupBy("player_id", "a", "salt").count().where("player_id = 'hot' OR player_id IS NULL").collect()
     assert len(rows) == 2 * SALTS and max(r["count"] for r in rows) < 150
+
+
+def test_one_endless_session_does_not_gather_a_player_in_one_task(spark):
+    # Made-up rows: player "hot" has one session without an end in sight and a third of all events.
+    sessions = spark.createDataFrame(
+        [("s", "hot", datetime(2024, 1, 1), datetime(9999, 12, 31))], "session_id string, player_id string, s timestamp_ntz, e timestamp_ntz"
+    )
+    events = spark.range(9000).selectExpr(
+        "id AS event_id",
+        "CASE WHEN id % 3 = 0 THEN 'hot' ELSE concat('p', id) END AS player_id",
+        "TIMESTAMP_NTZ '2024-01-01 00:00:00' + make_dt_interval(0, 0, CAST(id AS int)) AS at",
+    )
+    pairs = interval_join(sessions.hint("merge"), events.hint("merge"), "player_id", "s", "e", "at")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parts = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(parts) == 3000
+    assert len(parts) > 4 and max(parts) < 1500
