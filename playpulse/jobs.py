@@ -214,7 +214,13 @@ def refresh_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the marts from the staging views that already exist (it fails, and changes nothing, when they do not)."""
+    """Rebuild the marts from the staging views, over the raw tables as they are now.
+
+    In a catalog without any staging view they are published first; where only
+    some exist the rebuild fails and changes nothing.
+    """
+    if not any(spark.catalog.tableExists(f"staging.{name}") for name in warehouse.STAGING_RELATIONS):
+        refresh_staging(spark, tables_dir)
     warehouse.staging_from_catalog(spark)
     register_raw_tables(spark, tables_dir)
     return warehouse.refresh_marts(spark, as_of=DEFAULT_AS_OF)
@@ -359,10 +365,10 @@ def landed_event_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert landed events into the catalog's raw event table and return the merged table.
 
-    The raw tables of ``tables_dir`` are registered first, so each run merges
+    The raw tables of ``tables_dir`` are restored first, so each run merges
     the same files into the same starting table and ends in the same result.
     """
-    register_raw_tables(spark, tables_dir)
+    register_raw_tables(spark, tables_dir, restore=True)
     landed = ingest_event_files(spark, tables_dir)
     merged = landing.merge_landed_events(spark.table("raw.raw_game_events"), landed)
     publish_table(merged, "raw.raw_game_events")

@@ -20,6 +20,9 @@ from playpulse.config import checkpoint_root, run_id, warehouse_root
 from playpulse.sources.schemas import RAW_SCHEMAS
 from playpulse.sources.tables import table_path
 
+#: Table property naming the input that a raw table was registered from.
+SOURCE_PROPERTY = "playpulse.source"
+
 
 def quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -112,11 +115,29 @@ def store_failures(violations: DataFrame, name: str, root: str | None = None) ->
     return publish_table(violations, name, root)
 
 
-def register_raw_tables(spark: SparkSession, tables_dir: str, namespace: str = "raw", names=None, fmt: str = "parquet") -> None:
-    """Expose raw tables of a folder as external catalog tables with their fixed schemas."""
+def _table_source(spark: SparkSession, name: str) -> str | None:
+    """The input that a raw table was registered from."""
+    if not table_exists(spark, name):
+        return None
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote(name)}").collect()}.get(SOURCE_PROPERTY)
+
+
+def register_raw_tables(
+    spark: SparkSession, tables_dir: str, namespace: str = "raw", names=None, fmt: str = "parquet", restore: bool = False
+) -> None:
+    """Expose raw tables of a folder as external catalog tables with their fixed schemas.
+
+    A table already registered from this folder keeps its present contents,
+    such as merged events, unless ``restore`` asks for the folder's own rows.
+    """
     ensure_namespace(spark, namespace)
     for name in names or ["raw_players", "raw_sessions", "raw_game_events"]:
-        point_table(spark, f"{namespace}.{name}", table_path(tables_dir, name, fmt), RAW_SCHEMAS[name], fmt)
+        table, source = f"{namespace}.{name}", table_path(tables_dir, name, fmt)
+        if not restore and _table_source(spark, table) == source:
+            spark.catalog.refreshTable(table)
+            continue
+        point_table(spark, table, source, RAW_SCHEMAS[name], fmt)
+        spark.sql(f"ALTER TABLE {quote(table)} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{source}')")
 
 
 # ---------------------------------------------------------------------------

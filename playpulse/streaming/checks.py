@@ -19,6 +19,7 @@ from playpulse.config import run_id
 from playpulse.operators.checks import REPORT_COLUMNS, with_status
 from playpulse.plans.quality import SOURCE_CHECKS
 from playpulse.sources.publish import point_table, version_folder
+from playpulse.streaming.common import starts_empty
 
 EVENT_CHECKS = [c for c in SOURCE_CHECKS if c.relation == "raw_game_events"]
 LOG_SCHEMA = "check_kind string, column_name string, value string, n bigint, batch_id bigint"
@@ -77,7 +78,7 @@ def start_event_checks_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append changed check counts to ``log_table`` as events stream in."""
-    if reset or not spark.catalog.tableExists(log_table):
+    if starts_empty(spark, checkpoint, reset, [log_table]):
         location = version_folder(spark, log_table)
         spark.createDataFrame([], LOG_SCHEMA).write.parquet(location)
         point_table(spark, log_table, location, spark.createDataFrame([], LOG_SCHEMA).schema)

@@ -18,7 +18,7 @@ from playpulse.plans import reports
 from playpulse.plans.incremental import PART
 from playpulse.plans.staging import stg_sessions
 from playpulse.sources.publish import publish_partitioned, upsert_by_key
-from playpulse.streaming.common import settle
+from playpulse.streaming.common import settle, starts_empty
 
 COHORT_SLICE = reports.COHORT_SLICE
 DAY_SCHEMA = "player_id string, session_date date, part_date string"
@@ -66,7 +66,7 @@ def start_retention_stream(
 ) -> StreamingQuery:
     """Keep the cohort activity grid current; ``retention_from_grid`` reads retention from it."""
     members_all = cohorts(players)
-    if reset or not spark.catalog.tableExists(grid_table):
+    if starts_empty(spark, checkpoint, reset, [player_day_table, grid_table]):
         publish_partitioned(spark.createDataFrame([], DAY_SCHEMA), player_day_table, PART)
         empty = grid_for(members_all, spark.table(player_day_table).drop(PART))
         publish_partitioned(_cohort_part(empty), grid_table, PART)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playpulse.streaming.common import settle
+from playpulse.streaming.common import settle, starts_empty
 
 from playpulse.sources.landed import LANDED_COLUMNS, classify_lines, parse_event_lines, quarantined_lines
 from playpulse.sources.publish import point_table, version_folder
@@ -23,8 +23,8 @@ ACCEPTED_SCHEMA = ", ".join(
 REJECTED_SCHEMA = "file_name string, line_number bigint, line string"
 
 
-def _log_location(spark: SparkSession, table: str, schema: str, reset: bool) -> str:
-    if reset or not spark.catalog.tableExists(table):
+def _log_location(spark: SparkSession, table: str, schema: str, create: bool) -> str:
+    if create:
         location = version_folder(spark, table)
         empty = spark.createDataFrame([], schema)
         empty.write.parquet(location)
@@ -46,8 +46,9 @@ def start_event_files_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append accepted event rows and rejected lines as landed lines arrive."""
-    accepted_at = _log_location(spark, accepted_table, ACCEPTED_SCHEMA, reset)
-    rejected_at = _log_location(spark, rejected_table, REJECTED_SCHEMA, reset)
+    create = starts_empty(spark, checkpoint, reset, [accepted_table, rejected_table])
+    accepted_at = _log_location(spark, accepted_table, ACCEPTED_SCHEMA, create)
+    rejected_at = _log_location(spark, rejected_table, REJECTED_SCHEMA, create)
     lines = raw_files_stream.dropDuplicates(["file_name", "line_number"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:

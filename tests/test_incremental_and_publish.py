@@ -1,5 +1,6 @@
 """Incremental updates equal full rebuilds; published tables survive reruns."""
 
+import pytest
 from compare import multiset
 
 from playpulse import jobs
@@ -47,6 +48,27 @@ def test_merge_rerun_is_stable(spark, sf001):
     assert first == second
 
 
+def test_refreshes_read_the_merged_events(spark, sf001):
+    merged = multiset(jobs.merge_landed_events(spark, sf001).collect())
+    jobs.refresh_marts(spark, sf001)
+    assert multiset(spark.table("raw.raw_game_events").collect()) == merged
+    landed = spark.table(jobs.LANDED_TABLE).where("event_id IS NOT NULL").select("event_id").distinct()
+    assert landed.count() > 0
+    assert landed.join(spark.table("marts.fct_game_events"), "event_id", "left_anti").count() == 0
+
+
+def test_marts_are_not_rebuilt_while_a_staging_view_is_missing(spark, sf001):
+    jobs.refresh_marts(spark, sf001)
+    before = spark.table("marts.dim_players").inputFiles()
+    spark.sql("DROP VIEW staging.stg_sessions")
+    try:
+        with pytest.raises(RuntimeError, match="stg_sessions does not exist"):
+            jobs.refresh_marts(spark, sf001)
+        assert spark.table("marts.dim_players").inputFiles() == before
+    finally:
+        jobs.refresh_staging(spark, sf001)
+
+
 def test_refresh_warehouse_builds_everything_on_clean_tables(spark, scratch_dir):
     from worked_example import write_tables
 
