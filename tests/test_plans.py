@@ -29,3 +29,12 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_event_fact_rank_is_limited_before_the_shuffle(spark, sf001):
     plan = physical_plan(jobs.fct_game_events(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_a_repeated_report_grain_is_found(spark):
+    from playpulse.plans.diagnostics import REPORT_GRAINS, report_grain_duplicates
+
+    rows = [("2024-01-01", "pc", "PL", "easy")] * 3 + [("2024-01-01", "pc", None, "easy")] * 2 + [("2024-01-02", "pc", "PL", "easy")]
+    found = report_grain_duplicates({name: spark.createDataFrame(rows, grain) for name, grain in REPORT_GRAINS.items()}).collect()
+    assert sorted((r.relation, r.occurrences) for r in found) == sorted((name, n) for name in REPORT_GRAINS for n in (2, 3))
+    assert "2024-01-01|pc|PL|easy" in {r.grain for r in found}
