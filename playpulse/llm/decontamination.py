@@ -24,6 +24,8 @@ SKETCH_VALUES = 16
 BLOCK_CHARS = 20_000_000
 
 _WORD = re.compile(r"[^\W_]+")
+#: Signs outside ASCII that part words, such as curly quotes, dashes and Chinese stops.
+_WIDE_SIGN = re.compile(r"[^\w\x00-\x7f]")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _INSIDE = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 _VALUE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -38,8 +40,12 @@ def shingles(text: str) -> set[tuple[str, ...]]:
 
 
 def shingle_hashes(text: str) -> np.ndarray:
-    """Hashes of all runs of five words; bytes outside ASCII count as letters here."""
-    data = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
+    """Hashes of all runs of five words, the words being those of ``shingles``."""
+    text = text.lower()
+    if not text.isascii():
+        # Bytes outside ASCII count as letters below.
+        text = _WIDE_SIGN.sub(" ", text)
+    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     inside = np.concatenate([[False], _INSIDE[data], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, stops = edges[::2], edges[1::2]

@@ -129,6 +129,14 @@ def test_benchmark_items_are_found_inside_long_documents(spark, docs, empty):
     assert decontamination.benchmark_overlaps(docs, items.limit(0)).count() == decontamination.benchmark_overlaps(empty, items).count() == 0
 
 
+def test_benchmark_items_are_found_between_signs_outside_ascii(spark):
+    # The items and documents are made up for the test.
+    items = spark.createDataFrame([(1, "which bird sings at night"), (2, "春天，夏天，秋天，冬天，下雨。"), (3, "it's the dog's own bone")], "item_id long, text string")
+    texts = [(1, "He asked: “which bird sings at night” — and left."), (2, "他说：春天、夏天、秋天、冬天、下雨！"), (3, "so it’s the dog’s own bone–again")]
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id, r.containment) for r in found} == {(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)}
+
+
 # Addresses and numbers are made up for the test.
 @pytest.mark.parametrize(("text", "plain", "hidden"), [
     ("to a.b@mail.example.com, 10.0.0.1", ["a.b@mail.example.com", "10.0.0.1"], []),
