@@ -141,6 +141,10 @@ def _search(docs: DataFrame, index: ItemIndex, min_containment: float) -> DataFr
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that contain no benchmark item."""
-    hit = benchmark_overlaps(docs, benchmark, min_containment).select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hit, F.col("doc_id").cast("long").eqNullSafe(F.col("hit_id")), "left_anti")
+    """The rows of ``docs``, with all their columns, that contain no benchmark item.
+
+    Each row is judged by its own text, also where rows share a doc_id or have none.
+    """
+    row = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    hit = benchmark_overlaps(docs.select(row.alias("doc_id"), "text"), benchmark, min_containment).select(F.col("doc_id").alias("hit_row")).distinct()
+    return docs.join(hit, row == F.col("hit_row"), "left_anti")

@@ -206,10 +206,12 @@ def drop_undetermined(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose language can be told.
 
     The model is learned from the rows that have a language; without any such
-    row nothing can be judged and all rows stay.
+    row nothing can be judged and all rows stay.  Each row is judged by its own
+    text, also where rows share a doc_id or have none.
     """
     model = train(docs)
     if not model.languages:
         return docs
-    rejected = predict(docs, model).where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, F.col("doc_id").cast("long").eqNullSafe(F.col("rejected_id")), "left_anti")
+    row = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rejected = predict(docs.select(row.alias("doc_id"), "text"), model).where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("rejected_row")).distinct()
+    return docs.join(rejected, row == F.col("rejected_row"), "left_anti")

@@ -176,6 +176,16 @@ def test_language_and_its_odd_rows(spark, docs, empty):
     assert language.drop_undetermined(empty).count() == 0
 
 
+def test_rows_without_or_with_shared_ids_are_dropped_one_by_one(spark):
+    rows = [(None, None, "en"), (None, "12 !", "en"), (None, "a clean text", "en"), (7, "", "en"), (7, "another clean text", "en"), (None, PASSAGE, "en"), (7, PASSAGE, "en")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    clean = ["a clean text", "another clean text"]
+    assert sorted(r.text for r in language.drop_undetermined(table).collect()) == sorted([*clean, PASSAGE, PASSAGE])
+    items = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
+    kept = decontamination.drop_contaminated(table, items)
+    assert kept.columns == table.columns and kept.count() == 5 and kept.where(F.col("text").isin(clean)).count() == 2
+
+
 def test_toxicity_learns_words_from_labels(spark, docs, empty):
     # "grumfl" is an invented insult that only the labels give away.
     rows = [(i, f"{' '.join(_rng.choices(_WORDS, k=30))} {'grumflig' if i % 4 == 0 else 'fine'}") for i in range(400)]
