@@ -44,8 +44,11 @@ _NAME = "(?:" + "|".join(sorted(_DIGITS, key=len, reverse=True)) + ")"
 _SPELLED = re.compile(rf"(?<!\w){_NAME}(?:[ -]{_NAME}){{2,}}(?!\w)", re.IGNORECASE)
 _AT = r"\s*[\[({<]\s*at\s*[\])}>]\s*"
 _DOT = r"\s*[\[({<]\s*dot\s*[\])}>]\s*"
-# Bare words stand for signs only in a whole address: name at host dot tld.
-_BARE = re.compile(r"(?<=[A-Za-z0-9])(?:\s+at\s+|" + _AT + r"|@)[A-Za-z0-9-]+(?:(?:\s+dot\s+|" + _DOT + r"|\.)[A-Za-z0-9-]+)+", re.IGNORECASE)
+_NAME_PART = r"[A-Za-z0-9._%+-]++"
+_HOST = r"(?<=[A-Za-z0-9])(?:\s+at\s+|" + _AT + r"|@)[A-Za-z0-9-]+(?:(?:\s+dot\s+|" + _DOT + r"|\.)[A-Za-z0-9-]+)+"
+# Bare words stand for signs only in a whole address: first dot last at host dot tld.
+# Names joined by dots match also without a host, so that a long row of them is read once.
+_BARE = re.compile(rf"(?<![A-Za-z0-9._%+-]){_NAME_PART}(?:(?:(?:\s+dot\s+|{_DOT})(?!at\s){_NAME_PART})++(?P<far>{_HOST})?|(?P<near>{_HOST}))", re.IGNORECASE)
 _AT_SIGN = re.compile(_AT + r"|\s+at\s+", re.IGNORECASE)
 _DOT_SIGN = re.compile(_DOT + r"|\s+dot\s+", re.IGNORECASE)
 _SPELLED_DOT = re.compile(r"(?<=[0-9])(?:" + _DOT + r"|\s+dot\s+)(?=[0-9])", re.IGNORECASE)
@@ -139,8 +142,11 @@ def _spell_out(m: re.Match) -> str:
 
 
 def _address(m: re.Match) -> str | None:
+    host = m["far"] or m["near"]
+    if not host:
+        return None
     text = _DOT_SIGN.sub(".", m[0])
-    bare = re.match(r"\s+at\s", m[0], re.IGNORECASE) and not _DOT_SIGN.search(m[0])
+    bare = re.match(r"\s+at\s", host, re.IGNORECASE) and not _DOT_SIGN.search(m[0])
     return None if bare else _AT_SIGN.sub("@", text, count=1)
 
 
@@ -166,9 +172,9 @@ def disguised(text: str) -> list[tuple[int, str, int]]:
 
 
 def personal_data(text: str) -> tuple[list[tuple[int, str, int]], list[tuple[int, str, int]]]:
-    """Plain identifiers, and disguised ones that overlap no plain one, in order."""
+    """Plain identifiers, and disguised ones that no plain one of their kind covers, in order."""
     plain = identifiers(text)
-    extra = [(a, kind, b) for a, kind, b in disguised(text) if not any(a < d and c < b for c, _, d in plain)]
+    extra = [(a, kind, b) for a, kind, b in disguised(text) if not any(c <= a and b <= d and kind == known for c, known, d in plain)]
     return plain, extra
 
 

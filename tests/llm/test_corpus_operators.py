@@ -143,6 +143,12 @@ def test_benchmark_items_are_found_between_signs_outside_ascii(spark):
     ("999.1.1.1 and 4111 1111 1111 1111", ["4111 1111 1111 1111"], []),
     ("é jo [at] mail (dot) example dot com", [], ["jo [at] mail (dot) example dot com"]),
     ("jо@exаmple.com", [], ["jо@exаmple.com"]),
+    ("to jоhn@example.com", ["hn@example.com"], ["jоhn@example.com"]),
+    ("to john@mail.example.cоm", ["john@mail.example.c"], ["john@mail.example.cоm"]),
+    ("é ann@example.com", ["ann@example.com"], []),
+    ("ask first [dot] last [at] host [dot] com", [], ["first [dot] last [at] host [dot] com"]),
+    ("ask first dot last at host dot com", [], ["first dot last at host dot com"]),
+    ("a dot at noon, x dot y, at example.com", [], []), ("a dot " * 20_000, [], []),
     ("call +one two three four five five five one two three four", [], ["+one two three four five five five one two three four"]),
     ("meet at noon, one two, dot", [], []), ("", [], []), ("1" * 50_000 + "." * 5000, [], []),
 ])
