@@ -1,18 +1,20 @@
 """Finding licence notices in documents by the word pairs they share with templates.
 
 A passage and a template are compared by the Dice coefficient of their distinct
-word bigrams, ``2 * shared / (passage + template)``.  To reach a coefficient
-``t``, neither may have more than ``(2 - t) / t`` times the bigrams of the other,
-so most passages are never compared with most templates.  The same bound says
-how many of a template's bigrams a match may lack: one more than those must
-include a bigram of the match, so passages without a word of them are left out.
+word bigrams, ``2 * shared / (passage + template)``.  Passages are runs of words
+of about the template's length anywhere in the text, across line breaks, so
+wrapped notices and those inside a paragraph are found.  To reach a coefficient
+``t``, a passage may have at most ``(2 - t) / t`` times the bigrams of the
+template.  The same bound says how many of a template's bigrams a match may
+lack: one more than those must include a bigram of the match, so texts without a
+word of them are left out.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MIN_DICE = 0.8
@@ -53,9 +55,13 @@ def _words(text):
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda word: word != "")
 
 
+def _pairs(words, pair):
+    return F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), pair)
+
+
 def _bigrams(words):
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.filter(pairs, lambda pair: pair.isNotNull()))
+    pairs = _pairs(words, lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.filter(pairs, lambda pair: pair.isNotNull())
 
 
 def telling_words(bigrams: list[list[str]], min_dice: float) -> list[str]:
@@ -69,30 +75,72 @@ def telling_words(bigrams: list[list[str]], min_dice: float) -> list[str]:
     return sorted(found)
 
 
+def _best_stop(hits, start, line, room, size):
+    """``dice, stop`` of the closest passage from ``start`` to one of the ``hits``, which are in order.
+
+    A passage counts as long as the template at least, so that a part of a
+    notice is no match; only a line of its own may be shorter.  Words that the
+    template lacks count each time they stand.
+    """
+
+    def step(state, hit):
+        # A bigram that stood in the passage before is not counted again.
+        repeated = F.coalesce(hit["before"] >= start, F.lit(False)).cast("int")
+        shared, again = state["shared"] + 1 - repeated, state["again"] + repeated
+        least = F.when(hit["last_line"] == line, F.least(room, size)).otherwise(size)
+        dice = 2 * shared / (F.greatest(hit["pos"] - start + 1 - again, least) + size)
+        best = F.when(dice > state["best"]["dice"], F.struct(dice.alias("dice"), hit["pos"].alias("stop"))).otherwise(state["best"])
+        return F.struct(shared.alias("shared"), again.alias("again"), best.alias("best"))
+
+    none = F.struct(F.lit(0.0).alias("dice"), F.lit(0).alias("stop"))
+    return F.aggregate(hits, F.struct(F.lit(0).alias("shared"), F.lit(0).alias("again"), none.alias("best")), step, lambda state: state["best"])
+
+
+def _apart(found):
+    """Of passages in order of preference, those that overlap none preferred to them."""
+
+    def add(kept, new):
+        overlaps = F.exists(kept, lambda old: (old["start"] <= new["stop"]) & (new["start"] <= old["stop"]))
+        return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(new)))
+
+    return F.aggregate(found, F.slice(found, 1, 0), add)
+
+
 def license_notices(docs: DataFrame, templates: DataFrame | None = None, min_dice: float = MIN_DICE) -> DataFrame:
-    """``doc_id, line, license, dice``: lines that match a licence template, with the closest one.
+    """``doc_id, line, license, dice``: passages that match a licence template, with the closest one.
 
-    ``line`` counts from 1.  Templates (``template_id, license, template``) are a
-    list made by hand; of templates equally close the first is taken.  Null and
-    empty texts match nothing; a line of one word has no bigrams.  Repeated rows
-    are told apart only by doc_id and line, so they give one result.
+    ``line`` is where the passage begins, from 1; a line can hold several.
+    Templates (``template_id, license, template``) are a list made by hand; of
+    templates equally close the longest is taken, then the first.  Null and
+    empty texts match nothing; a text of one word has no bigrams.  Repeated rows
+    give repeated results.
     """
     templates = default_templates(docs.sparkSession) if templates is None else templates
-    known = templates.select("template_id", "license", _bigrams(_words("template")).alias("bigrams")).select("template_id", "license", "bigrams", F.size("bigrams").alias("size"))
+    ordered = templates.select("template_id", "license", _bigrams(_words("template")).alias("ordered"))
+    known = ordered.select("template_id", "license", F.array_distinct("ordered").alias("bigrams"), F.size("ordered").alias("length")).withColumn("size", F.size("bigrams"))
     ratio = (2 - min_dice) / min_dice
     rows = known.where("size > 0").select("bigrams").limit(MAX_TEMPLATES + 1).collect()
     if not 0 < len(rows) <= MAX_TEMPLATES:
         raise ValueError(f"there must be from 1 to {MAX_TEMPLATES} templates of two words or more")
     telling = F.array(*map(F.lit, telling_words([r["bigrams"] for r in rows], min_dice)))
-    least, most = min(len(r["bigrams"]) for r in rows) / ratio, max(len(r["bigrams"]) for r in rows) * ratio
-    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "text"))
-    likely = lines.where(F.arrays_overlap(F.split(F.lower("text"), "[^a-z0-9]+"), telling))
-    passages = likely.select("doc_id", "line", _bigrams(_words("text")).alias("bigrams")).where(F.size("bigrams").between(least, most))
-    # An outer explode, because a plain one would test every line's bigrams before the filters above.
-    pairs = passages.select("doc_id", "line", F.size("bigrams").alias("n"), F.explode_outer("bigrams").alias("bigram"))
-    wanted = known.select("template_id", "license", "size", F.explode("bigrams").alias("bigram"))
-    near = pairs.join(F.broadcast(wanted), "bigram").where(F.col("n").between(F.col("size") / ratio, F.col("size") * ratio))
-    shared = near.groupBy("doc_id", "line", "n", "template_id", "license", "size").agg(F.countDistinct("bigram").alias("shared"))
-    scored = shared.withColumn("dice", 2 * F.col("shared") / (F.col("n") + F.col("size"))).where(F.col("dice") >= min_dice)
-    closest = scored.groupBy("doc_id", "line").agg(F.max_by(F.struct("license", "dice"), F.struct("dice", -F.col("template_id"))).alias("best"))
-    return closest.select("doc_id", (F.col("line") + 1).alias("line"), "best.license", "best.dice")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col("text").cast("string").alias("text"))
+    likely = texts.where(F.arrays_overlap(F.split(F.lower("text"), "[^a-z0-9]+"), telling))
+    lines = likely.select("doc_id", "row", F.transform(F.split("text", "\n"), _words).alias("lines"))
+    placed = F.flatten(F.transform("lines", lambda words, line: F.transform(words, lambda word: F.struct(word.alias("word"), line.alias("line"), (F.size(words) - 1).alias("room")))))
+    words = lines.select("doc_id", "row", placed.alias("words"))
+    pair = _pairs(F.col("words"), lambda a, b: F.struct(F.concat(a["word"], F.lit(" "), b["word"]).alias("bigram"), a["line"].alias("line"), b["line"].alias("last_line"), a["room"].alias("room")))
+    # An outer explode, because a plain one would build every text's bigrams before the filter above.
+    pairs = words.select("doc_id", "row", F.posexplode_outer(pair).alias("pos", "pair")).select("doc_id", "row", "pos", "pair.*")
+    wanted = known.select("template_id", "license", "size", F.ceil(F.col("length") * ratio).alias("reach"), F.explode("bigrams").alias("bigram"))
+    hits = pairs.join(F.broadcast(wanted), "bigram").repartition("row", "template_id")
+    place = Window.partitionBy("row", "template_id")
+    hits = hits.withColumn("before", F.lag("pos").over(Window.partitionBy("row", "template_id", "bigram").orderBy("pos")))
+    # The hits that a passage from here can reach.
+    ahead = place.orderBy(F.col("pos") / F.col("reach")).rangeBetween(0, 1)
+    near = hits.withColumn("hits", F.collect_list(F.struct("pos", "before", "last_line")).over(ahead)).where(F.size("hits") >= F.col("size") / ratio - 1e-9)
+    best = _best_stop(F.col("hits"), F.col("pos"), F.col("line"), F.col("room"), F.col("size"))
+    scored = near.select("doc_id", "row", "pos", "line", "template_id", "license", "size", best.alias("best")).where(F.col("best.dice") >= min_dice)
+    passage = F.struct((-F.col("best.dice")).alias("order"), (-F.col("size")).alias("shorter"), "template_id", F.col("pos").alias("start"), "best.stop", "line", "license", "best.dice")
+    found = scored.groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(passage)).alias("found"))
+    notices = found.select("doc_id", F.explode(_apart(F.col("found"))).alias("notice"))
+    return notices.select("doc_id", (F.col("notice.line") + 1).alias("line"), "notice.license", "notice.dice")

@@ -170,6 +170,15 @@ def test_license_notices(spark, docs, empty):
     assert licenses.license_notices(docs).count() == licenses.license_notices(empty).count() == 0
 
 
+def test_license_notices_across_lines_and_inside_paragraphs(spark):
+    mit = next(text for name, text in licenses.TEMPLATES if name == "MIT" and len(text) > 200).split()
+    wrapped = "# Copyright\n" + "\n".join("# " + " ".join(mit[i : i + 9]) for i in range(0, len(mit), 9)) + "\n# more words"
+    inside = "We wrote it last year. Licensed under the Apache License, Version 2.0. Its manual is released under the MIT License, as all we do."
+    rows = [(1, wrapped), (None, inside), (None, "Licensed under the\nApache License, Version 1.1 or none")]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.line, r.license, r.dice) for r in found} == {(1, 2, "MIT", 1.0), (None, 1, "Apache-2.0", 1.0), (None, 1, "MIT", 1.0)} and len(found) == 3
+
+
 def test_language_and_its_odd_rows(spark, docs, empty):
     english, german = "the cat and the dog were here with that thing", "der hund und die katze waren nicht hier mit dem ding"
     rows = [(i, text, lang) for i, (text, lang) in enumerate([(english, "en"), (german, "de")] * 5)]
