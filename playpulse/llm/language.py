@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,16 +17,15 @@ from playpulse.sources.publish import materialize
 
 UNDETERMINED = "und"
 
-#: Size of a model: languages, and words and n-grams of each length kept for each language.
-MAX_LANGUAGES = 64
+#: Words and n-grams of each length that a model keeps for each language.
 WORDS_PER_LANGUAGE = 10_000
 GRAMS_PER_LANGUAGE = 5_000
 LONGEST_GRAM = 3
 
 #: Distinct entries a task counts before it passes them on.
 COUNTER_ENTRIES = 400_000
-#: Words whose scores a task remembers.
-REMEMBERED_WORDS = 600_000
+#: Scores of words, one for each language, that a task remembers.
+REMEMBERED_SCORES = 2_400_000
 
 _WORDS = re.compile(r"[^\W\d_]+")
 
@@ -38,27 +38,41 @@ def grams(word: str, length: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """``languages``, the rows of words and (by length) of n-grams, and the log frequencies in each language by row."""
+    """``languages``, the rows of words and (by length) of n-grams, and the log frequencies in each language by row.
+
+    Most entries stand in few languages, so only those are stored: row ``i`` has
+    ``gains[starts[i]:starts[i + 1]]`` over ``floors`` of its length, which hold
+    for languages without the entry.
+    """
 
     languages: list[str]
     rows: list[dict[str, int]]
-    frequencies: np.ndarray
+    floors: np.ndarray
+    starts: np.ndarray
+    columns: np.ndarray
+    gains: np.ndarray
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log frequencies of known words; of others the mean over their longest n-grams of which any is known."""
-        found, sizes = [], []
+        found, sizes, lengths = [], [], []
         for word in words:
-            row = self.rows[0].get(word)
+            row, length = self.rows[0].get(word), 0
             own = [row] if row is not None else []
-            for length in range(LONGEST_GRAM, 0, -1):
+            for shorter in range(LONGEST_GRAM, 0, -1):
                 if own:
                     break
-                table = self.rows[length]
-                own = [table[g] for g in grams(word, length) if g in table]
-            found += own or [len(self.frequencies) - 1]
-            sizes.append(len(own) or 1)
-        starts = np.cumsum([0, *sizes[:-1]])
-        return np.add.reduceat(self.frequencies[found], starts, axis=0) / np.array(sizes)[:, None]
+                table, length = self.rows[shorter], shorter
+                own = [table[g] for g in grams(word, shorter) if g in table]
+            found += own
+            sizes.append(len(own))
+            # The last floors are for words of which nothing is known.
+            lengths.append(length if own else LONGEST_GRAM + 1)
+        rows, sizes, width = np.array(found, np.int64), np.array(sizes), len(self.languages)
+        stored = self.starts[rows + 1] - self.starts[rows]
+        at = np.arange(stored.sum()) + np.repeat(self.starts[rows] - np.cumsum(stored) + stored, stored)
+        owner = np.repeat(np.repeat(np.arange(len(words)), sizes), stored)
+        gains = np.bincount(owner * width + self.columns[at], self.gains[at], len(words) * width).reshape(len(words), width)
+        return self.floors[lengths] + gains / np.maximum(sizes, 1)[:, None]
 
 
 def count_words(labelled: DataFrame) -> DataFrame:
@@ -126,30 +140,37 @@ def _summed(partial: DataFrame) -> DataFrame:
 def train(docs: DataFrame, usable: Column | None = None) -> LanguageModel:
     """A model of the rows of ``docs`` that have ``lang`` and ``text`` and are ``usable``.
 
-    All of them are counted; the model keeps the most frequent entries.
+    All of them are counted.  The model keeps the most frequent entries of each
+    language, with their counts in all languages; it grows with the number of
+    languages, not with that of documents.
     """
     known = docs.where(F.lit(True) if usable is None else usable).select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    languages = sorted(r[0] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect())
+    languages = sorted(r[0] for r in known.select("lang").distinct().collect())
     if not languages:
-        return LanguageModel([], [{} for _ in range(LONGEST_GRAM + 1)], np.zeros((1, 0)))
-    words = materialize(count_words(known.where(F.col("lang").isin(languages))), "words-by-language")
-    counts = words.union(count_grams(words))
+        return LanguageModel([], [{} for _ in range(LONGEST_GRAM + 1)], np.zeros((LONGEST_GRAM + 2, 0)), np.zeros(1, np.int64), np.empty(0, np.int64), np.empty(0))
+    words = materialize(count_words(known), "words-by-language")
+    counts = words.union(materialize(count_grams(words), "grams-by-language"))
     order = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "entry")
     most = F.when(F.col("length") == 0, WORDS_PER_LANGUAGE).otherwise(GRAMS_PER_LANGUAGE)
-    kept = counts.withColumn("place", F.row_number().over(order)).where((F.col("place") <= WORDS_PER_LANGUAGE) & (F.col("place") <= most))
-    totals: dict[tuple[str, int], int] = Counter()
-    table: list[dict[str, dict[str, int]]] = [{} for _ in range(LONGEST_GRAM + 1)]
-    for lang, length, entry, n, _ in kept.collect():
-        table[length].setdefault(entry, {})[lang] = n
-        totals[lang, length] += n
-    rows, frequencies = [], []
-    for length, entries in enumerate(table):
+    chosen = counts.withColumn("place", F.row_number().over(order)).where((F.col("place") <= WORDS_PER_LANGUAGE) & (F.col("place") <= most))
+    table = counts.join(chosen.select("length", "entry").distinct(), ["length", "entry"], "left_semi").select("lang", "length", "entry", "n").toArrow()
+    rows, floors, sizes, columns, gains, size = [], [], [], [], [], 0
+    for length in range(LONGEST_GRAM + 1):
+        part = table.filter(pc.equal(table["length"], length))
+        entries = part["entry"].combine_chunks().dictionary_encode()
+        lang = pc.index_in(part["lang"], pa.array(languages, pa.string())).to_numpy()
+        n, row = part["n"].to_numpy(), entries.indices.to_numpy()
+        names = entries.dictionary.to_pylist()
+        rows.append(dict(zip(names, range(size, size + len(names)))))
+        size += len(names)
         # An entry that a language lacks counts as half an occurrence there.
-        base = np.log([totals[lang, length] + 0.5 * len(entries) + 1 for lang in languages])
-        rows.append({entry: len(frequencies) + i for i, entry in enumerate(entries)})
-        frequencies += [np.log([found.get(lang, 0.5) for lang in languages]) - base for found in entries.values()]
-    # The last row is for words of which nothing is known.
-    return LanguageModel(languages, rows, np.array([*frequencies, np.zeros(len(languages))]))
+        floors.append(np.log(0.5) - np.log(np.bincount(lang, n, len(languages)) + 0.5 * len(names) + 1))
+        by_row = np.argsort(row, kind="stable")
+        sizes.append(np.bincount(row, minlength=len(names)))
+        columns.append(lang[by_row].astype(np.int64))
+        gains.append(np.log(2.0 * n[by_row]))
+    starts = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int64)
+    return LanguageModel(languages, rows, np.array([*floors, np.zeros(len(languages))]), starts, np.concatenate(columns), np.concatenate(gains))
 
 
 class _Scorer:
@@ -157,7 +178,7 @@ class _Scorer:
 
     def __init__(self, model: LanguageModel):
         self.model, self.seen, self.used = model, {}, 0
-        self.scores = np.zeros((REMEMBERED_WORDS, len(model.languages)))
+        self.scores = np.zeros((REMEMBERED_SCORES // max(len(model.languages), 1), len(model.languages)))
 
     def totals(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
         new = list(set().union(*texts).difference(self.seen))

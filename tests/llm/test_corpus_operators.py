@@ -191,6 +191,22 @@ def test_language_and_its_odd_rows(spark, docs, empty):
     assert language.drop_undetermined(empty).count() == 0
 
 
+def test_language_counts_are_whole_and_languages_many(spark, monkeypatch):
+    # Made-up languages: "ab" is frequent in both, but only in "x" among the two most frequent words.
+    monkeypatch.setattr(language, "WORDS_PER_LANGUAGE", 2)
+    rows = [("ab " * 50 + "cd " * 60, "x"), ("ab " * 50 + "ef " * 60 + "gh " * 70, "y")]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    scores = model.word_scores(["ab", "cd"])
+    expected = np.log([[50 / (110 + 3), 50 / (180 + 3)], [60 / (110 + 3), 0.5 / (180 + 3)]])
+    assert np.allclose(scores, expected)
+    # Seventy languages, the last the rarest.
+    names = [f"{a}{b}" for a in "abcdefg" for b in "klmnopqrst"]
+    rows = [(f"{name * 3} {name * 4}", name) for i, name in enumerate(names) for _ in range(2 if i < 69 else 1)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    asked = spark.createDataFrame([(i, name * 3) for i, name in enumerate(names)], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.predict(asked, model).collect()} == dict(enumerate(names))
+
+
 def test_rows_without_or_with_shared_ids_are_dropped_one_by_one(spark):
     rows = [(None, None, "en"), (None, "12 !", "en"), (None, "a clean text", "en"), (7, "", "en"), (7, "another clean text", "en"), (None, PASSAGE, "en"), (7, PASSAGE, "en")]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
