@@ -11,8 +11,10 @@ Suffixes of a whole corpus can't be ordered in one place, so windows of
 window's short strings depends on its bytes alone; neighbouring windows mostly
 share it and stay together as one stretch of text.  Stretches that are equal as
 a whole are settled by their digests, and only where different stretches share
-a smallest hash are their windows ordered.  Each scan task settles its own text
-first, so of a passage that stands everywhere one stretch per task goes on.
+a smallest hash are their windows compared, each dealt out by a hash of all its
+bytes.  Each scan task settles its own text first, by ordering such windows, so
+of a passage that stands everywhere one window per task and place in it goes on,
+whatever text follows it.
 """
 
 from __future__ import annotations
@@ -39,7 +41,6 @@ BLOCK_BYTES = 24_000_000
 ORDER_BYTES = 2_000_000
 
 STRETCHES = "key long, digest long, doc long, start int, windows int"
-RUNS = "doc long, start int, stop int"
 
 
 def stretches(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -220,42 +221,39 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     found = materialize(docs.mapInArrow(within_tasks, STRETCHES), "stretches")
     own = found.where("key IS NULL").select("doc", "start", (F.col("start") + F.col("windows")).alias("stop"))
-    key = Window.partitionBy("key")
-    before = F.lag(F.struct("digest", "windows", "doc", "start")).over(key.orderBy("digest", "windows", "doc", "start"))
-    marked = found.where("key IS NOT NULL").select("*", before.alias("before"), (F.min("digest").over(key) != F.max("digest").over(key)).alias("mixed"))
+    equal = Window.partitionBy("key", "digest", "windows").orderBy("doc", "start")
+    marked = found.where("key IS NOT NULL").withColumn("before", F.lag(F.struct("doc", "start")).over(equal))
     # A copy follows an equal stretch from another place: its windows all stand earlier.
-    copy = F.expr("coalesce(before.digest = digest AND before.windows = windows AND (before.doc <> doc OR before.start <> start), false)")
-    shared = materialize(marked.select("key", "doc", "start", "windows", copy.alias("copy"), "mixed").where("copy OR mixed"), "shared-stretches")
+    copy = F.expr("coalesce(before.doc <> doc OR before.start <> start, false)")
+    several = found.where("key IS NOT NULL").groupBy("key").agg((F.min("digest") != F.max("digest")).alias("mixed")).where("mixed")
+    marked = marked.select("key", "doc", "start", "windows", copy.alias("copy")).join(several, "key", "left")
+    shared = materialize(marked.where("copy OR mixed"), "shared-stretches")
     copies = shared.where("copy").select("doc", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("stop"))
     text = F.expr(f"substring(content, start + 1, windows + {LENGTH - 1})").alias("text")
     mixed = shared.where("NOT copy").join(docs, "doc").select("key", "doc", "start", "windows", text).where(f"length(text) = windows + {LENGTH - 1}")
-    return own.union(copies).union(mixed.repartition("key").sortWithinPartitions("key", "doc", "start").mapInArrow(_across_tasks, RUNS))
-
-
-def _across_tasks(batches):
-    """Order the windows of stretches that share a key; rows come by key and in corpus order."""
-    held: list = []
-    size = 0
-
-    def order(rows):
-        # All keys of the block in corpus order; equal windows have equal keys.
-        rows.sort(key=lambda r: r[1:3])
-        keys, docs, starts, windows, texts = zip(*rows)
-        docs, starts, windows = (np.array(c, np.int64) for c in (docs, starts, windows))
-        again = order_windows(list(texts), windows, docs, starts)
-        stretch, begin, n, gone = _runs(again, windows)
-        start = starts[stretch] + begin
-        yield _batch([docs[stretch][gone], start[gone].astype(np.int32), (start + n + LENGTH - 1)[gone].astype(np.int32)], ["doc", "start", "stop"])
-
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if size > ORDER_BYTES and row[0] != held[-1][0]:
-                yield from order(held)
-                held, size = [], 0
-            held.append(row)
-            size += len(row[4])
-    if held:
-        yield from order(held)
+    return own.union(copies).union(repeated_windows(mixed))
+
+
+def marked_windows(stretches: DataFrame) -> DataFrame:
+    """``key, mark, doc, start`` for each window of ``key, doc, start, windows, text``; equal windows have equal marks."""
+
+    def mark(batches):
+        for batch in batches:
+            key, doc, start, windows = (batch.column(i).to_numpy() for i in range(4))
+            marks = [xxhash.xxh64_intdigest(text[at : at + LENGTH]) for text in batch.column(4).to_pylist() for at in range(len(text) - LENGTH + 1)]
+            within = np.arange(len(marks)) - np.repeat(np.cumsum(windows) - windows, windows)
+            columns = [np.repeat(key, windows), np.array(marks, np.uint64).view(np.int64), np.repeat(doc, windows), (np.repeat(start, windows) + within).astype(np.int32)]
+            yield _batch(columns, ["key", "mark", "doc", "start"])
+
+    return stretches.mapInArrow(mark, "key long, mark long, doc long, start int")
+
+
+def repeated_windows(stretches: DataFrame) -> DataFrame:
+    """Runs (``doc, start, stop``) of the windows that also stand earlier in one of the stretches."""
+    place = F.struct("doc", "start")
+    first = F.min(place).over(Window.partitionBy("key", "mark"))
+    later = marked_windows(stretches).withColumn("first", first).where(place != F.col("first"))
+    return later.select("doc", "start", (F.col("start") + LENGTH).alias("stop"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

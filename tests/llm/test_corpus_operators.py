@@ -122,6 +122,16 @@ def test_repeated_passages_equal_brute_force(docs, empty):
     assert repeated_spans.remove_repeats(empty).count() == 0
 
 
+def test_windows_of_a_frequent_passage_are_dealt_out_by_all_their_bytes(spark):
+    # One passage with other text after it in each document: all stretches share a key, but few windows are equal.
+    rows = [(1, doc, 0, 21, (PASSAGE[:110] + f"{doc:010d}").encode()) for doc in range(50)]
+    table = spark.createDataFrame(rows, "key long, doc long, start int, windows int, text binary")
+    sizes = sorted(r["count"] for r in repeated_spans.marked_windows(table).groupBy("key", "mark").count().collect())
+    assert sizes[-1] == 50 and len(sizes) > 50
+    whole = {(doc, at, at + 100) for doc in range(1, 50) for at in range(11)}
+    assert whole <= {tuple(r) for r in repeated_spans.repeated_windows(table).collect()}
+
+
 def test_benchmark_items_are_found_inside_long_documents(spark, docs, empty):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (2, "too short"), (3, None), (4, "none of these words stands in any document here")], "item_id long, text string")
     assert {(r.doc_id, r.item_id, r.containment) for r in decontamination.benchmark_overlaps(docs, items).collect()} == {(5, 1, 1.0), (6, 1, 1.0)}
