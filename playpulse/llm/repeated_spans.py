@@ -1,4 +1,4 @@
-"""Removing passages that already stand earlier in the corpus, by longest previous factors.
+"""Removing passages that already stand earlier in the corpus, by equal windows of bytes.
 
 A byte goes when it lies in a string of ``LENGTH`` bytes that also starts
 earlier: in a document with a smaller doc_id, or earlier in the same one.  In a
