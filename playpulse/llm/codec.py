@@ -1,6 +1,7 @@
-"""Encoding documents to SentencePiece ids and decoding them, with bounded memory however long a text is.
+"""Encoding documents to SentencePiece ids and decoding them.
 
-The encoder walks a text once.  It keeps the boundaries within one longest
+A text is split into words, and the ids of each word are worked out once and
+remembered.  Very long words are walked with bounded memory: the encoder keeps the boundaries within one longest
 piece, which are all that the next character can build on, and follows their
 backpointers: where all of them pass through one boundary, nothing later can
 change what stands before it, so those ids are final and are let go.
