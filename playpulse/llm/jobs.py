@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import codec, decontamination, exact_dedup, language, licenses, personal_data, repeated_spans, simhash, token_counts, toxicity
+from playpulse.llm import (
+    codec,
+    decontamination,
+    exact_dedup,
+    language,
+    licenses,
+    mixing,
+    personal_data,
+    repeated_spans,
+    simhash,
+    source_audit,
+    token_counts,
+    toxicity,
+    vector_codes,
+)
 from playpulse.llm.pieces import PieceVocabulary, default_model_path
 
 
@@ -69,3 +83,18 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document, checked by decoding them."""
     return codec.encode_documents(_table(spark, tables_dir, "documents"), PieceVocabulary.load(default_model_path()))
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of all embeddings and what they lose."""
+    return vector_codes.compression_report(_table(spark, tables_dir, "embeddings"))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document a mix by source weights takes."""
+    return mixing.mix_report(_table(spark, tables_dir, "documents"))
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that mark them."""
+    return source_audit.audit_sources(_table(spark, tables_dir, "documents"))
