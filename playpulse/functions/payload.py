@@ -30,7 +30,8 @@ def _object_keys(text):
     if text is None:
         return None
     try:
-        value = json.loads(text, parse_constant=_reject_constant)
+        # Integers stay text: turning a very long one into a number is refused.
+        value = json.loads(text, parse_constant=_reject_constant, parse_int=str)
     except (ValueError, RecursionError):
         return None
     if not isinstance(value, dict):
@@ -50,6 +51,40 @@ def is_json_object(payload: str | Column) -> Column:
     return F.when(col.isNotNull(), json_object_keys_strict(col).isNotNull())
 
 
+class _Number(str):
+    """A JSON number as it is written."""
+
+
+def _number_texts(text, keys):
+    if text is None:
+        return None
+    try:
+        value = json.loads(text, parse_constant=_reject_constant, parse_int=_Number, parse_float=_Number)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(value, dict):
+        return None
+    return [None if k not in value else str(value[k]) if isinstance(value[k], _Number) else "" for k in keys]
+
+
+def json_number_texts(payload: str | Column, keys: list[str]) -> Column:
+    """The top-level numbers under ``keys`` as they are written, if the text is one valid JSON object; else NULL.
+
+    A key that is absent gives NULL, and one that holds no number the empty text.
+    """
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def read(payloads: pd.Series) -> pd.Series:
+        return payloads.map(lambda text: _number_texts(text, keys))
+
+    return read(payload)
+
+
+def digits_as_long(text: Column) -> Column:
+    """A number written in digits only; anything else, or one beyond 64 bits, is NULL."""
+    return F.when(text.rlike("^[0-9]+\\z"), text.try_cast("bigint"))
+
+
 # Documented payload fields per event name with the types they are read as.
 PAYLOAD_FIELDS: dict[str, list[tuple[str, T.DataType]]] = {
     "game_started": [

@@ -10,12 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playpulse.operators.checks import collect_checks
-from playpulse.plans import approximate, core, diagnostics, incremental, landing, payloads, quality, reports, warehouse
+from playpulse.plans import (
+    activity,
+    approximate,
+    core,
+    diagnostics,
+    erasure,
+    exports,
+    incremental,
+    landing,
+    payloads,
+    quality,
+    quarantine,
+    reports,
+    warehouse,
+)
 from playpulse.plans.core import DEFAULT_AS_OF
 from playpulse.plans.staging import Staging
+from playpulse.plans.steps import files_digest, run_steps
 from playpulse.sources.publish import materialize as materialize_frame
 from playpulse.sources.publish import publish_table, register_raw_tables, store_failures
-from playpulse.sources.tables import RawTables
+from playpulse.sources.schemas import RAW_SCHEMAS
+from playpulse.sources.tables import RawTables, table_path
 from playpulse.streaming import checks as stream_checks
 from playpulse.streaming import cohorts as stream_cohorts
 from playpulse.streaming import facts as stream_facts
@@ -540,3 +556,73 @@ def stream_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_gap_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.session_gap_distribution(_staging(spark, tables_dir).sessions)
+
+
+def rolling_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.rolling_active_players(_staging(spark, tables_dir).sessions)
+
+
+def inferred_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = _staging(spark, tables_dir)
+    return activity.inferred_sessions(st.events, st.sessions)
+
+
+def chapter_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.chapter_balance(fct_game_events(spark, tables_dir))
+
+
+def telemetry_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.telemetry_loss(materialize_frame(fct_game_events(spark, tables_dir), "event-fact"))
+
+
+# -- running and sharing the warehouse ------------------------------------------------------------------
+
+
+def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the three reports as CSV files in reading order and list each row's place."""
+    found = {"daily_active_players": daily_active_players, "funnel_sessions": funnel_sessions, "retention": retention}
+    return exports.export_reports({name: report(spark, tables_dir) for name, report in found.items()})
+
+
+def quarantine_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Divide the raw tables into trusted and quarantined rows and list the latter with their reason."""
+    return quarantine.quarantine_raw_rows(_raw(spark, tables_dir))
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From landed files to checked marts: merge new events, set bad rows aside, build everything from the rest.
+
+    A run that stopped goes on after its last finished step, as long as the
+    input files are the same.  The staging views then read the trusted tables,
+    so later refreshes of the marts do too.
+    """
+    names = list(RAW_SCHEMAS)
+
+    def set_aside() -> None:
+        quarantine.quarantine_raw_rows({name: spark.table(f"raw.{name}") for name in quarantine.STAGED_AS})
+
+    steps = {
+        "merge landed events": lambda: merge_landed_events(spark, tables_dir),
+        "set bad rows aside": set_aside,
+        "build and check": lambda: warehouse.build_checked(spark, quarantine.TRUSTED_LAYER, DEFAULT_AS_OF),
+    }
+    files = files_digest(spark, [table_path(tables_dir, name) for name in names])
+    return run_steps(spark, "audit.nightly_progress", f"{tables_dir} {files}", steps)
+
+
+#: Namespaces whose tables may hold rows of single players.
+PLAYER_LAYERS = ["raw", "landing", quarantine.TRUSTED_LAYER, quarantine.QUARANTINE_LAYER, "audit", LIVE]
+
+
+def erase_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase the players of one country, who stand for those who asked for it, and rebuild the marts from the rest.
+
+    The raw tables of ``tables_dir`` are restored first, so each run erases from
+    the same tables; ``erasure.erase_players`` works on tables as they are.
+    """
+    register_raw_tables(spark, tables_dir, names=list(RAW_SCHEMAS), restore=True)
+    players = Staging.from_raw(RawTables(spark, tables_dir)).players
+    counts = erasure.erase_players(spark, players.where("country_code = 'DE' AND player_id <> ''"), PLAYER_LAYERS)
+    warehouse.refresh_staging(spark)
+    warehouse.refresh_marts(spark, as_of=DEFAULT_AS_OF)
+    return counts

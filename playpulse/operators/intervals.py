@@ -7,8 +7,8 @@ compare them all pairwise.  Here the hour joins the equality key: an event has
 exactly one hour, so no pair is produced twice, and a hot player is spread over
 as many tasks as it has active hours.
 
-An interval stands in each hour of its first and last day.  Of the days in
-between it takes only those on which its key has a point, and each of those
+An interval stands in each hour of its first and last day.  Only one with whole
+days in between is looked up for more, and of those days it takes only those on which its key has a point, and each of those
 points lies inside it.  So an interval without an end in sight costs no more
 than its matches do.
 """
@@ -66,7 +66,7 @@ def interval_join(intervals: DataFrame, points: DataFrame, key: str, start: str,
     if points.isStreaming:
         return _stream_join(iv, edges, points, key, start, end, at, how)
     days = points.where(F.col(key).isNotNull()).select(key, time_bucket(at, DAY_SECONDS))
-    inner = _inner_days(iv, days).withColumn(_IB, F.explode(F.sequence(F.col(_DAY) * 24, F.col(_DAY) * 24 + 23)))
+    inner = _inner_days(iv.where(F.col(_LAST) > F.col(_FIRST) + 1), days).withColumn(_IB, F.explode(F.sequence(F.col(_DAY) * 24, F.col(_DAY) * 24 + 23)))
     reach = edges.unionByName(inner.drop(_DAY)).drop(_FIRST, _LAST)
     cond = (F.col(key) == F.col(_IK)) & (F.col(_PB) == F.col(_IB)) & F.col(at).between(F.col(start), F.col(end))
     return points.withColumn(_PB, time_bucket(at, HOUR_SECONDS)).join(reach, cond, how).drop(_IK, _IB, _PB)
@@ -164,7 +164,8 @@ def merge_intervals(
     """Maximal spans of each key's intervals whose closed ranges chain by overlap or touch.
 
     Output: key, span_no (1, 2, ... in time order per key), span_start,
-    span_end, rows (intervals in the span) and distinct_ids.  A new span begins where an interval starts after the
+    span_end, last_start (of its intervals), rows (intervals in the span) and
+    distinct_ids.  A new span begins where an interval starts after the
     latest end seen so far.  That running maximum is a prefix scan; it is
     computed in two levels so a key with very many intervals is not sorted in
     one task: inside each (key, start bucket) with a window, and across a
@@ -203,6 +204,7 @@ def merge_intervals(
     return numbered.groupBy("k", "span_no").agg(
         F.min("s").alias("span_start"),
         F.max("e").alias("span_end"),
+        F.max("s").alias("last_start"),
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("id").alias("distinct_ids"),
-    ).select(F.col("k").alias(key), "span_no", "span_start", "span_end", "rows", "distinct_ids")
+    ).select(F.col("k").alias(key), "span_no", "span_start", "span_end", "last_start", "rows", "distinct_ids")

@@ -146,21 +146,27 @@ def _collect_report(report: DataFrame) -> list[tuple]:
 
 
 def refresh_warehouse(
+    spark: SparkSession, tables_dir: str, as_of: str | None = DEFAULT_AS_OF, raw_namespace: str = "raw", root: str | None = None
+) -> DataFrame:
+    """Full build with checks over the raw tables of a folder, as ``build_checked`` does it."""
+    register_raw_tables(spark, tables_dir, raw_namespace)
+    return build_checked(spark, raw_namespace, as_of, root=root)
+
+
+def build_checked(
     spark: SparkSession,
-    tables_dir: str,
+    raw_namespace: str,
     as_of: str | None = DEFAULT_AS_OF,
-    raw_namespace: str = "raw",
     staging_layer: str = "staging",
     marts_layer: str = "marts",
     audit_layer: str = "audit",
     root: str | None = None,
 ) -> DataFrame:
-    """Full build with checks; a failed check skips everything downstream of it.
+    """Build staging views and marts over the raw tables of a namespace; a failed check skips everything downstream of it.
 
     Writes the stored overlap pairs and the report of every check that ran
     to ``audit_layer``.  Returns one row per model with its status and rows.
     """
-    register_raw_tables(spark, tables_dir, raw_namespace)
     raw = {n: spark.table(f"{raw_namespace}.{n}") for n in RAW_RELATIONS}
 
     report_rows = _collect_report(quality.source_checks(raw))

@@ -53,8 +53,10 @@ def _table_type(spark: SparkSession, name: str) -> str:
     return ""
 
 
-def point_table(spark: SparkSession, name: str, location: str, schema: T.StructType, fmt: str = "parquet") -> None:
-    """Make catalog table ``name`` an external table reading ``location`` with ``schema``."""
+def point_table(
+    spark: SparkSession, name: str, location: str, schema: T.StructType, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> None:
+    """Make catalog table ``name`` an external table reading ``location`` with ``schema`` and the format's ``options``."""
     if "." in name:
         ensure_namespace(spark, name.split(".")[0])
     if table_exists(spark, name):
@@ -71,7 +73,8 @@ def point_table(spark: SparkSession, name: str, location: str, schema: T.StructT
             spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{location}'")
             spark.catalog.refreshTable(name)
             return
-    spark.sql(f"CREATE TABLE {quote(name)} ({schema_ddl(schema)}) USING {fmt} LOCATION '{location}'")
+    given = f" OPTIONS ({', '.join(f"'{k}' '{v}'" for k, v in options.items())})" if options else ""
+    spark.sql(f"CREATE TABLE {quote(name)} ({schema_ddl(schema)}) USING {fmt}{given} LOCATION '{location}'")
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
@@ -99,6 +102,25 @@ def publish_table(df: DataFrame, name: str, root: str | None = None) -> str:
     return location
 
 
+#: A header line, quotes doubled inside quoted fields, as spreadsheets write them, and spaces kept.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def publish_csv(df: DataFrame, name: str, order: str, root: str | None = None) -> str:
+    """Replace the export ``name`` whole with CSV files of ``df``; returns their folder.
+
+    Rows stand in the order of column ``order``, which is left out, within each
+    file and from one file name to the next.  The catalog table ``name`` reads
+    the newest export.
+    """
+    spark = df.sparkSession
+    location = version_folder(spark, name, root)
+    rows = df.orderBy(order).drop(order)
+    rows.write.mode("errorifexists").options(**CSV_OPTIONS).csv(location)
+    point_table(spark, name, location, rows.schema, "csv", CSV_OPTIONS)
+    return location
+
+
 def publish_layered(df: DataFrame, name: str, layer: str | None = None, root: str | None = None) -> str:
     return publish_table(df, layered_name(name, layer), root)
 
@@ -236,6 +258,15 @@ def upsert_by_key(updates: DataFrame, name: str, keys: list[str], partition_col:
     replace_partitions(replacement, name, partition_col, touched, root)
 
 
+def replace_rows(df: DataFrame, name: str, root: str | None = None) -> None:
+    """Replace the rows of an existing table, keeping its partition column if it has one."""
+    parts = [c.name for c in df.sparkSession.catalog.listColumns(name) if c.isPartition]
+    if parts:
+        publish_partitioned(df, name, parts[0], root)
+    else:
+        publish_table(df, name, root)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the cluster's checkpoint root and read it back.
 

@@ -58,7 +58,7 @@ def test_merge_intervals_match_sequential_merge(spark):
     rows += rows[:15]
     rows.append(("p0", "bad", BASE + timedelta(days=1), BASE))
     df = spark.createDataFrame(rows, "player_id string, session_id string, s timestamp_ntz, e timestamp_ntz")
-    got = Counter(tuple(r) for r in merge_intervals(df, "player_id", "s", "e", "session_id").drop("span_no").collect())
+    got = Counter(tuple(r) for r in merge_intervals(df, "player_id", "s", "e", "session_id").drop("span_no", "last_start").collect())
     want = Counter()
     for player in {r[0] for r in rows}:
         mine = sorted((r for r in rows if r[0] == player and r[2] <= r[3]), key=lambda r: (r[2], r[3]))

@@ -38,3 +38,12 @@ def test_a_repeated_report_grain_is_found(spark):
     found = report_grain_duplicates({name: spark.createDataFrame(rows, grain) for name, grain in REPORT_GRAINS.items()}).collect()
     assert sorted((r.relation, r.occurrences) for r in found) == sorted((name, n) for name in REPORT_GRAINS for n in (2, 3))
     assert "2024-01-01|pc|PL|easy" in {r.grain for r in found}
+
+
+def test_only_intervals_with_whole_days_in_between_are_looked_up_by_day(spark, sf001, monkeypatch):
+    from playpulse.operators import intervals
+
+    looked_up, search = [], intervals._inner_days
+    monkeypatch.setattr(intervals, "_inner_days", lambda rows, days: looked_up.append(rows.count()) or search(rows, days))
+    jobs.session_step_flags(spark, sf001)
+    assert looked_up[0] < 0.05 * jobs.stg_sessions(spark, sf001).count()
