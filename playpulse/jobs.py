@@ -13,6 +13,7 @@ from playpulse.operators.checks import collect_checks
 from playpulse.plans import (
     activity,
     approximate,
+    churn,
     core,
     diagnostics,
     erasure,
@@ -626,3 +627,8 @@ def erase_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse.refresh_staging(spark)
     warehouse.refresh_marts(spark, as_of=DEFAULT_AS_OF)
     return counts
+
+
+def churn_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely recently active players are to stop playing."""
+    return churn.churn_forecast(_staging(spark, tables_dir).sessions)
