@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from playpulse.llm.pieces import SPACE, PieceVocabulary, shared_length
 
 #: Characters of remembered words; the memory starts afresh when it is full.
-WORD_MEMORY_CHARS = 10_000_000
+WORD_MEMORY_CHARS = 2_000_000
 #: Texts whose new words are worked out together.
 TEXTS_PER_WALK = 1_000
 

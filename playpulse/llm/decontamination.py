@@ -10,18 +10,22 @@ item's shingles that the document really holds.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playpulse.llm.rows import keep_rows
+
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 #: MinHash values per item.  A contained item is missed with probability 0.2 ** 16 at most.
 SKETCH_VALUES = 16
 #: Characters of benchmark text that a pass over the documents looks for; a larger benchmark takes more passes.
-BLOCK_CHARS = 20_000_000
+BLOCK_CHARS = 2_000_000
 
 _WORD = re.compile(r"[^\W_]+")
 #: Signs outside ASCII that part words, such as curly quotes, dashes and Chinese stops.
@@ -114,16 +118,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_containment: f
     are never found; null texts count as empty.  Repeated rows give repeated
     results.
     """
+    return reduce(DataFrame.union, [_search(docs, index, min_containment) for index in _indexes(benchmark)])
+
+
+def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
+    """Indexes of the benchmark's items, each over a fixed amount of text."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
-    found = None
     for block in range(blocks):
-        # The queries of one pass: a fixed amount of text, whatever the benchmark's size.
         queries = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        hits = _search(docs, ItemIndex([tuple(q) for q in queries]), min_containment)
-        found = hits if found is None else found.union(hits)
-    return found
+        yield ItemIndex([tuple(q) for q in queries])
 
 
 def _search(docs: DataFrame, index: ItemIndex, min_containment: float) -> DataFrame:
@@ -145,6 +150,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_containment: fl
 
     Each row is judged by its own text, also where rows share a doc_id or have none.
     """
-    row = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    hit = benchmark_overlaps(docs.select(row.alias("doc_id"), "text"), benchmark, min_containment).select(F.col("doc_id").alias("hit_row")).distinct()
-    return docs.join(hit, row == F.col("hit_row"), "left_anti")
+    for index in _indexes(benchmark):
+        docs = _without(docs, index, min_containment)
+    return docs
+
+
+def _without(docs: DataFrame, index: ItemIndex, min_containment: float) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def judge():
+        index = shared.value
+        return lambda texts: ([not index.search(text, min_containment) for text in texts], {})
+
+    return keep_rows(docs, judge)

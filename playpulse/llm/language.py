@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -10,14 +9,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playpulse.llm.rows import keep_rows
 from playpulse.sources.publish import materialize
 
 UNDETERMINED = "und"
 
-#: Words and n-grams of each length that a model keeps for each language.
+#: Words and n-grams of each length that a model keeps for each language, if not told otherwise.
 WORDS_PER_LANGUAGE = 10_000
 GRAMS_PER_LANGUAGE = 5_000
 LONGEST_GRAM = 3
@@ -27,7 +28,8 @@ COUNTER_ENTRIES = 400_000
 #: Scores of words, one for each language, that a task remembers.
 REMEMBERED_SCORES = 2_400_000
 
-_WORDS = re.compile(r"[^\W\d_]+")
+#: Letters with the marks on them, such as the vowel signs of Hindi.
+_WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 
 
 def grams(word: str, length: int) -> list[str]:
@@ -137,12 +139,30 @@ def _summed(partial: DataFrame) -> DataFrame:
     return partial.groupBy("lang", "length", "entry").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, usable: Column | None = None) -> LanguageModel:
+def most_frequent(counts: DataFrame, words: int | None, grams: int | None) -> DataFrame:
+    """``length, entry`` of the most frequent entries of each language and length; None stands for all.
+
+    Entries that are equally frequent stay or go together, so the limit is met by
+    counting how many entries have each frequency, without ranking them.
+    """
+    frequencies = counts.groupBy("lang", "length", "n").agg(F.count("*").alias("entries"))
+    so_far = F.sum("entries").over(Window.partitionBy("lang", "length").orderBy(F.desc("n")))
+    limit = F.when(F.col("length") == 0, F.lit(words)).otherwise(F.lit(grams)).cast("long")
+    # The highest frequency stays even if more entries than the limit share it.
+    top = F.max("n").over(Window.partitionBy("lang", "length"))
+    rare = frequencies.withColumns({"so_far": so_far, "top": top}).where((F.col("so_far") > limit) & (F.col("n") < F.col("top")))
+    cut = rare.groupBy("lang", "length").agg(F.max("n").alias("too_rare"))
+    kept = counts.join(cut, ["lang", "length"], "left").where("too_rare IS NULL OR n > too_rare")
+    return kept.select("length", "entry").distinct()
+
+
+def train(docs: DataFrame, usable: Column | None = None, words_kept: int | None = WORDS_PER_LANGUAGE, grams_kept: int | None = GRAMS_PER_LANGUAGE) -> LanguageModel:
     """A model of the rows of ``docs`` that have ``lang`` and ``text`` and are ``usable``.
 
     All of them are counted.  The model keeps the most frequent entries of each
     language, with their counts in all languages; it grows with the number of
-    languages, not with that of documents.
+    languages, not with that of documents.  With None instead of a number it
+    keeps every entry, and then has to fit the driver and each task.
     """
     known = docs.where(F.lit(True) if usable is None else usable).select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     languages = sorted(r[0] for r in known.select("lang").distinct().collect())
@@ -150,10 +170,8 @@ def train(docs: DataFrame, usable: Column | None = None) -> LanguageModel:
         return LanguageModel([], [{} for _ in range(LONGEST_GRAM + 1)], np.zeros((LONGEST_GRAM + 2, 0)), np.zeros(1, np.int64), np.empty(0, np.int64), np.empty(0))
     words = materialize(count_words(known), "words-by-language")
     counts = words.union(materialize(count_grams(words), "grams-by-language"))
-    order = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "entry")
-    most = F.when(F.col("length") == 0, WORDS_PER_LANGUAGE).otherwise(GRAMS_PER_LANGUAGE)
-    chosen = counts.withColumn("place", F.row_number().over(order)).where((F.col("place") <= WORDS_PER_LANGUAGE) & (F.col("place") <= most))
-    table = counts.join(chosen.select("length", "entry").distinct(), ["length", "entry"], "left_semi").select("lang", "length", "entry", "n").toArrow()
+    chosen = most_frequent(counts, words_kept, grams_kept)
+    table = counts.join(chosen, ["length", "entry"], "left_semi").select("lang", "length", "entry", "n").toArrow()
     rows, floors, sizes, columns, gains, size = [], [], [], [], [], 0
     for length in range(LONGEST_GRAM + 1):
         part = table.filter(pc.equal(table["length"], length))
@@ -195,6 +213,26 @@ class _Scorer:
             yield self.scores[list(map(self.seen.__getitem__, words))].sum(axis=0) if words else np.zeros(self.scores.shape[1])
 
 
+class _Predictor:
+    """The language of texts and its probability among those of the model."""
+
+    def __init__(self, model: LanguageModel):
+        self.model, self.scorer = model, _Scorer(model)
+
+    def __call__(self, texts: list[str]) -> tuple[list[str], list[float]]:
+        languages, scores = [], []
+        for at in range(0, len(texts), 500):
+            parts = [_WORDS.findall(text.lower()) for text in texts[at : at + 500]]
+            if not self.model.languages:
+                parts = [[] for _ in parts]
+            for words, total in zip(parts, self.scorer.totals(parts)):
+                odds = np.exp(total - total.max()) if words else np.zeros(1)
+                best = int(odds.argmax())
+                languages.append(self.model.languages[best] if words else UNDETERMINED)
+                scores.append(float(odds[best] / odds.sum()) if words else 0.0)
+        return languages, scores
+
+
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` for each row; the score is the language's probability among those of the model.
 
@@ -204,27 +242,16 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batches):
-        model = shared.value
-        scorer = _Scorer(model)
+        predictor = _Predictor(shared.value)
         for batch in batches:
-            languages, scores = [], []
-            texts = batch.column(1)
-            for at in range(0, len(texts), 500):
-                parts = [_WORDS.findall((text.as_py() or "").lower()) for text in texts[at : at + 500]]
-                if not model.languages:
-                    parts = [[] for _ in parts]
-                for words, total in zip(parts, scorer.totals(parts)):
-                    odds = np.exp(total - total.max()) if words else np.zeros(1)
-                    best = int(odds.argmax())
-                    languages.append(model.languages[best] if words else UNDETERMINED)
-                    scores.append(float(odds[best] / odds.sum()) if words else 0.0)
+            languages, scores = predictor([t or "" for t in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(work, "doc_id long, lang_pred string, score double")
 
 
-def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose language can be told.
+def identify_languages(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose language can be told, with that language as ``lang`` and all other columns as they are.
 
     The model is learned from the rows that have a language; without any such
     row nothing can be judged and all rows stay.  Each row is judged by its own
@@ -233,6 +260,15 @@ def drop_undetermined(docs: DataFrame) -> DataFrame:
     model = train(docs)
     if not model.languages:
         return docs
-    row = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rejected = predict(docs.select(row.alias("doc_id"), "text"), model).where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("rejected_row")).distinct()
-    return docs.join(rejected, row == F.col("rejected_row"), "left_anti")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judge():
+        predictor = _Predictor(shared.value)
+
+        def decide(texts: list[str]):
+            languages, _ = predictor(texts)
+            return [lang != UNDETERMINED for lang in languages], {"lang": languages}
+
+        return decide
+
+    return keep_rows(docs, judge)

@@ -174,8 +174,17 @@ def disguised(text: str) -> list[tuple[int, str, int]]:
 def personal_data(text: str) -> tuple[list[tuple[int, str, int]], list[tuple[int, str, int]]]:
     """Plain identifiers, and disguised ones that no plain one of their kind covers, in order."""
     plain = identifiers(text)
-    extra = [(a, kind, b) for a, kind, b in disguised(text) if not any(c <= a and b <= d and kind == known for c, known, d in plain)]
-    return plain, extra
+    hidden = disguised(text)
+    if not hidden:
+        return plain, []
+    # Plain identifiers of a kind don't overlap, so only the last one that starts no later can cover another.
+    known = {kind: sorted((a, b) for a, k, b in plain if k == kind) for kind in KINDS}
+
+    def covered(start: int, kind: str, end: int) -> bool:
+        at = bisect_right(known[kind], (start, len(text)))
+        return at > 0 and end <= known[kind][at - 1][1]
+
+    return plain, [found for found in hidden if not covered(*found)]
 
 
 def _spans(found: list[tuple[int, str, int]]) -> str:

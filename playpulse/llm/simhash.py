@@ -53,15 +53,19 @@ def fingerprint(text: str | None, words_per_shingle: int = SHINGLE_WORDS) -> int
 
 
 def fingerprints(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``id, fingerprint`` for each row; a missing doc_id becomes the smallest long."""
+    """``id, key, fingerprint`` for each row; a missing doc_id becomes the smallest long, and ``key`` tells texts apart."""
 
     def work(batches):
         for batch in batches:
-            found = np.array([fingerprint(t.as_py(), words_per_shingle) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["id", "fingerprint"])
+            found = np.array([fingerprint(t.as_py(), words_per_shingle) for t in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found.view(np.int64))], ["id", "key", "fingerprint"])
 
-    ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    return docs.select(ids, F.col("text").cast("string")).mapInArrow(work, "id long, fingerprint long")
+    return docs.select(*row_key(docs), F.col("text").cast("string")).mapInArrow(work, "id long, key long, fingerprint long")
+
+
+def row_key(docs: DataFrame) -> list[Column]:
+    """What rows are told apart by: doc_id and a hash of the text."""
+    return [F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(docs["text"].cast("string")).alias("key")]
 
 
 def _signed(value: int) -> int:
@@ -146,13 +150,12 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max
     if not 1 <= max_bits <= 16:
         raise ValueError("max_bits must be from 1 to 16")
     prints = materialize(fingerprints(docs, words_per_shingle), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
     # Rows with one doc_id but other texts tie their fingerprints together.
     repeated = prints.groupBy("id").agg(F.min("fingerprint").alias("x"), F.max("fingerprint").alias("y")).where("x <> y").select("id")
-    owners = materialize(distinct, "distinct-fingerprints")
-    links = near_links(owners.withColumnRenamed("first", "id"), max_bits)
+    owners = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct-fingerprints")
     shared = prints.join(repeated, "id").join(owners, "fingerprint").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    found = components(links.union(shared)).withColumnRenamed("node", "first")
+    links = materialize(near_links(owners.withColumnRenamed("first", "id"), max_bits).union(shared), "near-links")
+    found = components(links).withColumnRenamed("node", "first")
     named = owners.join(found, "first", "left").select("fingerprint", F.coalesce("component", "first").alias("component"))
     return prints.join(named, "fingerprint").select(
         F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
@@ -162,7 +165,18 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose doc_id names their component."""
-    found = near_duplicates(docs, words_per_shingle, max_bits)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id")), "left_semi")
+    """The rows of ``docs``, with all their columns, without near copies of a row that stays.
+
+    Of each component the row with the smallest doc_id stays.  Rows are grouped
+    by their text alone, also where they share a doc_id or have none; only rows
+    equal in both doc_id and text stay or go together.
+    """
+    prints = materialize(fingerprints(docs, words_per_shingle), "fingerprints")
+    owners = prints.groupBy("fingerprint").agg(F.min(F.struct("id", "key")).alias("row"))
+    owners = materialize(owners.withColumn("node", F.col("fingerprint")), "distinct-fingerprints")
+    links = materialize(near_links(owners.select("fingerprint", F.col("node").alias("id")), max_bits), "near-links")
+    named = owners.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    kept = named.groupBy("component").agg(F.min("row").alias("row")).select("row.*")
+    dropped = materialize(prints.join(kept, ["id", "key"], "left_anti").select(F.struct("id", "key").alias("row")).distinct(), "near-copies")
+    packed = docs.select(F.struct(*row_key(docs)).alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole"))
+    return packed.join(dropped, "row", "left_anti").select("whole.*")

@@ -36,7 +36,8 @@ STEMS = (4, 5, 6)
 _PATTERNS = [
     re.compile(r"\b(?:shut up|get lost|go to hell|drop dead|kill yourself|nobody likes you|halt die klappe|ta gueule|cállate)\b", re.IGNORECASE),
     re.compile(r"\b(?:you|du|tu|vous)(?:'re| are| bist| es)? (?:\w+ ){0,2}(?:" + "|".join((INSULTS + " " + CONTEMPT).split()) + r")\b", re.IGNORECASE),
-    re.compile(r"(?:\b[A-Z]{3,}\b[ ,]+){3,}\b[A-Z]{3,}\b[^!?]{0,40}!"),
+    # Four words in capitals; the last four of a longer run will do.
+    re.compile(r"(?:\b[A-Z]{3,}\b[ ,]+){3}\b[A-Z]{3,}\b[^!?]{0,40}!"),
     re.compile(r"!{3,}|(?:\?!){2,}"),
 ]
 

@@ -196,9 +196,9 @@ def test_language_and_its_odd_rows(spark, docs, empty):
     asked = spark.createDataFrame([(1, "the dogs"), (2, "die hunde nichts"), (3, "12 !"), (4, None)], "doc_id long, text string")
     found = {r.doc_id: (r.lang_pred, 0 <= r.score <= 1) for r in language.predict(asked, model).collect()}
     assert found == {1: ("en", True), 2: ("de", True), 3: ("und", True), 4: ("und", True)}
-    assert language.drop_undetermined(docs).where("doc_id IN (1, 2, 10)").count() == 0
-    assert language.drop_undetermined(docs).count() == len(ROWS) - 3
-    assert language.drop_undetermined(empty).count() == 0
+    assert language.identify_languages(docs).where("doc_id IN (1, 2, 10)").count() == 0
+    assert language.identify_languages(docs).count() == len(ROWS) - 3
+    assert language.identify_languages(empty).count() == 0
 
 
 def test_language_counts_are_whole_and_languages_many(spark, monkeypatch):
@@ -221,7 +221,7 @@ def test_rows_without_or_with_shared_ids_are_dropped_one_by_one(spark):
     rows = [(None, None, "en"), (None, "12 !", "en"), (None, "a clean text", "en"), (7, "", "en"), (7, "another clean text", "en"), (None, PASSAGE, "en"), (7, PASSAGE, "en")]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     clean = ["a clean text", "another clean text"]
-    assert sorted(r.text for r in language.drop_undetermined(table).collect()) == sorted([*clean, PASSAGE, PASSAGE])
+    assert sorted(r.text for r in language.identify_languages(table).collect()) == sorted([*clean, PASSAGE, PASSAGE])
     items = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
     kept = decontamination.drop_contaminated(table, items)
     assert kept.columns == table.columns and kept.count() == 5 and kept.where(F.col("text").isin(clean)).count() == 2
@@ -237,3 +237,66 @@ def test_toxicity_learns_words_from_labels(spark, docs, empty):
     plain = toxicity.score_toxicity(docs, labels.limit(0)).collect()
     assert len(plain) == len(ROWS) and not any(r.predicted for r in plain)
     assert toxicity.score_toxicity(empty, labels).count() == 0
+
+
+def _fingerprint(text):
+    import xxhash
+
+    words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "").translate(dict.fromkeys(range(9, 14), " ")).split(" ")
+    words = [w for w in words if w]
+    shingles = [" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    return sum(1 << bit for bit in range(64) if sum(h >> bit & 1 for h in hashes) * 2 > len(hashes))
+
+
+def test_fingerprints_equal_brute_force():
+    for text in [*(r[1] for r in ROWS), "A b\x1cC\td  E f G", "É é Ä"]:
+        assert simhash.fingerprint(text) == _fingerprint(text)
+
+
+def test_each_text_keeps_a_row_when_ids_repeat(spark):
+    other = " ".join(_rng.choices(_WORDS, k=300))
+    rows = [(3, LONG), (7, LONG), (7, other), (9, other), (None, "alone")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(3, LONG), (7, other), (None, "alone")} and len(kept) == 3
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    rows = [("the cat and the dog", "en"), ("बिल्ली और कुत्ता यहाँ हैं", "hi")]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert {"बिल्ली", "कुत्ता"} <= set(model.rows[0])
+    asked = spark.createDataFrame([(1, "½ ² ① 12"), (2, "कुत्ता")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.predict(asked, model).collect()} == {1: "und", 2: "hi"}
+
+
+def test_all_entries_can_be_kept(spark, monkeypatch):
+    counts = spark.createDataFrame([("x", 0, w, n) for w, n in zip("abcdef", [9, 7, 7, 5, 1, 1])], "lang string, length int, entry string, n long")
+
+    def kept(limit):
+        return "".join(sorted(r.entry for r in language.most_frequent(counts, limit, limit).collect()))
+
+    assert [kept(n) for n in (1, 2, 3, 4, 5, 6, None)] == ["a", "a", "abc", "abcd", "abcd", "abcdef", "abcdef"]
+
+
+def test_long_texts_take_seconds(spark):
+    import time
+
+    # Shouting and addresses are made up for the test.
+    began = time.monotonic()
+    toxicity.Lexicon.of([]).read("LOUD WORDS " * 90_000)
+    plain, hidden = personal_data.personal_data("me@example.com " * 100_000 + "jо@exаmple.com")
+    assert len(plain) == 100_000 and len(hidden) == 1
+    assert time.monotonic() - began < 30
+
+
+def test_pipeline_twice_in_a_session_on_clashing_columns(spark, tmp_path):
+    import corpus_pipeline
+
+    names = ["kept_id", "rejected_row", "hit_row", "row", "id", "key", "component", "fingerprint", "whole"]
+    table = spark.createDataFrame([(*r[:3], *["x"] * len(names)) for r in ROWS], "doc_id long, text string, lang string, " + ", ".join(f"{n} string" for n in names))
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, table, str(tmp_path)).columns == table.columns, name
+    first, second = (sorted(map(str, corpus_pipeline.run(spark, str(tmp_path)).collect())) for _ in range(2))
+    assert first == second and len(first) == 4
