@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from playpulse.llm.codec import encode_documents
 from playpulse.llm.decontamination import drop_contaminated
 from playpulse.llm.exact_dedup import drop_exact_copies
-from playpulse.llm.language import drop_undetermined
+from playpulse.llm.language import identify_languages
 from playpulse.llm.pieces import PieceVocabulary, default_model_path
 from playpulse.llm.simhash import drop_near_duplicates
 from playpulse.sources.publish import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
-    return drop_undetermined(docs)
+    """Name the language of each document and drop those whose language can't be told."""
+    return identify_languages(docs)
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
