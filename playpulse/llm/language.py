@@ -151,7 +151,8 @@ def most_frequent(counts: DataFrame, words: int | None, grams: int | None) -> Da
     # The highest frequency stays even if more entries than the limit share it.
     top = F.max("n").over(Window.partitionBy("lang", "length"))
     rare = frequencies.withColumns({"so_far": so_far, "top": top}).where((F.col("so_far") > limit) & (F.col("n") < F.col("top")))
-    cut = rare.groupBy("lang", "length").agg(F.max("n").alias("too_rare"))
+    # One row for each language and length.
+    cut = materialize(rare.groupBy("lang", "length").agg(F.max("n").alias("too_rare")), "frequency-limits")
     kept = counts.join(cut, ["lang", "length"], "left").where("too_rare IS NULL OR n > too_rare")
     return kept.select("length", "entry").distinct()
 

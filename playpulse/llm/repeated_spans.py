@@ -8,22 +8,26 @@ factor is at least that long.
 
 Suffixes of a whole corpus can't be ordered in one place, so windows of
 ``LENGTH`` bytes meet only where they may be equal.  The smallest hash among a
-window's short strings depends on its bytes alone; neighbouring windows mostly
-share it and stay together as one stretch of text.  Stretches that are equal as
-a whole are settled by their digests, and only where different stretches share
-a smallest hash are their windows compared, each dealt out by a hash of all its
-bytes.  Each scan task settles its own text first, by ordering such windows, so
+window's short strings depends on its bytes alone; neighbouring windows mostly share it
+and stay together as one stretch of text.  Beside that string, its anchor, a
+window holds ``2 * HALF`` bytes, so at least half of them on one side.  Stretches
+are cut in two by that side and meet by the anchor with its ``HALF`` neighbours,
+which few stretches share unless a long passage is repeated.  Those that are
+equal as a whole are settled by their digests, and only where different ones
+meet are their windows compared, each dealt out by a hash of all its bytes.  Each scan task settles its own text first, by ordering such windows, so
 of a passage that stands everywhere one window per task and place in it goes on,
 whatever text follows it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +37,7 @@ from playpulse.sources.publish import materialize
 LENGTH = 100
 #: Bytes of the strings whose smallest hash places a window.
 GRAM = 24
+HALF = (LENGTH - GRAM) // 2
 #: Windows of a text that are hashed at once; a power of two.
 SEGMENT = 2**17
 _POSITIONS = np.arange(2 * SEGMENT, dtype=np.uint64)
@@ -40,20 +45,21 @@ _POSITIONS = np.arange(2 * SEGMENT, dtype=np.uint64)
 BLOCK_BYTES = 24_000_000
 ORDER_BYTES = 2_000_000
 
-STRETCHES = "key long, digest long, doc long, start int, windows int"
+#: Rows with a place are stretches; the others are runs of bytes to remove, and ``windows`` is their length.
+STRETCHES = "key long, digest long, doc long, start int, windows int, open boolean"
 
 
-def stretches(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, first window and number of windows of each stretch of a text given as bytes.
+def stretches(text: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Key, first window, number of windows and anchor of each stretch of a text given as bytes.
 
     The windows of a stretch share the first of their smallest hashes, so no two
     of them are equal.
     """
     parts = [_stretches(text[at : at + SEGMENT + LENGTH - 1], at) for at in range(0, len(text) - LENGTH + 1, SEGMENT)]
-    return tuple(map(np.concatenate, zip(*parts))) if parts else (np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
+    return tuple(map(np.concatenate, zip(*parts))) if parts else (np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3)
 
 
-def _stretches(text: np.ndarray, offset: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _stretches(text: np.ndarray, offset: int) -> tuple[np.ndarray, ...]:
     words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
     n = len(text) - GRAM + 1
     hashes = words[:n] * np.uint64(0x9E3779B97F4A7C15)
@@ -71,7 +77,8 @@ def _stretches(text: np.ndarray, offset: int) -> tuple[np.ndarray, np.ndarray, n
         least = np.minimum(least[:-step], least[step:])
         width += step
     starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    return hashes[(least[starts] & position).astype(np.int64)], starts + offset, np.diff(np.append(starts, len(least)))
+    anchors = (least[starts] & position).astype(np.int64)
+    return hashes[anchors], starts + offset, np.diff(np.append(starts, len(least))), anchors + offset
 
 
 def repeats_earlier(text: np.ndarray, windows: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -133,12 +140,12 @@ def settle_block(ids: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.nd
     """What can be decided within a block.
 
     Gives the runs of bytes to remove (rows doc, start, stop) and the stretches
-    left to compare with other blocks (rows key, digest, doc, start, windows).
+    left to compare with other blocks (rows key, digest, doc, start, windows), cut as ``halves`` does.
     """
     order = np.argsort(ids, kind="stable")
     ids, texts = ids[order], [texts[i] for i in order]
     found = [stretches(np.frombuffer(t, np.uint8)) for t in texts]
-    keys, starts, windows = (np.concatenate([f[i] for f in found]) for i in range(3))
+    keys, starts, windows, anchors = (np.concatenate([f[i] for f in found]) for i in range(4))
     owner = np.repeat(np.arange(len(texts)), [len(f[0]) for f in found])
     if not len(keys):
         return np.empty((3, 0), np.int64), np.empty((5, 0), np.int64)
@@ -161,7 +168,7 @@ def settle_block(ids: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.nd
     groups = np.flatnonzero(np.concatenate([[True], keys[left][1:] != keys[left][:-1]]))
     sizes = np.diff(np.append(groups, len(left)))
     alone, todo = left[np.repeat(sizes == 1, sizes)], left[np.repeat(sizes > 1, sizes)]
-    stay = [np.stack([keys.view(np.int64), digests.view(np.int64), owner, starts, windows])[:, alone]]
+    stay = [np.stack([owner, starts, windows, anchors])[:, alone]]
     ends = np.flatnonzero(np.append(keys[todo][1:] != keys[todo][:-1], True)) + 1 if len(todo) else []
     size, at = np.cumsum(windows[todo] + LENGTH - 1), 0
     while at < len(todo):
@@ -171,13 +178,29 @@ def settle_block(ids: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.nd
         cuts = [texts[d][a:b] for d, a, b in zip(owner[part].tolist(), starts[part].tolist(), (starts + windows)[part] + LENGTH - 1)]
         again = order_windows(cuts, windows[part], ids[owner[part]], starts[part])
         stretch, begin, n, gone = _runs(again, windows[part])
-        doc, begin, key = owner[part][stretch], starts[part][stretch] + begin, keys[part][stretch].view(np.int64)
+        doc, begin = owner[part][stretch], starts[part][stretch] + begin
         removed.append(np.stack([doc, begin, begin + n])[:, gone])
-        doc, begin, n, key = doc[~gone], begin[~gone], n[~gone], key[~gone]
-        stay.append(np.stack([key, digest(doc, begin, n).view(np.int64), doc, begin, n]))
-    removed, stay = _joined(np.concatenate(removed, axis=1)), np.concatenate(stay, axis=1)
-    removed[0], stay[2] = ids[removed[0]], ids[stay[2]]
-    return removed, stay
+        stay.append(np.stack([doc, begin, n, anchors[part][stretch]])[:, ~gone])
+    doc, core, place, start, n = halves(*np.concatenate(stay, axis=1))
+    around = np.fromiter((xxhash.xxh64_intdigest(texts[d][a : a + HALF + GRAM], side) for d, a, side in zip(doc.tolist(), core.tolist(), place.tolist())), np.uint64, len(doc))
+    removed = _joined(np.concatenate(removed, axis=1))
+    removed[0] = ids[removed[0]]
+    return removed, np.stack([around.view(np.int64), digest(doc, start, n).view(np.int64), ids[doc], start, n])
+
+
+def halves(doc: np.ndarray, start: np.ndarray, windows: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Stretches cut by whether their windows hold ``HALF`` bytes before the anchor (side 0) or not (side 1).
+
+    Gives document, start of the bytes that all such windows with this anchor
+    hold, side, first window and number of windows.
+    """
+    before = np.clip(anchor - HALF + 1 - start, 0, windows)
+    one, two = before > 0, before < windows
+    parts = [
+        (doc[one], (anchor - HALF)[one], np.zeros(one.sum(), np.int64), start[one], before[one]),
+        (doc[two], anchor[two], np.ones(two.sum(), np.int64), (start + before)[two], (windows - before)[two]),
+    ]
+    return tuple(map(np.concatenate, zip(*parts)))
 
 
 def _joined(runs: np.ndarray) -> np.ndarray:
@@ -193,19 +216,64 @@ def _batch(columns, names) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
 
+def settle_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of stretches in the order of their columns, copies of an earlier one as runs to remove, and those that meet different ones.
+
+    A stretch that meets no other is dropped.  Only the first of the last equal
+    stretches is held, however many have one key.
+    """
+    last, told = np.empty((5, 0), np.int64), False
+    for batch in batches:
+        still_open = batch.column(5).to_numpy(zero_copy_only=False)
+        columns = np.stack([c.to_numpy().astype(np.int64) for c in batch.columns[:5]])
+        yield _rows(columns[:, ~still_open], False)
+        rows = np.concatenate([last, columns[:, still_open]], axis=1)
+        if not rows.shape[1]:
+            continue
+        key, text = rows[0], rows[[0, 1, 4]]
+        new = np.concatenate([[True], (text[:, 1:] != text[:, :-1]).any(axis=0)])
+        heads = np.flatnonzero(new)
+        first = heads[np.cumsum(new) - 1]
+        copies = rows[:, (rows[2:4] != rows[2:4, first]).any(axis=0)]
+        copies[4] += LENGTH - 1
+        yield _rows(copies, False)
+        beside = key[heads][1:] == key[heads][:-1]
+        differs = np.concatenate([[told], beside]) | np.append(beside, False)
+        send = differs.copy()
+        send[0] &= not (last.shape[1] and told)
+        yield _rows(rows[:, heads[send]], True)
+        last, told = rows[:, heads[-1:]], bool(differs[-1])
+
+
+def _rows(columns: np.ndarray, still_open: bool) -> pa.RecordBatch:
+    kinds = [np.int64, np.int64, np.int64, np.int32, np.int32]
+    return _batch([*(c.astype(k) for c, k in zip(columns, kinds)), np.full(columns.shape[1], still_open)], ["key", "digest", "doc", "start", "windows", "open"])
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc, content`` with each text compressed, since it is sent on whole."""
+
+    def pack(batches):
+        compress = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            yield _batch([batch.column(0), pa.array([compress(t.as_py()) for t in batch.column(1)], pa.binary())], ["doc", "content"])
+
+    return docs.mapInArrow(pack, "doc long, content binary")
+
+
+def _unpacked(column: pa.Array) -> Iterator[bytes]:
+    return map(zstandard.ZstdDecompressor().decompress, column.to_pylist())
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs of bytes to remove (``doc, start, stop``) of ``docs`` (``doc, content``); runs may overlap."""
 
     def within_tasks(batches):
-        names = ["key", "digest", "doc", "start", "windows"]
-
         def settle(ids, texts):
             (doc, start, stop), stay = settle_block(np.array(ids, np.int64), texts)
-            none = pa.nulls(len(doc), pa.int64())
-            yield _batch([none, none, doc, start.astype(np.int32), (stop - start).astype(np.int32)], names)
+            yield _rows(np.stack([doc * 31 + start, doc, doc, start, stop - start]), False)
             for at in range(0, stay.shape[1], 200_000):
-                key, digest, doc, start, windows = stay[:, at : at + 200_000]
-                yield _batch([key, digest, doc, start.astype(np.int32), windows.astype(np.int32)], names)
+                yield _rows(stay[:, at : at + 200_000], True)
 
         ids, texts, held = [], [], 0
         for batch in batches:
@@ -219,39 +287,31 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         if texts:
             yield from settle(ids, texts)
 
-    found = materialize(docs.mapInArrow(within_tasks, STRETCHES), "stretches")
-    own = found.where("key IS NULL").select("doc", "start", (F.col("start") + F.col("windows")).alias("stop"))
-    equal = Window.partitionBy("key", "digest", "windows").orderBy("doc", "start")
-    marked = found.where("key IS NOT NULL").withColumn("before", F.lag(F.struct("doc", "start")).over(equal))
-    # A copy follows an equal stretch from another place: its windows all stand earlier.
-    copy = F.expr("coalesce(before.doc <> doc OR before.start <> start, false)")
-    several = found.where("key IS NOT NULL").groupBy("key").agg((F.min("digest") != F.max("digest")).alias("mixed")).where("mixed")
-    marked = marked.select("key", "doc", "start", "windows", copy.alias("copy")).join(several, "key", "left")
-    shared = materialize(marked.where("copy OR mixed"), "shared-stretches")
-    copies = shared.where("copy").select("doc", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("stop"))
-    text = F.expr(f"substring(content, start + 1, windows + {LENGTH - 1})").alias("text")
-    mixed = shared.where("NOT copy").join(docs, "doc").select("key", "doc", "start", "windows", text).where(f"length(text) = windows + {LENGTH - 1}")
-    return own.union(copies).union(repeated_windows(mixed))
+    placed = docs.mapInArrow(within_tasks, STRETCHES).repartition("key").sortWithinPartitions("key", "digest", "windows", "doc", "start")
+    found = materialize(placed.mapInArrow(settle_keys, STRETCHES), "shared-stretches")
+    runs = found.where("NOT open").select("doc", "start", (F.col("start") + F.col("windows")).alias("stop"))
+    # A document has no more stretches than bytes.
+    mixed = found.where("open").groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("stretches"))
+    return runs.union(repeated_windows(mixed.join(packed(docs), "doc").select("doc", "content", "stretches")))
 
 
 def marked_windows(stretches: DataFrame) -> DataFrame:
-    """``key, mark, doc, start`` for each window of ``key, doc, start, windows, text``; equal windows have equal marks."""
+    """``mark, doc, start`` for each window of the ``stretches`` of ``doc, content``; equal windows have equal marks."""
 
     def mark(batches):
         for batch in batches:
-            key, doc, start, windows = (batch.column(i).to_numpy() for i in range(4))
-            marks = [xxhash.xxh64_intdigest(text[at : at + LENGTH]) for text in batch.column(4).to_pylist() for at in range(len(text) - LENGTH + 1)]
-            within = np.arange(len(marks)) - np.repeat(np.cumsum(windows) - windows, windows)
-            columns = [np.repeat(key, windows), np.array(marks, np.uint64).view(np.int64), np.repeat(doc, windows), (np.repeat(start, windows) + within).astype(np.int32)]
-            yield _batch(columns, ["key", "mark", "doc", "start"])
+            for doc, text, stretches in zip(batch.column(0).to_pylist(), _unpacked(batch.column(1)), batch.column(2).to_pylist()):
+                starts = [i for s in stretches for i in range(s["start"], min(s["start"] + s["windows"], len(text) - LENGTH + 1))]
+                marks = np.fromiter((xxhash.xxh64_intdigest(text[i : i + LENGTH]) for i in starts), np.uint64, len(starts))
+                yield _batch([marks.view(np.int64), np.full(len(starts), doc), np.array(starts, np.int32)], ["mark", "doc", "start"])
 
-    return stretches.mapInArrow(mark, "key long, mark long, doc long, start int")
+    return stretches.mapInArrow(mark, "mark long, doc long, start int")
 
 
 def repeated_windows(stretches: DataFrame) -> DataFrame:
     """Runs (``doc, start, stop``) of the windows that also stand earlier in one of the stretches."""
     place = F.struct("doc", "start")
-    first = F.min(place).over(Window.partitionBy("key", "mark"))
+    first = F.min(place).over(Window.partitionBy("mark"))
     later = marked_windows(stretches).withColumn("first", first).where(place != F.col("first"))
     return later.select("doc", "start", (F.col("start") + LENGTH).alias("stop"))
 
@@ -270,8 +330,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def cut(batches):
         for batch in batches:
             out = []
-            for doc, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                text, kept, at, spans = text.as_py(), [], 0, 0
+            for doc, text, runs in zip(batch.column(0).to_pylist(), _unpacked(batch.column(1)), batch.column(2)):
+                kept, at, spans = [], 0, 0
                 for start, stop in sorted((r["start"], r["stop"]) for r in runs.as_py() or []):
                     if start >= len(text):
                         break
@@ -289,4 +349,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 )
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
-    return rows.join(runs, "doc", "left").mapInArrow(cut, schema)
+    return packed(rows).join(runs, "doc", "left").mapInArrow(cut, schema)

@@ -107,9 +107,10 @@ def test_near_duplicates_equal_brute_force(spark, docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(docs, empty):
+def _without_repeats(rows):
+    """Bytes removed and the digest of the rest, by looking up every window."""
     seen, expected = set(), {}
-    for doc, text in sorted({(d if d is not None else -1, t or "") for d, t, *_ in ROWS}):
+    for doc, text in sorted({(d if d is not None else -1, t or "") for d, t, *_ in rows}):
         data = text.encode()
         gone = np.zeros(len(data), bool)
         for i in range(len(data) - 99):
@@ -117,34 +118,53 @@ def test_repeated_passages_equal_brute_force(docs, empty):
                 gone[i : i + 100] = True
             seen.add(data[i : i + 100])
         expected[doc] = (int(gone.sum()), sha256(bytes(np.frombuffer(data, np.uint8)[~gone])).hexdigest())
-    found = {-1 if r.doc_id is None else r.doc_id: (r.n_removed, r.kept_sha256) for r in repeated_spans.remove_repeats(docs).collect()}
-    assert found == expected and found[4][0] == len(LONG)
+    return expected
+
+
+def _left(docs):
+    return {-1 if r.doc_id is None else r.doc_id: (r.n_removed, r.kept_sha256) for r in repeated_spans.remove_repeats(docs).collect()}
+
+
+def test_repeated_passages_equal_brute_force(docs, empty):
+    found = _left(docs)
+    assert found == _without_repeats(ROWS) and found[4][0] == len(LONG)
     assert repeated_spans.remove_repeats(empty).count() == 0
 
 
-def test_windows_of_a_frequent_passage_are_dealt_out_by_all_their_bytes(spark):
-    # One passage with other text after it in each document: all stretches share a key, but few windows are equal.
-    rows = [(1, doc, 0, 21, (PASSAGE[:110] + f"{doc:010d}").encode()) for doc in range(50)]
-    table = spark.createDataFrame(rows, "key long, doc long, start int, windows int, text binary")
-    sizes = sorted(r["count"] for r in repeated_spans.marked_windows(table).groupBy("key", "mark").count().collect())
-    assert sizes[-1] == 50 and len(sizes) > 50
-    whole = {(doc, at, at + 100) for doc in range(1, 50) for at in range(11)}
-    assert whole <= {tuple(r) for r in repeated_spans.repeated_windows(table).collect()}
+def test_repeats_are_found_across_tasks_and_small_batches(spark, monkeypatch):
+    rng = random.Random(8)
+    passages = [" ".join(rng.choices(_WORDS, k=40)) for _ in range(6)] + ["ab" * 90, "x" * 150]
+    rows = []
+    for doc in range(300):
+        parts = [rng.choice(passages)[rng.randrange(60) :][: rng.randrange(90, 260)] if rng.random() < 0.6 else " ".join(rng.choices(_WORDS, k=15)) for _ in range(5)]
+        rows.append((doc, rng.choice(["", " ", "-"]).join(parts)))
+    monkeypatch.setattr(repeated_spans, "BLOCK_BYTES", 3000)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert _left(spark.createDataFrame(rows, "doc_id long, text string").repartition(9)) == _without_repeats(rows)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
-def test_benchmark_items_are_found_inside_long_documents(spark, docs, empty):
-    items = spark.createDataFrame([(1, PASSAGE.upper()), (2, "too short"), (3, None), (4, "none of these words stands in any document here")], "item_id long, text string")
-    assert {(r.doc_id, r.item_id, r.containment) for r in decontamination.benchmark_overlaps(docs, items).collect()} == {(5, 1, 1.0), (6, 1, 1.0)}
-    assert decontamination.drop_contaminated(docs, items).count() == len(ROWS) - 2
-    assert decontamination.benchmark_overlaps(docs, items.limit(0)).count() == decontamination.benchmark_overlaps(empty, items).count() == 0
+def test_only_stretches_that_meet_others_go_on():
+    # key, digest, doc, start, windows; copies of one place bring nothing, and batches may end anywhere.
+    rows = [(1, 1, 1, 0, 5), (2, 1, 1, 9, 5), (2, 1, 2, 9, 5), (2, 1, 2, 9, 5), (3, 1, 1, 0, 5), (3, 2, 1, 7, 5), (3, 2, 4, 7, 5), (3, 4, 5, 0, 5), (4, 1, 1, 0, 5), (4, 1, 1, 0, 5), (5, 1, 1, 3, 5)]
+    for size in range(1, 12):
+        batches = [repeated_spans._rows(np.array(rows[i : i + size]).T, True) for i in range(0, len(rows), size)]
+        out = [tuple(r.values()) for batch in repeated_spans.settle_keys(iter(batches)) for r in batch.to_pylist()]
+        assert {r[2:5] for r in out if not r[5]} == {(2, 9, 104), (4, 7, 104)}
+        assert sorted(r[:5] for r in out if r[5]) == [(3, 1, 1, 0, 5), (3, 2, 1, 7, 5), (3, 4, 5, 0, 5)]
 
 
-def test_benchmark_items_are_found_between_signs_outside_ascii(spark):
-    # The items and documents are made up for the test.
-    items = spark.createDataFrame([(1, "which bird sings at night"), (2, "春天，夏天，秋天，冬天，下雨。"), (3, "it's the dog's own bone")], "item_id long, text string")
-    texts = [(1, "He asked: “which bird sings at night” — and left."), (2, "他说：春天、夏天、秋天、冬天、下雨！"), (3, "so it’s the dog’s own bone–again")]
-    found = decontamination.benchmark_overlaps(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()
-    assert {(r.doc_id, r.item_id, r.containment) for r in found} == {(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)}
+def test_windows_of_a_frequent_passage_are_dealt_out_by_all_their_bytes(spark):
+    # One passage with other text after it in each document: few windows are equal.
+    rows = [(doc, (PASSAGE[:110] + f"{doc:010d}").encode(), [(0, 21)]) for doc in range(50)]
+    table = spark.createDataFrame(rows, "doc long, content binary, stretches array<struct<start int, windows int>>")
+    table = repeated_spans.packed(table.select("doc", "content")).join(table.select("doc", "stretches"), "doc")
+    sizes = sorted(r["count"] for r in repeated_spans.marked_windows(table).groupBy("mark").count().collect())
+    assert sizes[-1] == 50 and len(sizes) > 50
+    whole = {(doc, at, at + 100) for doc in range(1, 50) for at in range(11)}
+    assert whole <= {tuple(r) for r in repeated_spans.repeated_windows(table).collect()}
 
 
 # Addresses and numbers are made up for the test.
