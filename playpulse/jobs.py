@@ -7,6 +7,8 @@ hand them to the plan functions; nothing is computed until an action runs.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playpulse.operators.checks import collect_checks
@@ -20,10 +22,13 @@ from playpulse.plans import (
     exports,
     incremental,
     landing,
+    monitoring,
     payloads,
+    preview,
     quality,
     quarantine,
     reports,
+    sharing,
     warehouse,
 )
 from playpulse.plans.core import DEFAULT_AS_OF
@@ -632,3 +637,28 @@ def erase_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 def churn_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely recently active players are to stop playing."""
     return churn.churn_forecast(_staging(spark, tables_dir).sessions)
+
+
+def concurrent_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.concurrent_players(_staging(spark, tables_dir).sessions)
+
+
+def volume_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.volume_alarms(fct_game_events(spark, tables_dir))
+
+
+def share_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish a release without traces of single players, under a new secret each time."""
+    st = _staging(spark, tables_dir)
+    return sharing.share_telemetry(st.players, st.sessions, st.events, secrets.token_hex(32))
+
+
+def preview_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What ``nightly_refresh`` would change in marts built from the raw tables; no table, view or mart is touched."""
+    _, _, merged = _merge_inputs(spark, tables_dir)
+    raw = {**_raw(spark, tables_dir), "raw_game_events": merged}
+    judged = quarantine.judge_rows(raw)
+    trusted = Staging(*[quarantine.trusted_rows(judged[name], name) for name in quarantine.STAGED_AS])
+    after = {"stg_players": trusted.players, "stg_sessions": trusted.sessions, "stg_game_events": trusted.events}
+    before = _staged(spark, tables_dir)
+    return preview.preview_marts(*({name: warehouse.build_mart(name, staged) for name in preview.MART_KEYS} for staged in (before, after)))
