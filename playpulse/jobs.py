@@ -28,6 +28,7 @@ from playpulse.plans import (
     quality,
     quarantine,
     reports,
+    segments,
     sharing,
     warehouse,
 )
@@ -662,3 +663,7 @@ def preview_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     after = {"stg_players": trusted.players, "stg_sessions": trusted.sessions, "stg_game_events": trusted.events}
     before = _staged(spark, tables_dir)
     return preview.preview_marts(*({name: warehouse.build_mart(name, staged) for name in preview.MART_KEYS} for staged in (before, after)))
+
+
+def player_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.player_segments(fct_game_events(spark, tables_dir))
