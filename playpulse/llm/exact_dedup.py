@@ -67,7 +67,7 @@ class RadixTrie:
 
     def spill(self) -> Iterator[tuple[bytes, int, int]]:
         """Take out the subtree below the root that holds the most, as (text, owner, copies)."""
-        below = {first: sum(len(text) for text, _, _ in _walk(node, b"")) for first, node in self.root.children.items()}
+        below = {first: _stored(node) for first, node in self.root.children.items()}
         first = max(below, key=below.get)
         node = self.root.children.pop(first)
         self.held = sum(n for other, n in below.items() if other != first)
@@ -78,6 +78,16 @@ class RadixTrie:
         return _walk(root, b"")
 
 
+def _stored(top: _Node) -> int:
+    """Bytes that a subtree holds; what its texts share counts once."""
+    waiting, size = [top], 0
+    while waiting:
+        node = waiting.pop()
+        size += len(node.label)
+        waiting += node.children.values()
+    return size
+
+
 def _walk(top: _Node, prefix: bytes) -> Iterator[tuple[bytes, int, int]]:
     waiting = [(top, prefix)]
     while waiting:
