@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.numeric import safe_percent
@@ -18,25 +18,19 @@ def invalid_payloads(raw_events: DataFrame) -> DataFrame:
 def payload_key_coverage(events: DataFrame) -> DataFrame:
     """Per event name and top-level payload key: rows with the key, rows of the name and the share.
 
-    Keys are extracted once per row; both counts then come from one
-    aggregation over (name, key) rows plus one over names.
+    Each payload is read once: beside its keys it brings a row without a key,
+    which stands for the event itself.
     """
-    with_keys = events.select("event_name", json_object_keys_strict("properties").alias("_keys")).where(
-        F.col("_keys").isNotNull()
-    )
-    per_name = with_keys.groupBy("event_name").agg(F.count(F.lit(1)).alias("rows_of_name"))
-    per_key = (
-        with_keys.select("event_name", F.explode(F.array_distinct("_keys")).alias("payload_key"))
-        .groupBy("event_name", "payload_key")
-        .agg(F.count(F.lit(1)).alias("rows_with_key"))
-    )
-    joined = per_key.join(per_name, per_key["event_name"].eqNullSafe(per_name["event_name"]), "inner")
-    return joined.select(
-        per_key["event_name"],
-        "payload_key",
-        F.col("rows_with_key").cast("bigint").alias("rows_with_key"),
-        F.col("rows_of_name").cast("bigint").alias("rows_of_name"),
-        safe_percent("rows_with_key", "rows_of_name").alias("share_pct"),
+    keys = json_object_keys_strict("properties")
+    read = events.select("event_name", keys.alias("_keys")).where(F.col("_keys").isNotNull())
+    marked = read.select("event_name", F.explode(F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("_keys"))).alias("payload_key"))
+    counts = marked.groupBy("event_name", "payload_key").agg(F.count(F.lit(1)).alias("rows_with_key"))
+    # One row for each name and key.
+    own = F.max(F.when(F.col("payload_key").isNull(), F.col("rows_with_key"))).over(Window.partitionBy("event_name"))
+    return (
+        counts.withColumn("rows_of_name", own)
+        .where(F.col("payload_key").isNotNull())
+        .select("event_name", "payload_key", "rows_with_key", "rows_of_name", safe_percent("rows_with_key", "rows_of_name").alias("share_pct"))
     )
 
 
