@@ -137,11 +137,15 @@ def store_failures(violations: DataFrame, name: str, root: str | None = None) ->
     return publish_table(violations, name, root)
 
 
-def _table_source(spark: SparkSession, name: str) -> str | None:
-    """The input that a raw table was registered from."""
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """Property ``key`` of table ``name``, None where either is missing."""
     if not table_exists(spark, name):
         return None
-    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote(name)}").collect()}.get(SOURCE_PROPERTY)
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote(name)}").collect()}.get(key)
+
+
+def set_table_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    spark.sql(f"ALTER TABLE {quote(name)} SET TBLPROPERTIES ('{key}' = '{value}')")
 
 
 def register_raw_tables(
@@ -155,11 +159,11 @@ def register_raw_tables(
     ensure_namespace(spark, namespace)
     for name in names or ["raw_players", "raw_sessions", "raw_game_events"]:
         table, source = f"{namespace}.{name}", table_path(tables_dir, name, fmt)
-        if not restore and _table_source(spark, table) == source:
+        if not restore and table_property(spark, table, SOURCE_PROPERTY) == source:
             spark.catalog.refreshTable(table)
             continue
         point_table(spark, table, source, RAW_SCHEMAS[name], fmt)
-        spark.sql(f"ALTER TABLE {quote(table)} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{source}')")
+        set_table_property(spark, table, SOURCE_PROPERTY, source)
 
 
 # ---------------------------------------------------------------------------
@@ -230,12 +234,16 @@ def replace_partitions(df: DataFrame, name: str, partition_col: str, touched: li
     spark.catalog.refreshTable(name)
 
 
-def upsert_by_key(updates: DataFrame, name: str, keys: list[str], partition_col: str, root: str | None = None) -> None:
+def upsert_by_key(
+    updates: DataFrame, name: str, keys: list[str], partition_col: str, root: str | None = None, keys_move: bool = True
+) -> None:
     """Replace the rows of ``name`` whose keys appear in ``updates`` with the update rows.
 
     Keys compare NULL-safely.  Only partitions holding an old row of an
     updated key, or receiving a new row, are rewritten; their untouched rows
-    are carried over unchanged.
+    are carried over unchanged.  To find old rows, the keys of the whole table
+    are read.  With ``keys_move=False`` the caller states that no old row stands
+    in a partition without an update row, and no other partition is read.
     """
     spark = updates.sparkSession
     # The updates are read three times below (keys, touched partitions and
@@ -244,9 +252,10 @@ def upsert_by_key(updates: DataFrame, name: str, keys: list[str], partition_col:
     current = spark.table(name)
     changed = updates.select(*keys).distinct()
     cond = [current[k].eqNullSafe(changed[k]) for k in keys]
-    old_parts = current.join(changed, cond, "left_semi").select(partition_col)
-    new_parts = updates.select(partition_col)
-    touched = sorted({r[0] for r in old_parts.union(new_parts).distinct().collect()})
+    parts = updates.select(partition_col)
+    if keys_move:
+        parts = parts.union(current.join(changed, cond, "left_semi").select(partition_col))
+    touched = sorted({r[0] for r in parts.distinct().collect()})
     if not touched:
         return
     in_touched = current.where(F.col(partition_col).isin(touched))

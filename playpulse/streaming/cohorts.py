@@ -74,13 +74,13 @@ def start_retention_stream(
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = settle(batch)
         days = batch.select("player_id", "session_date").withColumn(PART, F.col("session_date").cast("string"))
-        upsert_by_key(days, player_day_table, ["player_id", "session_date"], PART)
+        upsert_by_key(days, player_day_table, ["player_id", "session_date"], PART, keys_move=False)
         touched_players = batch.select("player_id").distinct()
         slices = members_all.join(touched_players, "player_id", "left_semi").select(*COHORT_SLICE).distinct()
         cond = [members_all[c].eqNullSafe(slices[c]) for c in COHORT_SLICE]
         members = members_all.join(slices, cond, "left_semi")
         grid = grid_for(members, spark.table(player_day_table).drop(PART))
-        upsert_by_key(_cohort_part(grid), grid_table, COHORT_SLICE, PART)
+        upsert_by_key(_cohort_part(grid), grid_table, COHORT_SLICE, PART, keys_move=False)
 
     writer = (
         player_day_stream(raw_sessions_stream)

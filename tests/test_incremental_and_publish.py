@@ -1,11 +1,15 @@
 """Incremental updates equal full rebuilds; published tables survive reruns."""
 
+from pathlib import Path
+
 import pytest
 from compare import multiset
+from pyspark.sql import functions as F
 
 from playpulse import jobs
-from playpulse.plans import core, reports, warehouse
+from playpulse.plans import core, incremental, reports, warehouse
 from playpulse.plans.staging import stg_game_events
+from playpulse.sources.publish import publish_partitioned, upsert_by_key
 
 
 def _same(a, b):
@@ -21,6 +25,32 @@ def test_incremental_updates_match_full_recompute(spark, sf001):
     assert _same(jobs.incremental_funnel_sessions(spark, sf001), reports.funnel_sessions(st.sessions, events, st.players))
 
 
+def test_only_rows_that_a_change_can_concern_are_looked_at(spark):
+    sessions = spark.createDataFrame(
+        [("a", 10, 20), ("a", 40, 50), ("b", 10, 20), ("c", None, 20), (None, 0, 99)], "player_id string, session_start_at long, session_end_at long"
+    )
+    events = spark.createDataFrame(
+        [("a", 9), ("a", 10), ("a", 30), ("a", 50), ("a", 51), ("a", None), ("b", 40), ("c", 15), ("d", 15), (None, 15)], "player_id string, event_at long"
+    )
+    assert multiset(incremental.events_in_reach(events, sessions).collect()) == {("a", 10): 1, ("a", 30): 1, ("a", 50): 1}
+    changed = events.where("event_at BETWEEN 15 AND 30")
+    assert multiset(incremental.sessions_in_reach(sessions, changed).collect()) == {}
+    changed = events.where("event_at BETWEEN 10 AND 30")
+    assert multiset(incremental.sessions_in_reach(sessions, changed).collect()) == {("a", 10, 20): 1}
+
+
+def test_an_update_reads_only_the_days_of_its_keys(spark, scratch_dir):
+    rows = spark.createDataFrame([("a", 1, "d1"), ("b", 2, "d1"), ("c", 3, "d2")], "id string, n long, day string")
+    publish_partitioned(rows, "live.test_untouched_days", "day")
+    # A file that can't be read, made up for the test, stands in the day without an update.
+    unreadable = Path(scratch_dir) / "unreadable"
+    unreadable.mkdir()
+    (unreadable / "part-0.parquet").write_text("no table")
+    spark.sql(f"ALTER TABLE live.test_untouched_days PARTITION (day = 'd2') SET LOCATION '{unreadable}'")
+    upsert_by_key(rows.where("id = 'a'").withColumn("n", F.lit(5).cast("long")), "live.test_untouched_days", ["id"], "day", keys_move=False)
+    assert multiset(spark.table("live.test_untouched_days").where("day = 'd1'").collect()) == {("a", 5, "d1"): 1, ("b", 2, "d1"): 1}
+
+
 def test_run_warehouse_twice_gives_the_same_tables(spark, sf001):
     first = {r.relation: r.row_count for r in jobs.run_warehouse(spark, sf001).collect()}
     snapshot = {m: multiset(spark.table(f"marts.{m}").collect()) for m in warehouse.MARTS}
