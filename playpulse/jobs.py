@@ -43,7 +43,7 @@ from playpulse.streaming import checks as stream_checks
 from playpulse.streaming import cohorts as stream_cohorts
 from playpulse.streaming import facts as stream_facts
 from playpulse.streaming import landed as stream_landed
-from playpulse.streaming.common import checkpoint_for, raw_stream, run_until_caught_up
+from playpulse.streaming.common import catch_up
 
 
 def _staging(spark: SparkSession, tables_dir: str) -> Staging:
@@ -469,72 +469,65 @@ def incremental_funnel_sessions(spark: SparkSession, tables_dir: str) -> DataFra
 
 # -- streams ---------------------------------------------------------------------------------------
 #
-# Each job starts its stream from an empty result and fresh progress, runs it
-# until everything present has been processed, and returns the stored table.
-# The streaming functions themselves take a checkpoint folder and can resume.
+# Each job runs its stream until everything present has been processed, and
+# returns the stored table.  The next run goes on from there.
 
 
 def stream_game_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = _staging(spark, tables_dir)
     table = f"{LIVE}.stream_fct_game_events"
-    query = stream_facts.start_event_fact_stream(
-        spark, raw_stream(spark, tables_dir, "raw_game_events"), st.sessions, st.players, table,
-        checkpoint_for(spark, "game_events", tables_dir),
+    catch_up(
+        spark, "game_events", tables_dir, "raw_game_events", ["raw_players", "raw_sessions"], [table],
+        lambda raw, checkpoint, reset: stream_facts.start_event_fact_stream(spark, raw, st.sessions, st.players, table, checkpoint, reset),
     )
-    run_until_caught_up(query)
     return _stored_columns(spark, table)
 
 
 def stream_session_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = _staging(spark, tables_dir)
     table = f"{LIVE}.stream_fct_sessions"
-    query = stream_facts.start_session_fact_stream(
-        spark, raw_stream(spark, tables_dir, "raw_game_events"), st.sessions, st.players, table,
-        checkpoint_for(spark, "session_facts", tables_dir),
+    catch_up(
+        spark, "session_facts", tables_dir, "raw_game_events", ["raw_players", "raw_sessions"], [table],
+        lambda raw, checkpoint, reset: stream_facts.start_session_fact_stream(spark, raw, st.sessions, st.players, table, checkpoint, reset),
     )
-    run_until_caught_up(query)
     return _stored_columns(spark, table)
 
 
 def stream_funnel_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = _staging(spark, tables_dir)
     flags, funnel = f"{LIVE}.stream_session_step_flags", f"{LIVE}.stream_funnel_sessions"
-    query = stream_facts.start_funnel_stream(
-        spark, raw_stream(spark, tables_dir, "raw_game_events"), st.sessions, st.players, flags, funnel,
-        checkpoint_for(spark, "funnel", tables_dir),
+    catch_up(
+        spark, "funnel", tables_dir, "raw_game_events", ["raw_players", "raw_sessions"], [flags, funnel],
+        lambda raw, checkpoint, reset: stream_facts.start_funnel_stream(spark, raw, st.sessions, st.players, flags, funnel, checkpoint, reset),
     )
-    run_until_caught_up(query)
     return _stored_columns(spark, funnel)
 
 
 def stream_daily_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = _staging(spark, tables_dir)
     days, report = f"{LIVE}.stream_session_days", f"{LIVE}.stream_daily_active_players"
-    query = stream_facts.start_daily_active_players_stream(
-        spark, raw_stream(spark, tables_dir, "raw_sessions"), st.players, days, report,
-        checkpoint_for(spark, "daily_active_players", tables_dir),
+    catch_up(
+        spark, "daily_active_players", tables_dir, "raw_sessions", ["raw_players"], [days, report],
+        lambda raw, checkpoint, reset: stream_facts.start_daily_active_players_stream(spark, raw, st.players, days, report, checkpoint, reset),
     )
-    run_until_caught_up(query)
     return _stored_columns(spark, report)
 
 
 def stream_event_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = f"{LIVE}.stream_event_check_counts"
-    query = stream_checks.start_event_checks_stream(
-        spark, raw_stream(spark, tables_dir, "raw_game_events"), RawTables(spark, tables_dir).players, log,
-        checkpoint_for(spark, "event_checks", tables_dir),
+    catch_up(
+        spark, "event_checks", tables_dir, "raw_game_events", ["raw_players"], [log],
+        lambda raw, checkpoint, reset: stream_checks.start_event_checks_stream(spark, raw, RawTables(spark, tables_dir).players, log, checkpoint, reset),
     )
-    run_until_caught_up(query)
     return stream_checks.event_check_report(spark.table(log))
 
 
 def stream_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted, rejected = f"{LIVE}.stream_landed_game_events", f"{LIVE}.stream_event_file_quarantine"
-    query = stream_landed.start_event_files_stream(
-        spark, raw_stream(spark, tables_dir, "raw_event_files"), accepted, rejected,
-        checkpoint_for(spark, "event_files", tables_dir),
+    catch_up(
+        spark, "event_files", tables_dir, "raw_event_files", [], [accepted, rejected],
+        lambda raw, checkpoint, reset: stream_landed.start_event_files_stream(spark, raw, accepted, rejected, checkpoint, reset),
     )
-    run_until_caught_up(query)
     return stream_landed.accepted_rows(spark, accepted)
 
 
@@ -553,11 +546,10 @@ def daily_attribution_coverage(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohort retention kept current from the raw session table read as a stream."""
     days, grid = f"{LIVE}.stream_retention_player_days", f"{LIVE}.stream_cohort_day_activity"
-    query = stream_cohorts.start_retention_stream(
-        spark, raw_stream(spark, tables_dir, "raw_sessions"), _staging(spark, tables_dir).players, days, grid,
-        checkpoint_for(spark, "retention", tables_dir),
+    catch_up(
+        spark, "retention", tables_dir, "raw_sessions", ["raw_players"], [days, grid],
+        lambda raw, checkpoint, reset: stream_cohorts.start_retention_stream(spark, raw, _staging(spark, tables_dir).players, days, grid, checkpoint, reset),
     )
-    run_until_caught_up(query)
     return stream_cohorts.retention_from_grid(spark.table(grid))
 
 
