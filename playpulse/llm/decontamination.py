@@ -37,14 +37,19 @@ _VALUE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _WEIGHT = np.random.default_rng(8).integers(1, 2**63, 1024, dtype=np.uint64) | np.uint64(1)
 
 
-def shingles(text: str) -> set[tuple[str, ...]]:
-    """Distinct runs of five words, lower-cased and without punctuation."""
-    words = _WORD.findall(text.lower())
-    return set(zip(*(words[i:] for i in range(SHINGLE_WORDS))))
+def words_of(text: str) -> list[str]:
+    """Lower-cased words without punctuation."""
+    return _WORD.findall(text.lower())
 
 
-def shingle_hashes(text: str) -> np.ndarray:
-    """Hashes of all runs of five words, the words being those of ``shingles``."""
+def shingles(text: str, size: int = SHINGLE_WORDS) -> set[tuple[str, ...]]:
+    """Distinct runs of ``size`` words."""
+    words = words_of(text)
+    return set(zip(*(words[i:] for i in range(size))))
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """Hashes of a text's words, which are those of ``words_of``."""
     text = text.lower()
     if not text.isascii():
         # Bytes outside ASCII count as letters below.
@@ -53,49 +58,74 @@ def shingle_hashes(text: str) -> np.ndarray:
     inside = np.concatenate([[False], _INSIDE[data], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, stops = edges[::2], edges[1::2]
-    if len(starts) < SHINGLE_WORDS:
+    if not len(starts):
         return np.empty(0, np.uint64)
     position = np.arange(len(data)) - np.repeat(np.append(starts, len(data)), np.diff(np.concatenate([[0], starts[1:], [len(data)], [len(data)]])))
     weighted = _VALUE[data] * _WEIGHT[position & 1023]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weighted)])
     words = sums[stops] - sums[starts]
-    words = (words ^ (words >> np.uint64(31))) * _MIX
-    n = len(words) - SHINGLE_WORDS + 1
+    return (words ^ (words >> np.uint64(31))) * _MIX
+
+
+def shingle_hashes(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """Hashes of all runs of ``size`` words, given the hashes of the words."""
+    n = len(words) - size + 1
+    if n < 1:
+        return np.empty(0, np.uint64)
     found = words[:n].copy()
-    for i in range(1, SHINGLE_WORDS):
+    for i in range(1, size):
         found = (found ^ (found >> np.uint64(29))) * _MIX + words[i : i + n]
     return found ^ (found >> np.uint64(32))
 
 
 class ItemIndex:
-    """MinHash sketches of benchmark items, partitioned by powers of two of their number of shingles."""
+    """MinHash sketches of benchmark items, partitioned by powers of two of their number of shingles.
+
+    An item of fewer than ``SHINGLE_WORDS`` words has one shingle, all its words
+    in a row, and stands in partitions for shingles of that size.  Items of fewer
+    than ``min_words`` words are left out.
+    """
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(item, found) for item, text in items if (found := shingles(text or ""))]
+    def __init__(self, items: list[tuple[int, str]], min_words: int = 1):
+        self.items: list[tuple[int, set[tuple[str, ...]]]] = []
         seeds = np.random.default_rng(9).integers(1, 2**63, SKETCH_VALUES, dtype=np.uint64) | np.uint64(1)
-        partitions: dict[int, list[tuple[int, int]]] = {}
-        texts = dict(enumerate(text for _, text in items if shingles(text or "")))
-        for i, (_, found) in enumerate(self.items):
-            hashes = np.unique(shingle_hashes(texts[i]))
-            if not len(hashes):
+        values: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        for item, text in items:
+            words = len(words_of(text or ""))
+            if words < max(min_words, 1):
                 continue
+            size = min(words, SHINGLE_WORDS)
+            found = shingles(text, size)
+            hashes = np.unique(shingle_hashes(word_hashes(text), size))
             mixed = hashes[None, :] * seeds[:, None]
             least = np.argmin(mixed ^ (mixed >> np.uint64(32)), axis=1)
-            partitions.setdefault(len(found).bit_length(), []).extend((int(h), i) for h in np.unique(hashes[least]))
-        self.partitions = []
-        for size, values in sorted(partitions.items()):
-            values.sort()
-            keys = np.array([v for v, _ in values], np.uint64)
+            values.setdefault((size, len(found).bit_length()), []).extend((int(h), len(self.items)) for h in np.unique(hashes[least]))
+            self.items.append((item, found))
+        #: For each size of shingles, partitions from the fewest shingles on.
+        self.partitions: dict[int, list[tuple]] = {}
+        for (size, bits), sketch in sorted(values.items()):
+            sketch.sort()
+            keys = np.array([v for v, _ in sketch], np.uint64)
             maybe = np.zeros(1 << 20, bool)
             maybe[(keys & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
-            self.partitions.append((1 << (size - 1), keys, np.array([i for _, i in values]), maybe))
+            self.partitions.setdefault(size, []).append((1 << (bits - 1), keys, np.array([i for _, i in sketch]), maybe))
 
     def search(self, text: str, min_containment: float) -> list[tuple[int, float]]:
         """Items of which ``text`` holds at least ``min_containment``, with that share."""
-        hashes = shingle_hashes(text)
+        words, shares = word_hashes(text), []
+        for size, partitions in self.partitions.items():
+            candidates = self._candidates(shingle_hashes(words, size), partitions, min_containment)
+            if candidates:
+                own = shingles(text, size)
+                shares += [(i, len(self.items[i][1] & own) / len(self.items[i][1])) for i in candidates]
+        return [(self.items[i][0], share) for i, share in sorted(shares) if share >= min_containment]
+
+    @staticmethod
+    def _candidates(hashes: np.ndarray, partitions: list[tuple], min_containment: float) -> set[int]:
+        """Places of the items that share a sketch value with a text's ``hashes``."""
         low = (hashes & np.uint64((1 << 20) - 1)).astype(np.int64)
         candidates: set[int] = set()
-        for fewest, keys, owners, maybe in self.partitions:
+        for fewest, keys, owners, maybe in partitions:
             if len(hashes) < min_containment * fewest:
                 break
             hits = hashes[maybe[low]]
@@ -103,32 +133,29 @@ class ItemIndex:
                 left, right = np.searchsorted(keys, hits, "left"), np.searchsorted(keys, hits, "right")
                 for a, b in set(zip(left.tolist(), right.tolist())):
                     candidates.update(owners[a:b].tolist())
-        if not candidates:
-            return []
-        own = shingles(text)
-        shares = [(self.items[i][0], len(self.items[i][1] & own) / len(self.items[i][1])) for i in sorted(candidates)]
-        return [(item, share) for item, share in shares if share >= min_containment]
+        return candidates
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """``doc_id, item_id, containment`` for each document and benchmark item it contains.
 
     Containment is the share of the item's distinct five-word shingles that
-    stand in the document.  Items of fewer than five words have no shingles and
-    are never found; null texts count as empty.  Repeated rows give repeated
+    stand in the document.  An item of fewer words is contained where all its
+    words stand in a row.  Items without a word are never found; null texts
+    count as empty.  Repeated rows give repeated
     results.
     """
     return reduce(DataFrame.union, [_search(docs, index, min_containment) for index in _indexes(benchmark)])
 
 
-def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
+def _indexes(benchmark: DataFrame, min_words: int = 1) -> Iterator[ItemIndex]:
     """Indexes of the benchmark's items, each over a fixed amount of text."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
     for block in range(blocks):
         queries = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield ItemIndex([tuple(q) for q in queries])
+        yield ItemIndex([tuple(q) for q in queries], min_words)
 
 
 def _search(docs: DataFrame, index: ItemIndex, min_containment: float) -> DataFrame:
@@ -145,12 +172,14 @@ def _search(docs: DataFrame, index: ItemIndex, min_containment: float) -> DataFr
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(search, "doc_id long, item_id long, containment double")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT, min_words: int = SHINGLE_WORDS) -> DataFrame:
     """The rows of ``docs``, with all their columns, that contain no benchmark item.
 
+    Items of fewer than ``min_words`` words, such as one-word answers, remove
+    nothing, because clean texts hold them too; ``benchmark_overlaps`` reports them.
     Each row is judged by its own text, also where rows share a doc_id or have none.
     """
-    for index in _indexes(benchmark):
+    for index in _indexes(benchmark, min_words):
         docs = _without(docs, index, min_containment)
     return docs
 

@@ -320,3 +320,40 @@ def test_pipeline_twice_in_a_session_on_clashing_columns(spark, tmp_path):
         assert stage(spark, table, str(tmp_path)).columns == table.columns, name
     first, second = (sorted(map(str, corpus_pipeline.run(spark, str(tmp_path)).collect())) for _ in range(2))
     assert first == second and len(first) == 4
+
+
+def test_contained_items_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(11)
+    signs = [" ", ", ", " \u2013 ", "\n", ". "]
+    write = lambda words: "".join(w + rng.choice(signs) for w in words)
+    texts = [rng.choices(_WORDS[:60], k=rng.choice([0, 1, 3, 8, 60, 900])) for _ in range(60)]
+    items = [rng.choices(_WORDS[:60], k=k) for k in (1, 1, 2, 2, 3, 3, 4, 4)]
+    for length in (3, 4, 5, 6, 12, 40, 200):
+        for changed in (0, 1, length // 10):
+            words = rng.choice([t for t in texts if len(t) >= length])
+            start = rng.randrange(len(words) - length + 1)
+            item = words[start : start + length]
+            for at in rng.sample(range(length), changed):
+                item[at] = "other"
+            items.append(item)
+
+    def runs(words, size):
+        return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+
+    want = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            size = min(5, len(item))
+            share = len(runs(item, size) & runs(text, size)) / len(runs(item, size))
+            if share >= 0.8:
+                want.add((d, i, round(share, 9)))
+    docs = spark.createDataFrame([(d, write(t).title()) for d, t in enumerate(texts)] + [(99, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, write(t)) for i, t in enumerate(items)] + [(98, "?!"), (99, None)], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, round(r.containment, 9)) for r in found} == want
+    assert {len(items[i]) for _, i, _ in want} >= {1, 2, 3, 4, 5, 12, 40, 200}
+    # Only items of five words or more remove documents, unless shorter ones are asked for.
+    kept = lambda **kw: {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark, **kw).select("doc_id").collect()}
+    everything = {*range(len(texts)), 99}
+    assert kept() == everything - {d for d, i, _ in want if len(items[i]) >= 5}
+    assert kept(min_words=1) == everything - {d for d, *_ in want}
