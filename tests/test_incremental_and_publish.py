@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playpulse import jobs
 from playpulse.plans import core, incremental, reports, warehouse
 from playpulse.plans.staging import stg_game_events
-from playpulse.sources.publish import publish_partitioned, upsert_by_key
+from playpulse.sources.publish import publish_partitioned, register_raw_tables, upsert_by_key
 
 
 def _same(a, b):
@@ -122,6 +122,8 @@ def test_refresh_warehouse_builds_everything_on_clean_tables(spark, scratch_dir)
 
 
 def test_staging_views_hold_the_same_rows_as_the_staging_frames(spark, sf001):
+    # Events that an earlier merge added stay in the raw tables until these are restored.
+    register_raw_tables(spark, sf001, restore=True)
     jobs.refresh_staging(spark, sf001)
     for name, frame in [
         ("stg_players", jobs.stg_players(spark, sf001)),
