@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from playpulse.operators.intervals import interval_join
+from playpulse.operators.salting import salted_join
 from playpulse.plans import core
 from playpulse.plans.staging import Staging
 from playpulse.sources.schemas import RAW_GAME_EVENTS_SCHEMA, RAW_PLAYERS_SCHEMA, RAW_SESSIONS_SCHEMA
@@ -99,3 +100,15 @@ def test_one_endless_session_does_not_gather_a_player_in_one_task(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert sum(parts) == 3000
     assert len(parts) > 4 and max(parts) < 1500
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_dimension_repeated_for_its_salts_is_not_broadcast(spark):
+    fact = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, n int")
+    dim = spark.createDataFrame([("a", "x")], "k string, v string")
+    joined = salted_join(fact, dim, "k", ["n"])
+    assert "Broadcast" not in _plan(joined)
+    assert sorted(joined.collect(), key=lambda r: r["n"]) == [("a", 1, "x"), ("b", 2, None), (None, 3, None)]
