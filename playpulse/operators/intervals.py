@@ -39,7 +39,9 @@ def _inner_days(intervals: DataFrame, point_days: DataFrame) -> DataFrame:
     return intervals.join(days, (F.col(_IK) == F.col("_day_key")) & inside).drop("_day_key")
 
 
-def interval_join(intervals: DataFrame, points: DataFrame, key: str, start: str, end: str, at: str, how: str = "inner") -> DataFrame:
+def interval_join(
+    intervals: DataFrame, points: DataFrame, key: str, start: str, end: str, at: str, how: str = "inner", attributes: DataFrame | None = None
+) -> DataFrame:
     """Pairs (interval, point) with equal non-NULL ``key`` and ``start <= at <= end``.
 
     ``how='inner'`` keeps only pairs; ``how='left'`` also keeps points with no
@@ -48,6 +50,10 @@ def interval_join(intervals: DataFrame, points: DataFrame, key: str, start: str,
     two inputs must share no column name other than ``key``; the result has
     ``key`` once, taken from the points.
 
+    ``attributes`` has one row per ``key`` at most, whose other columns are
+    added to each result row, NULL where there is none.  They are brought to the
+    hours in which their key has points, so the points aren't shuffled again.
+
     Streamed points can't be read ahead for their days.  They look for long
     intervals separately, spread over salts, and with ``how='left'`` each of
     the two searches that finds nothing gives a row with NULL interval columns.
@@ -64,12 +70,24 @@ def interval_join(intervals: DataFrame, points: DataFrame, key: str, start: str,
     last_day = F.when(F.col(_LAST) > F.col(_FIRST), F.sequence(F.col(_LAST) * 24, last_hour)).otherwise(F.array().cast("array<bigint>"))
     edges = iv.withColumn(_IB, F.explode(F.concat(first_day, last_day)))
     if points.isStreaming:
+        if attributes is not None:
+            raise ValueError("streamed points take no attributes")
         return _stream_join(iv, edges, points, key, start, end, at, how)
-    days = points.where(F.col(key).isNotNull()).select(key, time_bucket(at, DAY_SECONDS))
+    # Points without a time are in no interval, but take attributes; they are spread over a few hours.
+    hour = F.coalesce(time_bucket(at, HOUR_SECONDS), F.pmod(F.xxhash64(*points.columns), F.lit(SALTS))) if attributes is not None else time_bucket(at, HOUR_SECONDS)
+    placed = points.withColumn(_PB, hour)
+    hours = placed.where(F.col(key).isNotNull()).select(F.col(key).alias("_hour_key"), F.col(_PB).alias("_hour"))
+    if attributes is not None:
+        hours = hours.distinct()
+    days = hours.select("_hour_key", F.floor(F.col("_hour") / 24).alias(_DAY))
     inner = _inner_days(iv.where(F.col(_LAST) > F.col(_FIRST) + 1), days).withColumn(_IB, F.explode(F.sequence(F.col(_DAY) * 24, F.col(_DAY) * 24 + 23)))
     reach = edges.unionByName(inner.drop(_DAY)).drop(_FIRST, _LAST)
     cond = (F.col(key) == F.col(_IK)) & (F.col(_PB) == F.col(_IB)) & F.col(at).between(F.col(start), F.col(end))
-    return points.withColumn(_PB, time_bucket(at, HOUR_SECONDS)).join(reach, cond, how).drop(_IK, _IB, _PB)
+    found = placed.join(reach, cond, how).drop(_IK, _IB)
+    if attributes is not None:
+        by_hour = hours.join(attributes.withColumnRenamed(key, _IK), F.col("_hour_key") == F.col(_IK)).drop(_IK)
+        found = found.join(by_hour, (F.col(key) == F.col("_hour_key")) & (F.col(_PB) == F.col("_hour")), "left").drop("_hour_key", "_hour")
+    return found.drop(_PB)
 
 
 def _stream_join(

@@ -179,26 +179,30 @@ def fct_game_events(events: DataFrame, sessions: DataFrame, players: DataFrame)
 
     Candidates are event rows left-joined to their containing sessions.  The
     player attributes only break ties after every event and session column,
-    so the best candidate is chosen first and joined to the best attribute
-    row of its player afterwards; this ranks one row per (event, session)
-    instead of one per (event, session, player profile).
+    so each candidate takes the best attribute row of its player; this ranks
+    one row per (event, session) instead of one per (event, session, player
+    profile).  The attributes come with the sessions, so that the events with
+    their payloads are shuffled twice only: by player and by event id.
     """
-    candidates = event_candidates(events, sessions)
+    candidates = event_candidates(events, sessions, best_player_rows(players))
     best = keep_first_match(candidates, "event_id", [F.col(c).asc_nulls_last() for c in EVENT_CANDIDATE_ORDER])
-    return finish_event_fact(best, players)
+    return _event_fact_columns(best)
 
 
-def event_candidates(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each staged event row with every session of its player that contains it, or alone."""
+def event_candidates(events: DataFrame, sessions: DataFrame, attributes: DataFrame | None = None) -> DataFrame:
+    """Each staged event row with every session of its player that contains it, or alone, and its player's ``attributes``."""
     s = sessions.select("session_id", "player_id", "session_start_at", "session_end_at")
     e = events.select("event_id", "event_at", "player_id", "event_name", "platform", "game_version", "properties")
-    return interval_join(s, e, "player_id", "session_start_at", "session_end_at", "event_at", "left")
+    return interval_join(s, e, "player_id", "session_start_at", "session_end_at", "event_at", "left", attributes)
 
 
 def finish_event_fact(best: DataFrame, players: DataFrame) -> DataFrame:
     """Add player attributes and the offset into the session to the chosen candidates.
     """
-    attributed = salted_join(best, best_player_rows(players), "player_id", ["event_id", "event_at"])
+    return _event_fact_columns(salted_join(best, best_player_rows(players), "player_id", ["event_id", "event_at"]))
+
+
+def _event_fact_columns(attributed: DataFrame) -> DataFrame:
     return attributed.select(
         *FCT_GAME_EVENTS_COLUMNS[:-1],
         F.when(F.col("session_start_at").isNotNull(), seconds_between("session_start_at", "event_at"))

@@ -112,3 +112,32 @@ def test_a_dimension_repeated_for_its_salts_is_not_broadcast(spark):
     joined = salted_join(fact, dim, "k", ["n"])
     assert "Broadcast" not in _plan(joined)
     assert sorted(joined.collect(), key=lambda r: r["n"]) == [("a", 1, "x"), ("b", 2, None), (None, 3, None)]
+
+
+def test_event_payloads_are_shuffled_twice_and_every_event_takes_its_players_attributes(spark):
+    players = spark.createDataFrame([("p", None, "US", "EN", "hard"), ("p", None, "DE", "DE", "easy")], RAW_PLAYERS_SCHEMA)
+    sessions = spark.createDataFrame([("s", "p", "2024-01-01 10:00:00", "2024-01-04 10:00:00", "pc")], RAW_SESSIONS_SCHEMA)
+    # Made-up events: inside a session, outside of all, without a time, of an unknown and of no player.
+    times = {"in": ("2024-01-03 01:00:00", "p"), "out": ("2024-01-09 01:00:00", "p"), "timeless": (None, "p"), "unknown": ("2024-01-03 01:00:00", "q"), "nobody": (None, None)}
+    events = spark.createDataFrame([(i, at, p, "enemy_killed", "pc", "1", "{}") for i, (at, p) in times.items()], RAW_GAME_EVENTS_SCHEMA)
+    st = Staging(players, sessions, events)
+    fact = core.fct_game_events(st.events, st.sessions, st.players)
+    found = {r["event_id"]: (r["session_id"], r["country_code"], r["difficulty_selected"]) for r in fact.collect()}
+    own = ("DE", "easy")
+    assert found == {"in": ("s", *own), "out": (None, *own), "timeless": (None, *own), "unknown": (None, None, None), "nobody": (None, None, None)}
+
+    # The plan as it stands before anything ran, with all its shuffles.
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        nodes, shuffles = [core.fct_game_events(st.events, st.sessions, st.players)._jdf.queryExecution().executedPlan()], 0
+        while nodes:
+            node = nodes.pop()
+            shuffles += node.nodeName() == "Exchange" and "properties#" in node.output().mkString(",")
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+        assert shuffles == 2
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
