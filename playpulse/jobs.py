@@ -10,6 +10,7 @@ from __future__ import annotations
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playpulse.operators.checks import collect_checks
 from playpulse.plans import (
@@ -424,12 +425,21 @@ def approx_top_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 LIVE = "live"
 
 
-def _merge_inputs(spark: SparkSession, tables_dir: str):
-    """Raw tables, the landed rows and the merged raw events, the last two written once and reused."""
+# What the session fact and the funnel read of an event.
+EVENT_MARKS = ["event_id", "event_time", "player_id", "event_name"]
+
+
+def _merge_inputs(spark: SparkSession, tables_dir: str, columns: list[str] | None = None):
+    """Raw tables, the landed rows and the merged raw events, the last two written once and reused.
+
+    With ``columns`` the other columns of the merged events are NULL and take no room.
+    """
     raw = RawTables(spark, tables_dir)
     landed = materialize_frame(landing.ingest_event_files(raw.event_files), "landed")
-    merged = materialize_frame(landing.merge_landed_events(raw.events, landed), "merged")
-    return raw, landed, merged
+    merged = landing.merge_landed_events(raw.events, landed)
+    kept = columns or merged.columns
+    written = materialize_frame(merged.select(*kept), "merged")
+    return raw, landed, written.select(*[F.col(c) if c in kept else F.lit(None).cast("string").alias(c) for c in merged.columns])
 
 
 def _stored_columns(spark: SparkSession, name: str) -> DataFrame:
@@ -449,7 +459,7 @@ def incremental_fct_game_events(spark: SparkSession, tables_dir: str) -> DataFra
 
 def incremental_fct_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the session fact over the raw events, then update the sessions the landed merge touches."""
-    raw, landed, merged = _merge_inputs(spark, tables_dir)
+    raw, landed, merged = _merge_inputs(spark, tables_dir, EVENT_MARKS)
     st = _staging(spark, tables_dir)
     name = f"{LIVE}.fct_sessions"
     incremental.store_session_fact(core.fct_sessions(st.sessions, st.players, st.events), name)
@@ -459,7 +469,7 @@ def incremental_fct_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_funnel_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the funnel over the raw events, then recompute the slices the landed merge touches."""
-    raw, landed, merged = _merge_inputs(spark, tables_dir)
+    raw, landed, merged = _merge_inputs(spark, tables_dir, EVENT_MARKS)
     st = _staging(spark, tables_dir)
     name = f"{LIVE}.funnel_sessions"
     incremental.store_funnel(reports.funnel_sessions(st.sessions, st.events, st.players), name)

@@ -133,3 +133,14 @@ def test_staging_views_hold_the_same_rows_as_the_staging_frames(spark, sf001):
         view = spark.table(f"staging.{name}")
         assert view.columns == frame.columns
         assert multiset(view.collect()) == multiset(frame.collect()), name
+
+
+def test_merged_events_are_written_in_the_columns_asked_for(spark, sf001):
+    _, _, whole = jobs._merge_inputs(spark, sf001)
+    _, _, marks = jobs._merge_inputs(spark, sf001, jobs.EVENT_MARKS)
+    assert marks.columns == whole.columns
+    assert marks.where("properties IS NOT NULL").count() == 0
+    assert marks.select(*jobs.EVENT_MARKS).exceptAll(whole.select(*jobs.EVENT_MARKS)).count() == 0
+    assert marks.count() == whole.count()
+    written = {f.name for path in marks.inputFiles()[:1] for f in spark.read.parquet(path).schema}
+    assert written == set(jobs.EVENT_MARKS)
