@@ -4,9 +4,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from playpulse.operators.checks import orphan_count
 from playpulse.operators.intervals import interval_join
 from playpulse.operators.salting import salted_join
-from playpulse.plans import core
+from playpulse.plans import core, reports
 from playpulse.plans.staging import Staging
 from playpulse.sources.schemas import RAW_GAME_EVENTS_SCHEMA, RAW_PLAYERS_SCHEMA, RAW_SESSIONS_SCHEMA
 
@@ -141,3 +142,19 @@ def test_event_payloads_are_shuffled_twice_and_every_event_takes_its_players_att
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_players_and_sessions_of_marts_are_not_broadcast(spark):
+    players = spark.createDataFrame([("p", "2024-01-01 00:00:00", "US", "EN", "hard")], RAW_PLAYERS_SCHEMA)
+    sessions = spark.createDataFrame([("s", "p", "2024-01-01 10:00:00", "2024-01-01 11:00:00", "pc")], RAW_SESSIONS_SCHEMA)
+    st = Staging(players, sessions, spark.createDataFrame([], RAW_GAME_EVENTS_SCHEMA))
+    assert "Broadcast" not in _plan(core.dim_players(st.players, st.sessions))
+    assert "Broadcast" not in _plan(reports.daily_active_players(st.sessions, st.players))
+    assert "Broadcast" not in _plan(reports.retention(st.players, st.sessions))
+
+
+def test_parents_of_checked_rows_are_not_broadcast(spark):
+    child, parent = (spark.createDataFrame([(k,) for k in keys], "k string") for keys in ("aabc", "ab"))
+    orphans = orphan_count(child, "k", parent, "k")
+    assert "BroadcastHashJoin" not in _plan(orphans)
+    assert orphans.first()["_n"] == 1
