@@ -8,6 +8,7 @@ from playpulse.operators.checks import orphan_count
 from playpulse.operators.intervals import interval_join
 from playpulse.operators.salting import salted_join
 from playpulse.plans import core, reports
+from playpulse.plans.quarantine import mark_overlaps
 from playpulse.plans.staging import Staging
 from playpulse.sources.schemas import RAW_GAME_EVENTS_SCHEMA, RAW_PLAYERS_SCHEMA, RAW_SESSIONS_SCHEMA
 
@@ -158,3 +159,14 @@ def test_parents_of_checked_rows_are_not_broadcast(spark):
     orphans = orphan_count(child, "k", parent, "k")
     assert "BroadcastHashJoin" not in _plan(orphans)
     assert orphans.first()["_n"] == 1
+
+
+def test_days_of_players_are_not_broadcast_to_find_overlaps(spark):
+    times = [(datetime(2024, 1, 1, 10), datetime(2024, 1, 2, 10)), (datetime(2024, 1, 2, 9), datetime(2024, 1, 2, 12)), (datetime(2024, 1, 3), datetime(2024, 1, 4))]
+    rows = spark.createDataFrame(
+        [(f"s{i}", "p", start, end, None) for i, (start, end) in enumerate(times)],
+        "session_id string, player_id string, session_start_at timestamp_ntz, session_end_at timestamp_ntz, reason string",
+    )
+    marked = mark_overlaps(rows)
+    assert "BroadcastHashJoin" not in _plan(marked)
+    assert {r["session_id"]: r["reason"] for r in marked.collect()} == {"s0": None, "s1": "overlap", "s2": None}
