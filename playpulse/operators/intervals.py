@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.times import time_bucket
+from playpulse.operators.among_tasks import among_tasks
 from playpulse.operators.salting import SALTS
 
 DAY_SECONDS = 86_400
@@ -83,9 +84,9 @@ def interval_join(
     inner = _inner_days(iv.where(F.col(_LAST) > F.col(_FIRST) + 1), days).withColumn(_IB, F.explode(F.sequence(F.col(_DAY) * 24, F.col(_DAY) * 24 + 23)))
     reach = edges.unionByName(inner.drop(_DAY)).drop(_FIRST, _LAST)
     cond = (F.col(key) == F.col(_IK)) & (F.col(_PB) == F.col(_IB)) & F.col(at).between(F.col(start), F.col(end))
-    found = placed.join(reach, cond, how).drop(_IK, _IB)
+    found = placed.join(among_tasks(reach), cond, how).drop(_IK, _IB)
     if attributes is not None:
-        by_hour = hours.join(attributes.withColumnRenamed(key, _IK), F.col("_hour_key") == F.col(_IK)).drop(_IK)
+        by_hour = hours.join(among_tasks(attributes.withColumnRenamed(key, _IK)), F.col("_hour_key") == F.col(_IK)).drop(_IK)
         found = found.join(by_hour, (F.col(key) == F.col("_hour_key")) & (F.col(_PB) == F.col("_hour")), "left").drop("_hour_key", "_hour")
     return found.drop(_PB)
 
@@ -107,7 +108,7 @@ def _stream_join(
         & F.col(at).between(F.col(start), F.col(end))
         & ((F.col("_salt") < 0) | ((F.col(_DAY) > F.col(_FIRST)) & (F.col(_DAY) < F.col(_LAST))))
     )
-    return searches.join(reach, cond, how).drop(_IK, _IB, _FIRST, _LAST, _DAY, "_salt", "_search")
+    return searches.join(among_tasks(reach), cond, how).drop(_IK, _IB, _FIRST, _LAST, _DAY, "_salt", "_search")
 
 
 # ---------------------------------------------------------------------------
@@ -146,7 +147,7 @@ def overlap_pairs(intervals: DataFrame, key: str, id_col: str, start: str, end:
     )
     hours = rows.select(_IK, F.col(_FIRST).alias(_DAY), F.col("_from").alias(_IB)).distinct()
     between = days.join(hours, [_IK, _DAY]).where((F.col(_IB) > F.col("_from")) & (F.col(_IB) < F.col("_to")))
-    x, y = edges.unionByName(between.drop(_DAY)).alias("x"), rows.alias("y")
+    x, y = edges.unionByName(between.drop(_DAY)).alias("x"), among_tasks(rows).alias("y")
 
     def matches(a: str, b: str) -> Column:
         return (F.col(f"{a}.id") < F.col(f"{b}.id")) & (F.col(f"{a}.s") < F.col(f"{b}.e")) & (F.col(f"{a}.e") > F.col(f"{b}.s"))

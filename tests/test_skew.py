@@ -154,6 +154,16 @@ def test_players_and_sessions_of_marts_are_not_broadcast(spark):
     assert "Broadcast" not in _plan(reports.retention(st.players, st.sessions))
 
 
+def test_intervals_repeated_for_their_hours_are_not_broadcast(spark):
+    at = datetime(2024, 1, 1, 5)
+    sessions = spark.createDataFrame([("s", "p", datetime(2024, 1, 1), datetime(2024, 1, 1, 23))], "session_id string, player_id string, s timestamp_ntz, e timestamp_ntz")
+    events = spark.createDataFrame([("e", "p", at)], "event_id string, player_id string, at timestamp_ntz")
+    pairs = interval_join(sessions, events, "player_id", "s", "e", "at")
+    joins = [line for line in _plan(pairs).splitlines() if "Join" in line and "_point_bucket" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert [r["session_id"] for r in pairs.collect()] == ["s"]
+
+
 def test_parents_of_checked_rows_are_not_broadcast(spark):
     child, parent = (spark.createDataFrame([(k,) for k in keys], "k string") for keys in ("aabc", "ab"))
     orphans = orphan_count(child, "k", parent, "k")
