@@ -10,6 +10,7 @@ from playpulse.operators.salting import salted_join
 from playpulse.plans import core, reports
 from playpulse.plans.quarantine import mark_overlaps
 from playpulse.plans.staging import Staging
+from playpulse.sources.publish import MOST_KEYS_SENT, changed_keys
 from playpulse.sources.schemas import RAW_GAME_EVENTS_SCHEMA, RAW_PLAYERS_SCHEMA, RAW_SESSIONS_SCHEMA
 
 
@@ -180,3 +181,13 @@ def test_days_of_players_are_not_broadcast_to_find_overlaps(spark):
     marked = mark_overlaps(rows)
     assert "BroadcastHashJoin" not in _plan(marked)
     assert {r["session_id"]: r["reason"] for r in marked.collect()} == {"s0": None, "s1": "overlap", "s2": None}
+
+
+def test_many_changed_keys_are_not_broadcast(spark, tmp_path):
+    for n in (10, MOST_KEYS_SENT + 1):
+        spark.range(n).selectExpr("CAST(id AS string) AS k").write.parquet(f"{tmp_path}/{n}")
+        updates = spark.read.parquet(f"{tmp_path}/{n}")
+        rows = spark.range(20).selectExpr("CAST(id AS string) AS k")
+        kept = rows.join(changed_keys(updates, ["k"]), "k", "left_anti")
+        assert ("BroadcastHashJoin" in _plan(kept)) == (n == 10)
+        assert kept.count() == max(0, 20 - n)
