@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from playpulse.operators.checks import orphan_count
 from playpulse.operators.intervals import interval_join
 from playpulse.operators.salting import salted_join
-from playpulse.plans import core, reports
+from playpulse.plans import core, landing, reports
 from playpulse.plans.quarantine import mark_overlaps
 from playpulse.plans.staging import Staging
 from playpulse.sources.publish import MOST_KEYS_SENT, changed_keys
@@ -191,3 +191,17 @@ def test_many_changed_keys_are_not_broadcast(spark, tmp_path):
         kept = rows.join(changed_keys(updates, ["k"]), "k", "left_anti")
         assert ("BroadcastHashJoin" in _plan(kept)) == (n == 10)
         assert kept.count() == max(0, 20 - n)
+
+
+def test_many_landed_ids_are_not_broadcast(spark, tmp_path):
+    # Made-up events: every raw id up to the number of landed ones is delivered again.
+    columns = [F.lit("x").alias(c) for c in RAW_GAME_EVENTS_SCHEMA.fieldNames() if c != "event_id"]
+    raw = spark.range(20).select(F.col("id").cast("string").alias("event_id"), *columns)
+    for n in (10, MOST_KEYS_SENT + 1):
+        landed = spark.range(n).select(F.lit("f").alias("file_name"), F.col("id").alias("line_number"), F.col("id").cast("string").alias("event_id"), *columns)
+        landed.write.parquet(f"{tmp_path}/{n}")
+        landed = spark.read.parquet(f"{tmp_path}/{n}")
+        merged = landing.merge_landed_events(raw, landed)
+        changed = raw.join(landing.changed_event_ids(landed), "event_id", "left_semi")
+        assert [("BroadcastHashJoin" in _plan(rows)) for rows in (merged, changed)] == [n == 10] * 2
+        assert (merged.count(), changed.count()) == (max(20, n), min(20, n))
