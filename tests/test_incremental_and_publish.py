@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playpulse import jobs
 from playpulse.plans import core, incremental, reports, warehouse
 from playpulse.plans.staging import stg_game_events
-from playpulse.sources.publish import publish_partitioned, register_raw_tables, upsert_by_key
+from playpulse.sources.publish import MOST_KEYS_SENT, publish_partitioned, register_raw_tables, upsert_by_key
 
 
 def _same(a, b):
@@ -144,3 +144,14 @@ def test_merged_events_are_written_in_the_columns_asked_for(spark, sf001):
     assert marks.count() == whole.count()
     written = {f.name for path in marks.inputFiles()[:1] for f in spark.read.parquet(path).schema}
     assert written == set(jobs.EVENT_MARKS)
+
+
+def test_many_changes_take_the_large_tables_whole(spark):
+    events = spark.createDataFrame([("a", 10), ("b", 99)], "player_id string, event_at int")
+    sessions = spark.createDataFrame([("a", 5, 20), ("b", 5, 20)], "player_id string, session_start_at int, session_end_at int")
+    for n in (1, MOST_KEYS_SENT + 1):
+        at = spark.range(n).select(F.lit("a").alias("player_id"), F.lit(10).alias("event_at"))
+        spans = at.select("player_id", F.col("event_at").alias("session_start_at"), F.lit(20).alias("session_end_at"))
+        found = [incremental.events_in_reach(events, spans), incremental.sessions_in_reach(sessions, at)]
+        assert ["Join" in rows._jdf.queryExecution().executedPlan().toString() for rows in found] == [n == 1] * 2
+        assert [rows.count() for rows in found] == [1 if n == 1 else 2] * 2
