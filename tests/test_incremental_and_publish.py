@@ -7,9 +7,10 @@ from compare import multiset
 from pyspark.sql import functions as F
 
 from playpulse import jobs
-from playpulse.plans import core, incremental, reports, warehouse
+from playpulse.plans import core, incremental, landing, reports, warehouse
 from playpulse.plans.staging import stg_game_events
 from playpulse.sources.publish import MOST_KEYS_SENT, publish_partitioned, register_raw_tables, upsert_by_key
+from playpulse.sources.schemas import RAW_GAME_EVENTS_SCHEMA
 
 
 def _same(a, b):
@@ -155,3 +156,17 @@ def test_many_changes_take_the_large_tables_whole(spark):
         found = [incremental.events_in_reach(events, spans), incremental.sessions_in_reach(sessions, at)]
         assert ["Join" in rows._jdf.queryExecution().executedPlan().toString() for rows in found] == [n == 1] * 2
         assert [rows.count() for rows in found] == [1 if n == 1 else 2] * 2
+
+
+def test_merged_changes_are_the_merged_rows_of_changed_ids(spark):
+    # Made-up events: id 1 is delivered again, id 2 isn't, 3 is new, and ids are missing on the raw side and, at times, among the landed rows.
+    def row(event_id, text):
+        return (event_id, *[text] * (len(RAW_GAME_EVENTS_SCHEMA) - 1))
+
+    raw = spark.createDataFrame([row("1", "old"), row("1", "old"), row("2", "old"), row(None, "old")], RAW_GAME_EVENTS_SCHEMA)
+    for ids in (["1", "3"], ["1", "3", None]):
+        landed = spark.createDataFrame([row(i, "new") for i in ids], RAW_GAME_EVENTS_SCHEMA).selectExpr("'f' AS file_name", "1L AS line_number", "*")
+        changed = landing.changed_event_ids(landed)
+        whole, own = (incremental._with_ids(merge(raw, landed), changed) for merge in (landing.merge_landed_events, landing.merged_changes))
+        assert multiset(own.collect()) == multiset(whole.collect())
+        assert own.count() == (2 if None not in ids else 4)
