@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from playpulse.operators.checks import orphan_count
-from playpulse.operators.intervals import interval_join
+from playpulse.operators.intervals import interval_join, overlap_pairs
 from playpulse.operators.salting import salted_join
 from playpulse.plans import core, landing, reports
 from playpulse.plans.quarantine import mark_overlaps
@@ -183,6 +183,15 @@ def test_days_of_players_are_not_broadcast_to_find_overlaps(spark):
     assert {r["session_id"]: r["reason"] for r in marked.collect()} == {"s0": None, "s1": "overlap", "s2": None}
 
 
+def test_hours_of_players_are_not_broadcast_to_find_overlapping_pairs(spark, tmp_path):
+    times = [("2024-01-01 10:00:00", "2024-01-04 10:30:00"), ("2024-01-02 09:10:00", "2024-01-02 12:00:00"), ("2024-01-01 12:05:00", "2024-01-01 12:06:00"), ("2024-01-04 10:30:00", "2024-01-04 11:00:00")]
+    sessions = spark.createDataFrame([(f"s{i}", "p", *bounds) for i, bounds in enumerate(times)], "session_id string, player_id string, s string, e string")
+    sessions.write.parquet(f"{tmp_path}/sessions")
+    pairs = overlap_pairs(spark.read.parquet(f"{tmp_path}/sessions"), "player_id", "session_id", "s", "e")
+    assert "BroadcastHashJoin" not in _plan(pairs)
+    assert sorted((r["session_id_1"], r["session_id_2"]) for r in pairs.collect()) == [("s0", "s1"), ("s0", "s2")]
+
+
 def test_many_changed_keys_are_not_broadcast(spark, tmp_path):
     for n in (10, MOST_KEYS_SENT + 1):
         spark.range(n).selectExpr("CAST(id AS string) AS k").write.parquet(f"{tmp_path}/{n}")
